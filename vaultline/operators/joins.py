@@ -1,0 +1,21 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Lookups up to this many rows are broadcast; larger ones are shuffled.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Marks ``df`` for broadcast only when it holds at most ``max_rows`` rows.
+
+    The bound is checked by counting at most ``max_rows + 1`` rows, so the
+    check stays cheap however large the table grows; beyond the bound the
+    join falls back to a shuffle join chosen by Spark.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
