@@ -35,7 +35,7 @@ RECORD_SOURCE = "record_source"
 
 
 def _order(version_order: Sequence[str], last: Sequence[str]) -> list[Column]:
-    return [F.col(c).asc() for c in [*version_order, *last]]
+    return [F.col(c).asc_nulls_last() for c in [*version_order, *last]]
 
 
 def load_hub(batch: DataFrame, pk: str, business_keys: Sequence[str],

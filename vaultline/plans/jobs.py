@@ -609,8 +609,13 @@ def approx_distinct_keys(spark: SparkSession, source_dir: str, rsd: float = 0.00
 # ---------------------------------------------------------------- shared events
 
 def sat_user_event_type(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Satellite of each user's last event type of the day, from the shared events."""
-    events = read_table(spark, source_dir, "events").select("user_id", "ts", "event_type")
+    """Satellite of each user's last event type of the day, from the shared events.
+
+    Events without a user or a timestamp have no key or day to be versioned
+    under and are left out.
+    """
+    events = (read_table(spark, source_dir, "events").select("user_id", "ts", "event_type")
+              .where(F.col("user_id").isNotNull() & F.col("ts").isNotNull()))
     daily = top_per_key(events.withColumn("load_date", F.to_date("ts")), ["user_id", "load_date"],
                         [F.col("ts").desc(), F.col("event_type").desc()])
     staged = daily.select("user_id", "event_type", "load_date", F.lit("EVENTS").alias("record_source"),
