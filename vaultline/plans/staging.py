@@ -28,11 +28,9 @@ from vaultline.operators.temporal import cutoff_filter, derive_load_date, top_pe
 LANDING_CUTOFF = "2024-07-01T00:00:00+00:00"
 
 
-def _instant_micros(instant: str) -> int:
+def _instant(instant: str) -> dt.datetime:
     moment = dt.datetime.fromisoformat(instant)
-    if moment.tzinfo is None:
-        moment = moment.replace(tzinfo=dt.timezone.utc)
-    return (moment - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)) // dt.timedelta(microseconds=1)
+    return moment if moment.tzinfo else moment.replace(tzinfo=dt.timezone.utc)
 
 
 def _first_landed(raw: DataFrame, keys: list[str]) -> DataFrame:
@@ -116,12 +114,12 @@ def stage_order_line_extract(raw: DataFrame) -> DataFrame:
 
 def landed_before(staged: DataFrame, cutoff: str = LANDING_CUTOFF) -> DataFrame:
     """Staged copies whose kept landing time is before ``cutoff`` (an ISO instant, UTC if naive)."""
-    return staged.where(F.unix_micros("landed_at") < F.lit(_instant_micros(cutoff)))
+    return staged.where(F.col("landed_at") < F.lit(_instant(cutoff)))
 
 
 def landed_from(staged: DataFrame, cutoff: str = LANDING_CUTOFF) -> DataFrame:
     """Staged copies that landed at or after ``cutoff`` (UTC)."""
-    return staged.where(F.unix_micros("landed_at") >= F.lit(_instant_micros(cutoff)))
+    return staged.where(F.col("landed_at") >= F.lit(_instant(cutoff)))
 
 
 def seed_load(marketing: DataFrame) -> DataFrame:
