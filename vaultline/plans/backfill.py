@@ -30,5 +30,5 @@ def daily_satellite_backfill(spark: SparkSession, staged: DataFrame, store: Tabl
     days = [r["landed_day"] for r in copies.select("landed_day").distinct().orderBy("landed_day").collect()]
     for i, day in enumerate(days):
         batch = copies.where(F.col("landed_day") == F.lit(day)).drop("landed_day")
-        store.append(table, loader(batch, store.read(table) if i else None))
+        store.append_in_place(table, loader(batch, store.read(table) if i else None))
     return store.read(table)

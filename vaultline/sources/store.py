@@ -117,6 +117,16 @@ class TableStore:
         delta.write.mode("errorifexists").parquet(load_path)
         return self._read_path(load_path)
 
+    def append_in_place(self, name: str, delta: DataFrame) -> None:
+        """Appends ``delta`` into the table's own folder, without a per-load sub-directory.
+
+        For tables loaded many times in a row (such as a daily backfill),
+        where readers should not list one folder per load.  The job commit
+        still publishes the files whole or not at all, but the appended rows
+        are not addressable on their own afterwards.
+        """
+        delta.write.mode("append").parquet(self.path(name))
+
     def replace(self, name: str, df: DataFrame, reads_itself: bool = False) -> DataFrame:
         """Replaces the table with ``df`` and returns the stored table.
 
