@@ -117,8 +117,8 @@ def pit_pointers(hub: DataFrame, satellites: Mapping[str, DataFrame], pk: str,
     The spine is every (key, load date) of the satellites plus (key,
     1900-01-01) for each hub key.  A pointer is the satellite's greatest load
     date on or before the row's date, else 1900-01-01.  This is an as-of
-    join written as a union, a partial aggregation on (key, date) and one
-    running maximum per pointer in a single window.
+    join written as a union, one shuffle by key, an aggregation on (key,
+    date) and one running maximum per pointer in a single window.
     """
     low = F.lit(LOW_DATE).cast("date")
     names = list(satellites)
@@ -133,7 +133,8 @@ def pit_pointers(hub: DataFrame, satellites: Mapping[str, DataFrame], pk: str,
     events = parts[0]
     for p in parts[1:]:
         events = events.unionByName(p)
-    spine = events.groupBy(pk, "as_of_date").agg(*[F.max(n).alias(n) for n in names])
+    # One hash partitioning by key serves both the grouping and the window.
+    spine = events.repartition(pk).groupBy(pk, "as_of_date").agg(*[F.max(n).alias(n) for n in names])
     w = Window.partitionBy(pk).orderBy("as_of_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return spine.select(pk, "as_of_date", *[F.coalesce(F.max(n).over(w), low).alias(n) for n in names])
 
