@@ -23,6 +23,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -86,19 +87,24 @@ def link_stream(copies: DataFrame) -> DataFrame:
         "link_customer_order_pk", "order_pk", "customer_pk", "load_date", "record_source")
 
 
+def _newest_before(extracted: np.ndarray, newest: int | None) -> np.ndarray:
+    """For each copy in arrival order, the greatest extraction time seen before it."""
+    before = np.maximum.accumulate(np.concatenate([[np.iinfo(np.int64).min if newest is None else newest],
+                                                   extracted]))
+    return before[:-1]
+
+
 def _status_changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     pdf = pd.concat(list(batches), ignore_index=True).sort_values(["__landed", "__extracted"], kind="mergesort")
     newest, last_hash = state.get if state.exists else (None, None)
-    keep = []
-    for extracted, hashdiff in zip(pdf["__extracted"].tolist(), pdf["hashdiff"].tolist()):
-        if newest is not None and extracted <= newest:
-            keep.append(False)
-            continue
-        newest = extracted
-        keep.append(hashdiff != last_hash)
-        last_hash = hashdiff
-    state.update((int(newest), last_hash))
-    out = pdf[keep]
+    extracted = pdf["__extracted"].to_numpy(dtype=np.int64)
+    kept = pdf[extracted > _newest_before(extracted, newest)]
+    previous = kept["hashdiff"].shift(1)
+    if len(kept):
+        previous.iloc[0] = last_hash
+        last_hash = kept["hashdiff"].iloc[-1]
+    out = kept[kept["hashdiff"] != previous]
+    state.update((int(extracted.max() if newest is None else max(newest, extracted.max())), last_hash))
     if len(out):
         yield out.drop(columns=["__landed", "__extracted"])
 
@@ -122,12 +128,9 @@ def status_history_stream(copies: DataFrame) -> DataFrame:
 def _late(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     pdf = pd.concat(list(batches), ignore_index=True).sort_values(["__landed", "__extracted"], kind="mergesort")
     newest = state.get[0] if state.exists else None
-    late = []
-    for extracted in pdf["__extracted"].tolist():
-        late.append(newest is not None and extracted < newest)
-        newest = extracted if newest is None else max(newest, extracted)
-    state.update((int(newest),))
-    out = pdf[late]
+    extracted = pdf["__extracted"].to_numpy(dtype=np.int64)
+    out = pdf[extracted < _newest_before(extracted, newest)]
+    state.update((int(extracted.max() if newest is None else max(newest, extracted.max())),))
     if len(out):
         yield out.drop(columns=["__landed", "__extracted"])
 
