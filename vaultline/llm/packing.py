@@ -14,10 +14,10 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaultline.llm.common import slices, written
+from vaultline.llm.common import numbered, slices, written
 from vaultline.llm.token_files import tokenizer_text
 from vaultline.llm.tokens import encoder
 
@@ -121,10 +121,6 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     Repeated rows each get a place of their own.
     """
     cells = 1 + pieces.count() // CELL_ROWS
-    pieces = pieces.withColumn("cell", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(cells)))
-    sizes = pieces.groupBy("length", "cell").agg(F.count("*").alias("n"))
-    earlier = Window.partitionBy("length").orderBy("cell").rowsBetween(Window.unboundedPreceding, -1)
-    before = sizes.select("length", "cell", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
     counts = {row[0]: row[1] for row in pieces.groupBy("length").count().collect()}
     by_length: dict[int, list[Run]] = defaultdict(list)
     for run in plan_packing(counts, capacity):
@@ -144,8 +140,7 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
             yield pa.record_batch([*batch.columns[:-1], pa.array(sequence), pa.array(offset)],
                                   [*batch.schema.names[:-1], "sequence_id", "offset"])
 
-    number = F.row_number().over(Window.partitionBy("length", "cell").orderBy("doc_id", "piece"))
-    ranked = pieces.join(before, ["length", "cell"]).withColumn("rank", F.col("before") + number - 1).drop("cell", "before")
+    ranked = numbered(pieces, ["length"], ["doc_id", "piece"], "rank", cells)
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in ranked.schema.fields[:-1])
     return ranked.mapInArrow(look_up, f"{schema}, sequence_id long, offset long")
 

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import os
 import re
 from array import array
 
 from tokenizers import Tokenizer
 
 #: Upper bound, in bytes, of the words and ids that one Python worker remembers.
-CACHE_BYTES = 120_000_000
+CACHE_BYTES = 250_000_000
+
+#: Marks that end a word's letters and are encoded apart from them.
+_MARKS = ".,;:!?*#$%&|)"
 
 _GAP = re.compile(r"\s\s")
 _SINGLE = re.compile(r"(?<=\S) (?=\S)")
@@ -20,30 +24,42 @@ class TextEncoder:
     Byte-level and word-level BPE split a text into words before merging, and
     never join what stands on both sides of a single space between two visible
     characters.  So a text is cut there, each distinct `` word`` is encoded
-    once and its ids are looked up afterwards.  Tokenizers that merge across
-    spaces are not suitable.
+    once and its ids are looked up afterwards.  Nor do they join letters with
+    the marks after them, so `` word,`` takes the ids of `` word``.
+    Tokenizers that merge across spaces are not suitable.
     """
 
     def __init__(self, tokenizer_json: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker per core
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.cache: dict[str, bytes] = {}
+        self.marks: dict[str, bytes] = {}
         self.cached = 0
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [array("I", e.ids).tobytes() for e in found]
 
+    def _learn(self, words: set[str]) -> None:
+        stems = {word: stem for word in words
+                 if len(stem := word.rstrip(_MARKS)) < len(word) and stem[-1:].isalpha()}
+        new = list((words - stems.keys()).union(stems.values()).difference(self.cache))
+        self.cache.update(zip(new, self._ids([" " + word for word in new])))
+        tails = list({word[len(stem):] for word, stem in stems.items()}.difference(self.marks))
+        self.marks.update(zip(tails, self._ids(tails)))
+        for word, stem in stems.items():
+            self.cache[word] = self.cache[stem] + self.marks[word[len(stem):]]
+        self.cached += sum(map(len, words)) + 200 * len(words)
+
     def encode(self, texts: list[str | None], end: bytes = b"") -> list[bytes]:
         """Ids as little-endian unsigned 32-bit integers, with ``end`` appended; null counts as empty."""
         if self.cached > CACHE_BYTES:
             self.cache.clear()
+            self.marks.clear()
             self.cached = 0
         cut = [(_SINGLE.split(x) if _GAP.search(x) else x.split(" ")) for x in (x or "" for x in texts)]
         firsts = self._ids([words.pop(0) for words in cut])
-        new = list(set().union(*cut).difference(self.cache))
-        for word, ids in zip(new, self._ids([" " + word for word in new])):
-            self.cache[word] = ids
-            self.cached += len(word) + len(ids) + 200
+        self._learn(set().union(*cut).difference(self.cache))
         find = self.cache.__getitem__
         return [first + b"".join(map(find, words)) + end for first, words in zip(firsts, cut)]
 
