@@ -28,6 +28,9 @@ SKETCHES, SKETCH_SHINGLES = 24, 4
 #: Sketches that suffice to connect large groups of copies, before all are used for what is left.
 FIRST_SKETCHES = 3
 
+#: Places up to which members of a bucket are compared one by one, and documents in a block after that.
+NEIGHBOURS, BLOCK_DOCUMENTS = 4, 256
+
 
 def labelled_shingles(words: np.ndarray) -> np.ndarray:
     """A hash of every run of five words and of how often it stood in the text before; a shorter text is one run."""
@@ -131,17 +134,54 @@ def _pairs(members: DataFrame, nearest: int, furthest: int) -> DataFrame:
         F.least("a", "doc_id").alias("a"), F.greatest("a", "doc_id").alias("b")).distinct()
 
 
+def shared_shingles(documents: list[np.ndarray]) -> np.ndarray:
+    """How many shingles each two of the documents share, as a matrix."""
+    row = np.repeat(np.arange(len(documents)), [len(x) for x in documents])
+    _, column, times = np.unique(np.concatenate(documents), return_inverse=True, return_counts=True)
+    row, column = row[times[column] > 1], column[times[column] > 1]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], np.cumsum(np.diff(column[order], prepend=-1) > 0) - 1
+    shared = np.zeros((len(documents), len(documents)), np.float32)
+    for low in range(0, int(column.max(initial=-1)) + 1, 4096):
+        own = slice(*np.searchsorted(column, [low, low + 4096]))
+        some = np.zeros((len(documents), 4096), np.float32)
+        some[row[own], column[own] - low] = 1
+        shared += some @ some.T
+    return shared
+
+
+def _compare_block(table: pa.Table) -> pa.Table:
+    """Links between the documents of two blocks of a bucket, or within one."""
+    ids, classes = (table.column(c).to_numpy() for c in ("doc_id", "class_id"))
+    texts = [np.frombuffer(x, np.uint64) for x in table.column("shingles").to_pylist()]
+    sizes, shared = np.array([len(x) for x in texts]), shared_shingles(texts)
+    enough = shared * (1 + SIMILARITY) >= SIMILARITY * (sizes[:, None] + sizes) - 1e-3
+    links = [(ids[i], ids[j]) for i, j in np.argwhere(np.triu(enough & (classes[:, None] != classes), 1))
+             if aligned(texts[i], texts[j])]
+    return pa.table({name: pa.array([x[k] for x in links], pa.int64()) for k, name in enumerate("ab")})
+
+
+def _block_links(members: DataFrame, bodies: DataFrame) -> DataFrame:
+    """Links between all members of a bucket that are in different classes, block against block."""
+    block, last = F.floor(F.col("place") / BLOCK_DOCUMENTS), F.floor((F.col("size") - 1) / BLOCK_DOCUMENTS)
+    cells = members.select("key", "doc_id", "class_id", block.alias("own"), F.explode(F.sequence(F.lit(0), last)).alias("other"))
+    return (cells.join(bodies, "doc_id")
+            .select("key", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
+                    "doc_id", "class_id", "shingles")
+            .groupBy("key", "low", "high").applyInArrow(_compare_block, "a long, b long"))
+
+
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     """doc_id and class_id (smallest doc_id of its class) of every document.
 
     Texts with the same words form one class at once and are compared as one.
     The rest meet in buckets of equal sketches.  Members of a bucket stand in
-    random order; each is compared with its neighbour, then with those two and
-    three places away, and so on with twice the distance, but only while the
-    bucket holds texts of different classes and only with those.  So a group
-    of thousands of copies costs a few comparisons each, and still every pair
-    of a bucket is either in one class or has been compared.  Texts without a
-    word, null ones included, each have a class of their own.
+    random order; each is compared with its neighbours, which connects most
+    groups of copies at the cost of a few comparisons for each.  In buckets
+    that still hold texts of different classes, blocks of documents are then
+    compared with each other as matrices.  So every pair of a bucket is either
+    in one class or has been compared, and only similar pairs leave a task.
+    Texts without a word, null ones included, each have a class of their own.
     """
     sketches = written(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         _sketches, "doc_id long, words binary, n long, keys array<long>"), "sketches")
@@ -166,9 +206,12 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
         left = written(labelled.join(open_keys, "key", "left_semi"), "open-buckets")
         if left.isEmpty():
             break
-        links = written(_links(_pairs(left, apart, 2 * apart - 1), bodies), "links")
+        blocks = apart >= NEIGHBOURS
+        links = written(_block_links(left, bodies) if blocks else _links(_pairs(left, apart, 2 * apart - 1), bodies), "links")
         if not links.isEmpty():
             classes = components(classes.select(F.col("member").alias("a"), F.col("class_id").alias("b")).union(links))
+        if blocks:
+            break
         apart *= 2
     found = same.join(classes, F.col("first_id") == F.col("member"), "left").select(
         "words", F.coalesce("class_id", "first_id").alias("class_id"))
