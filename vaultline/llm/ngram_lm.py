@@ -9,15 +9,16 @@ Counts of single words lie in a table of fixed size, which every task gets;
 rare words that share a slot count as one.  Pairs of very common words are so
 few that their counts are sent to all tasks too.  All other pairs, whose number
 grows with the corpus, are shuffled by hash: each partition counts its pairs,
-joins the counts to the documents that the pairs come from, and returns one sum
-for each document.  Pairs travel packed in arrays, a row for each block of
-documents and partition.
+joins the counts to the documents that the pairs come from, and returns their
+sums.  Pairs and sums travel packed in arrays, a row for each block of documents
+and partition.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,7 +34,8 @@ COMMON_SHARE = 1 / 2000
 PARTITION_PAIRS = 4_000_000
 
 _START = np.uint64(0x51A27)
-_BLOCK = ["part", "docs", "entries", "words", "known", "pairs", "times", "change"]
+_BLOCK = ["part", "block", "docs", "entries", "pairs", "times", "change"]
+_SUMS = ["block", "ids", "words", "docs", "sums"]
 
 
 class _Block:
@@ -74,7 +76,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
     """doc_id, n_words, log_score (sum over all words) and score (mean per word) of every document.
 
     A text without a word, null ones included, has 0 words and null scores.
-    Rows that repeat a doc_id are scored as one document.
+    Rows that repeat a doc_id are scored one by one.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long"), "text")
@@ -101,7 +103,8 @@ def score_documents(docs: DataFrame) -> DataFrame:
 
     def split(batches):
         counts, ranks = words.value
-        for number, batch in enumerate(slices(batches, "text", 8_000_000)):
+        first = TaskContext.get().partitionId() << 32
+        for number, batch in enumerate(slices(batches, "text", 8_000_000), first):
             block = _Block(batch.column("text").to_pylist())
             _, which, own = np.unique(block.doc * SLOTS + block.slot, return_inverse=True, return_counts=True)
             elsewhere = counts[block.slot] - own[which]
@@ -123,38 +126,62 @@ def score_documents(docs: DataFrame) -> DataFrame:
             part = (pair[open_] >> np.uint64(40)).astype(np.int64) % parts
             order = np.lexsort((open_, part))
             open_, times, part = open_[order], times[order], part[order]
-            keys = batch.column("doc_id").fill_null(-1 << 63).to_numpy()
             rows = []
-            for p in sorted({number % parts, *np.unique(part).tolist()}):
-                own = open_[slice(*np.searchsorted(part, [p, p + 1]))]
-                entries = np.bincount(block.doc[own], minlength=len(keys))
-                here = np.arange(len(keys)) if p == number % parts else np.flatnonzero(entries)
-                sums = (block.sizes[here], base[here]) if p == number % parts else (here * 0, here * 0.0)
-                rows.append((p, *(x.tobytes() for x in (
-                    keys[here], entries[here].astype(np.int32), sums[0], sums[1], pair[own],
-                    times[slice(*np.searchsorted(part, [p, p + 1]))].astype(np.int32),
-                    (unknown[own] - known[own]).astype(np.float16)))))
-            yield pa.record_batch([pa.array(x) for x in zip(*rows)], _BLOCK)
+            for p in np.unique(part).tolist():
+                own = slice(*np.searchsorted(part, [p, p + 1]))
+                entries = np.bincount(block.doc[open_[own]])
+                docs = np.flatnonzero(entries)
+                change = (unknown - known)[open_[own]].astype(np.float16)
+                rows.append((p, number, *(x.tobytes() for x in (
+                    docs.astype(np.int32), entries[docs].astype(np.int32), pair[open_[own]],
+                    times[own].astype(np.int32), change)), None, None, None))
+            # What needs no count from elsewhere passes through one of the partitions.
+            rows.append((number % parts, number, np.arange(len(base), dtype=np.int32).tobytes(), *[None] * 4,
+                         batch.column("doc_id").to_pylist(), block.sizes.tolist(), base.tobytes()))
+            yield pa.record_batch([pa.array(x, t) for x, t in zip(zip(*rows), split_kinds)], [*_BLOCK, "ids", "words", "base"])
+
+    split_kinds = [pa.int32(), pa.int64(), *[pa.binary()] * 5, pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary()]
 
     def join_counts(batches):
-        kinds = (np.int64, np.int32, np.int64, np.float64, np.uint64, np.int32, np.float16)
-        blocks = [batch for batch in batches if batch.num_rows]
-        if not blocks:
+        rows = pa.Table.from_batches(batches) if (batches := [b for b in batches if b.num_rows]) else None
+        if rows is None:
             return
-        docs, entries, n, base, pair, times, change = (
-            np.frombuffer(b"".join(x for b in blocks for x in b.column(name).to_pylist()), kind)
-            for name, kind in zip(_BLOCK[1:], kinds))
-        _, which = np.unique(pair, return_inverse=True)
-        rest = np.bincount(which, times)[which] - times if len(pair) else times
-        value = times * np.where(rest > 0, np.log(np.maximum(rest, 1)), change.astype(float))
-        ids, place = np.unique(docs, return_inverse=True)
-        sums = np.bincount(place, base) + np.bincount(np.repeat(place, entries), value, len(ids))
-        yield pa.record_batch([pa.array(ids), pa.array(np.bincount(place, n).astype(np.int64)), pa.array(sums)],
-                              ["doc_id", "n", "s"])
-
-    sums = (texts.mapInArrow(split, "part long, " + ", ".join(f"{name} binary" for name in _BLOCK[1:]))
-            .repartitionById(parts, F.col("part").cast("int")).mapInArrow(join_counts, "doc_id long, n long, s double")
-            .groupBy("doc_id").agg(F.sum("n").alias("n_words"), F.sum("s").alias("s")))
+        own = rows.filter(rows["pairs"].is_valid())
+        docs, entries, pair, times, change = (
+            np.frombuffer(b"".join(own[name].to_pylist()), kind)
+            for name, kind in zip(_BLOCK[2:], (np.int32, np.int32, np.uint64, np.int32, np.float16)))
+        if len(pair):
+            _, which = np.unique(pair, return_inverse=True)
+            rest = np.bincount(which, times)[which] - times
+            value = times * np.where(rest > 0, np.log(np.maximum(rest, 1)), change.astype(float))
+            sums = np.add.reduceat(value, np.cumsum(entries) - entries)
+            ends = np.cumsum([len(x) // 4 for x in own["docs"].to_pylist()]).tolist()
+            packed = [sums[a:b].tobytes() for a, b in zip([0, *ends], ends)]
+            nothing = pa.nulls(len(own), pa.list_(pa.int64()))
+            yield pa.record_batch([own["block"].combine_chunks(), nothing, nothing, own["docs"].combine_chunks(),
+                                   pa.array(packed, pa.binary())], _SUMS)
+        whole = rows.filter(rows["base"].is_valid())
+        yield from whole.select(["block", "ids", "words", "docs", "base"]).rename_columns(_SUMS).to_batches()
+
+    def add_up(batches):
+        blocks: dict[int, list] = {}
+        for batch in batches:
+            for row in batch.to_pylist():
+                known = blocks.setdefault(row["block"], [None, None, np.zeros(0)])
+                docs, sums = np.frombuffer(row["docs"], np.int32), np.frombuffer(row["sums"])
+                size = max(len(known[2]), int(docs.max(initial=-1)) + 1)
+                known[2] = np.pad(known[2], (0, size - len(known[2]))) + np.bincount(docs, sums, size)
+                if row["ids"] is not None:
+                    known[:2] = row["ids"], row["words"]
+        for ids, n, sums in blocks.values():
+            yield pa.record_batch([pa.array(ids, pa.int64()), pa.array(n, pa.int64()), pa.array(sums)],
+                                  ["doc_id", "n_words", "s"])
+
+    packed = "part int, block long, " + ", ".join(f"{name} binary" for name in _BLOCK[2:])
+    sums = (texts.mapInArrow(split, f"{packed}, ids array<long>, words array<long>, base binary")
+            .repartitionById(parts, "part")
+            .mapInArrow(join_counts, "block long, ids array<long>, words array<long>, docs binary, sums binary")
+            .repartition("block").mapInArrow(add_up, "doc_id long, n_words long, s double"))
     some = F.col("n_words") > 0
     return sums.select("doc_id", "n_words", F.when(some, F.col("s")).alias("log_score"),
                        F.when(some, F.col("s") / F.col("n_words")).alias("score"))
