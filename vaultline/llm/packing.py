@@ -56,6 +56,17 @@ def plan_packing(counts: dict[int, int], capacity: int = SEQUENCE_TOKENS) -> lis
         used[length] += count
         left[length] -= count
 
+    def fill(length: int, sequence: int, size: int, gap: int) -> int:
+        """Puts pieces of one length into ``size`` equal gaps, each full before the next; returns how many it used."""
+        done, each = 0, gap // length
+        while done < size and (count := left[length]):
+            full, pieces = (min(size - done, count // each), each) if count >= each else (1, count)
+            for k in range(pieces):
+                place(length, full, sequence + done, gap - k * length)
+            gaps[gap - pieces * length].append((sequence + done, full))
+            done += full
+        return done
+
     large = sorted((n for n in left if 3 * n > capacity), reverse=True)
     for length in large:
         while count := left[length]:
@@ -72,18 +83,11 @@ def plan_packing(counts: dict[int, int], capacity: int = SEQUENCE_TOKENS) -> lis
         for gap in range(length, capacity):
             while left[length] and gaps[gap]:
                 start, size = gaps[gap].pop()
-                count = min(size, left[length])
-                place(length, count, start, gap)
-                gaps[gap - length].append((start, count))
-                if count < size:
-                    gaps[gap].append((start + count, size - count))
-        each = capacity // length
-        while count := left[length]:
-            full, fill = (count // each, each) if count >= each else (1, count)
-            for k in range(fill):
-                place(length, full, opened, capacity - k * length)
-            gaps[capacity - fill * length].append((opened, full))
-            opened += full
+                done = fill(length, start, size, gap)
+                if done < size:
+                    gaps[gap].append((start + done, size - done))
+        while left[length]:
+            opened += fill(length, opened, left[length], capacity)
     return runs
 
 
