@@ -33,13 +33,32 @@ def test_stopped_write_leaves_table_unchanged(spark, scratch):
     store.append("t", spark.range(3))
     with pytest.raises(Exception):
         store.append("t", spark.range(100).withColumn("x", F.raise_error(F.lit("stop"))))
+    with pytest.raises(Exception):
+        store.replace("t", spark.range(100).withColumn("x", F.raise_error(F.lit("stop"))))
     assert store.read("t").count() == 3
 
 
+def test_files_of_an_unfinished_load_stay_invisible(spark, scratch):
+    store = TableStore(spark, scratch)
+    spark.range(25).write.parquet(f"{store.path('t')}/first-load-that-stopped")
+    assert store.find("t") is None
+    store.append("t", spark.range(3))
+    spark.range(25).write.parquet(f"{store.path('t')}/later-load-that-stopped")
+    assert store.read("t").count() == 3 and store.append("t", spark.range(2)).count() == 2
+
+
+def test_many_appends_are_written_together(spark, scratch, monkeypatch):
+    monkeypatch.setattr(TableStore, "MAX_FOLDERS", 3)
+    store = TableStore(spark, scratch)
+    for i in range(5):
+        assert [r.id for r in store.append("t", spark.range(i, i + 1)).collect()] == [i]
+    assert sorted(r.id for r in store.read("t").collect()) == [0, 1, 2, 3, 4] and len(store._folders("t")) < 4
+
+
 def test_replace_reading_itself(spark, scratch):
     store = TableStore(spark, scratch)
     store.replace("t", spark.range(3))
-    out = store.replace("t", store.read("t").unionByName(spark.range(3, 4)), reads_itself=True)
+    out = store.replace("t", store.read("t").unionByName(spark.range(3, 4)))
     assert out.count() == 4
 
 
@@ -62,6 +81,8 @@ def test_schema_policies(spark):
     assert schema_ignore(batch, stored).columns == ["k", "v"]
     synced = schema_sync(batch, stored)
     assert synced.columns == ["k", "v", "w"] and synced.where("k = 1").first()["w"] is None
+    other_case = schema_sync(spark.createDataFrame([(2, "b")], "K bigint, V string"), stored)
+    assert {tuple(r) for r in other_case.collect()} == {(1, "a"), (2, "b")}
     with pytest.raises(SchemaMismatchError):
         schema_ignore(spark.createDataFrame([(1,)], "k bigint"), stored)
 
@@ -70,10 +91,9 @@ def counts(df):
     return {r[0]: r[1] for r in df.collect()}
 
 
-def test_replay_adds_nothing_and_resume_completes(spark):
+def test_replay_adds_nothing(spark):
     src = data_dir("sf0.001")
     assert set(counts(jobs.replay_batch(spark, src)).values()) == {0}
-    assert counts(jobs.resume_after_stop(spark, src)) == counts(jobs.load_incremental(spark, src))
 
 
 def test_load_initial_matches_the_table_jobs(spark):

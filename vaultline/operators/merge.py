@@ -28,7 +28,7 @@ def upsert(target: DataFrame, delta: DataFrame, keys: Sequence[str], check: bool
     """Rows of ``target`` whose key is not in ``delta``, plus every ``delta`` row.
 
     A delta row replaces the stored one whatever its dates.  Write the result
-    with ``TableStore.replace(..., reads_itself=True)``.
+    with ``TableStore.replace``.
     """
     if check:
         reject_repeated_keys(delta, keys)
@@ -55,8 +55,9 @@ def schema_sync(delta: DataFrame, target: DataFrame) -> DataFrame:
     removed, and stored columns follow the batch's types.  Replace the
     stored table with the result.
     """
+    have = {c.lower() for c in target.columns}
     stored = target.select(*[
-        (F.col(f.name).cast(f.dataType) if f.name in target.columns else F.lit(None).cast(f.dataType)).alias(f.name)
+        (F.col(f.name).cast(f.dataType) if f.name.lower() in have else F.lit(None).cast(f.dataType)).alias(f.name)
         for f in delta.schema.fields
     ])
     return stored.unionByName(delta)

@@ -49,11 +49,18 @@ def hwm_filter(batch: DataFrame, target: DataFrame | None, column: str = "load_d
 
     With no target (a first load) nothing is filtered.  The mark is
     table-wide, so late and same-day rows are dropped: a stored but empty
-    target still rejects rows dated 1900-01-01.
+    target still rejects rows dated 1900-01-01.  Staged copies, whose load date is
+    the UTC day of ``extracted_at``, are also compared by that instant, a
+    condition that reaches the scan of the feed.
     """
     if target is None:
         return batch
-    return batch.where(F.col(column) > high_water_mark(target, target_column or column))
+    target_column = target_column or column
+    if column == "load_date" and "extracted_at" in batch.columns:
+        last = F.coalesce(F.max(target_column), F.lit(LOW_DATE).cast("date"))
+        next_day = target.agg(F.timestamp_seconds((F.unix_date(last) + 1).cast("long") * 86400)).scalar()
+        batch = batch.where(F.col("extracted_at") >= next_day)
+    return batch.where(F.col(column) > high_water_mark(target, target_column))
 
 
 def first_activity(df: DataFrame, key: str, date: Column | str, name: str = "first_date") -> DataFrame:

@@ -82,7 +82,7 @@ def _store(spark: SparkSession, label: str) -> TableStore:
 
 
 def _run_at() -> dt.datetime:
-    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    return dt.datetime.now(dt.timezone.utc)
 
 
 # ---------------------------------------------------------------- staging and hashing
@@ -371,7 +371,7 @@ def sat_eff_customer_order_merge(spark: SparkSession, source_dir: str) -> DataFr
     changes = vault.load_effectivity(store.read("link_customer_order"), "link_customer_order_pk", stored,
                                      _run_at())
     return store.replace("sat_eff_customer_order",
-                         upsert(stored, changes, ["link_customer_order_pk", "start_date"]), reads_itself=True)
+                         upsert(stored, changes, ["link_customer_order_pk", "start_date"]))
 
 
 def fct_orders(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -432,7 +432,7 @@ def load_initial(spark: SparkSession, source_dir: str) -> DataFrame:
     return _warehouse(spark, "load_initial").load(feed_sources(spark, source_dir), "initial")
 
 
-def _two_batches(spark: SparkSession, source_dir: str, label: str) -> Warehouse:
+def two_batches(spark: SparkSession, source_dir: str, label: str) -> Warehouse:
     wh = _warehouse(spark, label)
     wh.load(feed_sources(spark, source_dir, "1"), wh.load_mode())
     return wh
@@ -440,7 +440,7 @@ def _two_batches(spark: SparkSession, source_dir: str, label: str) -> Warehouse:
 
 def load_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
     """Loads batch 2 into the warehouse built from batch 1; row counts afterwards."""
-    wh = _two_batches(spark, source_dir, "load_incremental")
+    wh = two_batches(spark, source_dir, "load_incremental")
     return wh.load(feed_sources(spark, source_dir, "2"), wh.load_mode())
 
 
@@ -450,7 +450,7 @@ def _counts(df: DataFrame) -> dict[str, int]:
 
 def replay_batch(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows added to each table when batch 2 is loaded a second time (all zero)."""
-    wh = _two_batches(spark, source_dir, "replay_batch")
+    wh = two_batches(spark, source_dir, "replay_batch")
     before = wh.load(feed_sources(spark, source_dir, "2"), wh.load_mode())
     before = spark.createDataFrame(list(_counts(before).items()), "table_name string, before bigint")
     after = wh.load(feed_sources(spark, source_dir, "2"), wh.load_mode())
@@ -458,42 +458,6 @@ def replay_batch(spark: SparkSession, source_dir: str) -> DataFrame:
         "table_name", (F.col("row_count") - F.col("before")).alias("rows_added"))
 
 
-class StopWhileWriting(TableStore):
-    """A store whose next write of one table fails part-way, as a lost driver would."""
-
-    def __init__(self, spark: SparkSession, root: str, table: str):
-        super().__init__(spark, root)
-        self.table = table
-        self.armed = True
-
-    def _maybe_stop(self, name: str, df: DataFrame) -> DataFrame:
-        if self.armed and name == self.table:
-            self.armed = False
-            return df.withColumn("__stop", F.raise_error(F.lit(f"stopped while writing {name}")))
-        return df
-
-    def append(self, name: str, delta: DataFrame) -> DataFrame:
-        return super().append(name, self._maybe_stop(name, delta))
-
-    def replace(self, name: str, df: DataFrame, reads_itself: bool = False) -> DataFrame:
-        return super().replace(name, self._maybe_stop(name, df), reads_itself)
-
-
-def resume_after_stop(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Row counts after an incremental load stopped inside sat_customer_var is rerun."""
-    first = _two_batches(spark, source_dir, "resume_after_stop")
-    stopping = Warehouse(StopWhileWriting(spark, first.store.root, "sat_customer_var"))
-    try:
-        stopping.load(feed_sources(spark, source_dir, "2"), stopping.load_mode())
-    except Exception as exc:
-        if "stopped while writing" not in str(exc):
-            raise
-    else:
-        raise RuntimeError("the interrupted load did not stop")
-    rerun = Warehouse(TableStore(spark, first.store.root))
-    return rerun.load(feed_sources(spark, source_dir, "2"), rerun.load_mode())
-
-
 def full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """Order status satellite rebuilt from all copies after two incremental batches."""
     orders = staged_orders(spark, source_dir)
@@ -567,8 +531,7 @@ def upsert_by_key(spark: SparkSession, source_dir: str) -> DataFrame:
     first, second = _raw_batches(spark, source_dir)
     store = _store(spark, "upsert_by_key")
     target = store.replace("current_orders", _latest_copy(first))
-    return store.replace("current_orders", upsert(target, _latest_copy(second), ["o_orderkey"]),
-                         reads_itself=True)
+    return store.replace("current_orders", upsert(target, _latest_copy(second), ["o_orderkey"]))
 
 
 def schema_sync(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -576,8 +539,7 @@ def schema_sync(spark: SparkSession, source_dir: str) -> DataFrame:
     first, second = _raw_batches(spark, source_dir)
     store = _store(spark, "schema_sync")
     store.append("order_copies", first.drop("o_comment"))
-    return store.replace("order_copies", follow_batch_schema(second, store.read("order_copies")),
-                         reads_itself=True)
+    return store.replace("order_copies", follow_batch_schema(second, store.read("order_copies")))
 
 
 def schema_ignore(spark: SparkSession, source_dir: str) -> DataFrame:

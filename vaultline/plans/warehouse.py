@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 
 from vaultline.functions.hashing import hash_diff, hash_key
 from vaultline.operators import marts, vault
-from vaultline.operators.joins import broadcast_if_small
 from vaultline.operators.merge import upsert
 from vaultline.plans.staging import seed_load
 from vaultline.sources.store import TableStore
@@ -118,7 +117,7 @@ class Warehouse:
         mode = mode or self.load_mode()
         if mode not in ("initial", "incremental"):
             raise ValueError(f"unknown load mode {mode!r}")
-        at = at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        at = at or dt.datetime.now(dt.timezone.utc)
         incremental = mode == "incremental"
         spark = self.store.spark
         store = self.store
@@ -171,7 +170,7 @@ class Warehouse:
             store.replace("sat_eff_customer_order", eff_rows)
         else:
             merged = upsert(eff_target, eff_rows, ["link_customer_order_pk", "start_date"])
-            store.replace("sat_eff_customer_order", merged, reads_itself=True)
+            store.replace("sat_eff_customer_order", merged)
 
         write("pit_customer", vault.load_pit(
             store.read("hub_customer"), {p: store.read(t) for p, t in PIT_POINTERS.items()},
@@ -204,11 +203,10 @@ def business_satellite(sat_var: DataFrame, hub: DataFrame, marketing: DataFrame,
     Versions are resolved to the business key through the hub, then looked
     up in the marketing list (customers not on it get NULLs).  One row per
     distinct business version at its earliest date, so phone-only changes
-    add nothing.  The list is small and its size is checked before it is
-    broadcast.
+    add nothing.  Spark broadcasts the list if its files are small enough.
     """
     rows = (sat_var.join(hub.select("customer_pk", "customer_id"), "customer_pk", "left")
-            .join(broadcast_if_small(marketing), "customer_id", "left")
+            .join(marketing, "customer_id", "left")
             .withColumn("hashdiff_biz", hash_diff(["customer_address", "acct_balance", "marketing_group",
                                                    "vip_status"]))
             .withColumnRenamed("hashdiff", "hashdiff_var"))

@@ -1,13 +1,13 @@
 """A directory of Parquet tables: the warehouse's storage.
 
-Each table is a directory under the store's root.  Appends write a new
-sub-directory per load, so a load that stops part-way leaves nothing
-visible (Spark's commit protocol only publishes a finished job) and the
-rows a load appended stay addressable on their own.  Readers list a table
-recursively.  Replacing a table uses Spark's overwrite; when the new
-content is computed from the table itself it is first written whole to a
-staging directory of the same run, then copied over the table.  That copy
-is not atomic and assumes a single writer; there is no transaction log.
+Each write of a table goes to a data folder of its own.  A small version file,
+put in place by one rename after the data is complete, lists the folders that
+make up the table from then on, and readers follow only the newest one.  So a
+write that stops at any point, even while Spark moves its files into place,
+leaves the table as it was, and a table can be replaced by a frame that reads
+it.  Folders that a newer version no longer lists stay until they are cleaned
+up from outside, so that running readers do not fail.  One writer per table is
+assumed.
 """
 
 from __future__ import annotations
@@ -16,7 +16,6 @@ import datetime as dt
 import tempfile
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -26,18 +25,6 @@ def _hadoop_path(spark: SparkSession, path: str):
     return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    hpath, fs = _hadoop_path(spark, path)
-    return bool(fs.exists(hpath))
-
-
-def delete_own_path(spark: SparkSession, path: str) -> None:
-    """Deletes a directory this process created earlier in the same run."""
-    hpath, fs = _hadoop_path(spark, path)
-    if fs.exists(hpath):
-        fs.delete(hpath, True)
-
-
 def new_load_id() -> str:
     """Sortable, unique name for one write."""
     return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
@@ -73,6 +60,9 @@ def workspace(spark: SparkSession, label: str) -> str:
 class TableStore:
     """Named Parquet tables under one root directory."""
 
+    #: Appends after which a table's folders are written together as one.
+    MAX_FOLDERS = 30
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
@@ -80,66 +70,75 @@ class TableStore:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def _read_path(self, path: str) -> DataFrame:
-        return self.spark.read.option("recursiveFileLookup", "true").parquet(path)
+    def _versions(self, name: str) -> list[str]:
+        """Paths of the table's version files, oldest first."""
+        hpath, fs = _hadoop_path(self.spark, f"{self.path(name)}/_versions")
+        if not fs.exists(hpath):
+            return []
+        names = [status.getPath().getName() for status in fs.listStatus(hpath)]
+        return [f"{hpath}/{x}" for x in sorted(x for x in names if x.isdigit())]
+
+    def _folders(self, name: str) -> list[str]:
+        """The data folders of the table's newest version."""
+        versions = self._versions(name)
+        if not versions:
+            return []
+        hpath, fs = _hadoop_path(self.spark, versions[-1])
+        stream = fs.open(hpath)
+        try:
+            text = self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+        return text.split()
+
+    def _publish(self, name: str, folders: list[str]) -> None:
+        """Makes ``folders`` the table's content, by one rename."""
+        at = f"{self.path(name)}/_versions"
+        draft, fs = _hadoop_path(self.spark, f"{at}/draft-{new_load_id()}")
+        stream = fs.create(draft)
+        stream.write("\n".join(folders).encode())
+        stream.close()
+        final, _ = _hadoop_path(self.spark, f"{at}/{len(self._versions(name)):08d}")
+        if fs.exists(final) or not fs.rename(draft, final):
+            raise RuntimeError(f"another writer changed table {name}")
+
+    def _write(self, name: str, df: DataFrame) -> str:
+        folder = new_load_id()
+        df.write.mode("errorifexists").parquet(f"{self.path(name)}/{folder}")
+        return folder
+
+    def _read_folders(self, name: str, folders: list[str]) -> DataFrame:
+        return self.spark.read.parquet(*[f"{self.path(name)}/{x}" for x in folders])
 
     def read(self, name: str) -> DataFrame:
-        return self._read_path(self.path(name))
+        folders = self._folders(name)
+        if not folders:
+            raise LookupError(f"table {name} was never written to {self.root}")
+        return self._read_folders(name, folders)
 
     def find(self, name: str) -> DataFrame | None:
-        """The table, or None when it was never written.
-
-        A directory holding no committed data (a first write that stopped)
-        counts as never written.  Other failures propagate.
-        """
-        if not path_exists(self.spark, self.path(name)):
-            return None
-        try:
-            df = self.read(name)
-        except AnalysisException as exc:
-            if exc.getCondition() in ("UNABLE_TO_INFER_SCHEMA", "PATH_NOT_FOUND"):
-                return None
-            raise
-        return df
+        """The table, or None when no write of it was ever completed."""
+        folders = self._folders(name)
+        return self._read_folders(name, folders) if folders else None
 
     def exists(self, name: str) -> bool:
-        return self.find(name) is not None
+        return bool(self._versions(name))
 
     def append(self, name: str, delta: DataFrame) -> DataFrame:
-        """Appends ``delta`` as one new load; returns exactly the rows appended.
-
-        The delta may be computed from the table itself: it is written to a
-        directory that readers of the table do not see until the job
-        commits, and the returned frame reads those files, so it does not
-        change when the table grows.
-        """
-        load_path = f"{self.path(name)}/{new_load_id()}"
-        delta.write.mode("errorifexists").parquet(load_path)
-        return self._read_path(load_path)
-
-    def append_in_place(self, name: str, delta: DataFrame) -> None:
-        """Appends ``delta`` into the table's own folder, without a per-load sub-directory.
-
-        For tables loaded many times in a row (such as a daily backfill),
-        where readers should not list one folder per load.  The job commit
-        still publishes the files whole or not at all, but the appended rows
-        are not addressable on their own afterwards.
-        """
-        delta.write.mode("append").parquet(self.path(name))
-
-    def replace(self, name: str, df: DataFrame, reads_itself: bool = False) -> DataFrame:
-        """Replaces the table with ``df`` and returns the stored table.
+        """Appends ``delta``; returns exactly the rows appended.
 
-        Set ``reads_itself`` when ``df`` is computed from this table: the
-        result is then completed in a staging directory before the table
-        is overwritten, because Spark cannot overwrite a path it reads.
+        The delta may be computed from the table itself: the returned frame
+        reads its own files, so it does not change when the table grows.
         """
-        target = self.path(name)
-        if not reads_itself:
-            df.write.mode("overwrite").parquet(target)
-            return self.read(name)
-        staging = f"{self.root}/_staging/{name}-{new_load_id()}"
-        df.write.mode("errorifexists").parquet(staging)
-        self.spark.read.parquet(staging).write.mode("overwrite").parquet(target)
-        delete_own_path(self.spark, staging)
-        return self.read(name)
+        folder = self._write(name, delta)
+        folders = [*self._folders(name), folder]
+        self._publish(name, folders)
+        if len(folders) > self.MAX_FOLDERS:
+            self._publish(name, [self._write(name, self._read_folders(name, folders))])
+        return self._read_folders(name, [folder])
+
+    def replace(self, name: str, df: DataFrame) -> DataFrame:
+        """Replaces the table with ``df``, which may read the table, and returns the stored table."""
+        folder = self._write(name, df)
+        self._publish(name, [folder])
+        return self._read_folders(name, [folder])
