@@ -9,7 +9,7 @@ from array import array
 from tokenizers import Tokenizer
 
 #: Upper bound, in bytes, of the words and ids that one Python worker remembers.
-CACHE_BYTES = 250_000_000
+CACHE_BYTES = 130_000_000
 
 #: Marks that end a word's letters and are encoded apart from them.
 _MARKS = ".,;:!?*#$%&|)"
