@@ -104,7 +104,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
     def split(batches):
         counts, ranks = words.value
         first = TaskContext.get().partitionId() << 32
-        for number, batch in enumerate(slices(batches, "text", 8_000_000), first):
+        for number, batch in enumerate(slices(batches, "text"), first):
             block = _Block(batch.column("text").to_pylist())
             _, which, own = np.unique(block.doc * SLOTS + block.slot, return_inverse=True, return_counts=True)
             elsewhere = counts[block.slot] - own[which]

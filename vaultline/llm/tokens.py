@@ -8,8 +8,8 @@ from array import array
 
 from tokenizers import Tokenizer
 
-#: Upper bound, in bytes, of the words and ids that one Python worker remembers.
-CACHE_BYTES = 130_000_000
+#: Words that one Python worker remembers, at about 200 bytes each, before it starts anew.
+CACHE_WORDS = 400_000
 
 #: Marks that end a word's letters and are encoded apart from them.
 _MARKS = ".,;:!?*#$%&|)"
@@ -34,7 +34,6 @@ class TextEncoder:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.cache: dict[str, bytes] = {}
         self.marks: dict[str, bytes] = {}
-        self.cached = 0
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -49,14 +48,12 @@ class TextEncoder:
         self.marks.update(zip(tails, self._ids(tails)))
         for word, stem in stems.items():
             self.cache[word] = self.cache[stem] + self.marks[word[len(stem):]]
-        self.cached += sum(map(len, words)) + 200 * len(words)
 
     def encode(self, texts: list[str | None], end: bytes = b"") -> list[bytes]:
         """Ids as little-endian unsigned 32-bit integers, with ``end`` appended; null counts as empty."""
-        if self.cached > CACHE_BYTES:
+        if len(self.cache) > CACHE_WORDS:
             self.cache.clear()
             self.marks.clear()
-            self.cached = 0
         cut = [(_SINGLE.split(x) if _GAP.search(x) else x.split(" ")) for x in (x or "" for x in texts)]
         firsts = self._ids([words.pop(0) for words in cut])
         self._learn(set().union(*cut).difference(self.cache))
