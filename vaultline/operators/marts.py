@@ -88,11 +88,13 @@ def fct_orders(link: DataFrame, details: DataFrame, status: DataFrame,
 
     Links without details are dropped; a missing status gives NULL.
     Incrementally only links loaded after the stored fact's greatest order
-    date are added, and stored rows are never updated.
+    date are added, and stored rows are never updated.  The satellites are
+    then cut to the orders of those links before their versions are ranked.
     """
     links = link
     if target is not None:
         links = link.where(F.col("load_date") > high_water_mark(target, "order_date"))
+        details, status = (sat.join(links.select("order_pk"), "order_pk", "left_semi") for sat in (details, status))
     latest_details = latest_per_key(details, ["order_pk"]).select("order_pk", "order_date", "total_price")
     latest_status = latest_per_key(status, ["order_pk"]).select("order_pk", "order_status")
     return (links.select("order_pk", "customer_pk")
@@ -114,6 +116,71 @@ def measure_stats(df: DataFrame, key: str, measure: str, key_name: str | None =
                       (F.col("__sum").cast("double") / F.col("__n")).alias("avg_price"))
 
 
+def order_book_daily(pit: DataFrame, details: DataFrame, status: DataFrame) -> DataFrame:
+    """Number and value of the orders in each status, for every day of the status history.
+
+    Each order enters a status, or changes its value, on the dates of its PIT
+    rows.  Only these steps are summed per day and status; running totals over
+    the steps then give every day's state, so orders are never repeated per day.
+    """
+    pk = "order_pk"
+    at_status = latest_per_key(status, [pk, "load_date"]).select(
+        pk, F.col("load_date").alias("sat_status_load_date"), F.upper(F.trim("order_status")).alias("order_status"))
+    at_details = latest_per_key(details, [pk, "load_date"]).select(
+        pk, F.col("load_date").alias("sat_details_load_date"), "total_price")
+    states = (pit.join(at_status, [pk, "sat_status_load_date"], "inner")
+              .join(at_details, [pk, "sat_details_load_date"], "left")
+              .withColumn("until", F.lead("as_of_date").over(Window.partitionBy(pk).orderBy("as_of_date"))))
+    priced = F.when(F.col("total_price").isNotNull(), 1).otherwise(0)
+    enter = F.struct(F.col("as_of_date").alias("day"), F.lit(1).alias("orders"), priced.alias("priced"),
+                     F.col("total_price").alias("value"))
+    leave = F.struct(F.col("until").alias("day"), F.lit(-1).alias("orders"), (-priced).alias("priced"),
+                     (-F.col("total_price")).alias("value"))
+    steps = (states.select("order_status", F.explode(F.array(enter, leave)).alias("step"))
+             .select("order_status", "step.*").where(F.col("day").isNotNull())
+             .groupBy("order_status", "day")
+             .agg(F.sum("orders").alias("orders"), F.sum("priced").alias("priced"),
+                  F.coalesce(F.sum("value"), F.lit(0)).cast("decimal(22,2)").alias("value")))
+    by_status = Window.partitionBy("order_status").orderBy("day")
+    so_far = by_status.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    last = status.agg(F.max("load_date")).scalar()
+    totals = steps.select(
+        "order_status", "day", F.coalesce(F.date_sub(F.lead("day").over(by_status), 1), last).alias("to"),
+        *[F.sum(c).over(so_far).alias(c) for c in ("orders", "priced", "value")])
+    return (totals.where((F.col("orders") > 0) & (F.col("day") <= last))
+            .select(F.explode(F.sequence("day", F.least("to", last))).alias("as_of_date"), "order_status",
+                    F.col("orders").alias("order_count"),
+                    F.when(F.col("priced") > 0, F.col("value")).cast("decimal(22,2)").alias("order_value")))
+
+
+def revenue_by_quarter(facts: DataFrame, customers: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Orders, customers and revenue per calendar quarter and marketing group.
+
+    Every fact row counts: dates outside the calendar, unknown customers and
+    customers without a group come under NULL.
+    """
+    groups = customers.groupBy(PK).agg(F.max("marketing_group").alias("marketing_group"), F.lit(True).alias("known"))
+    quarters = calendar.select(F.col("date_day").alias("order_date"), "year", "quarter")
+    return (facts.join(groups, PK, "left").join(quarters, "order_date", "left")
+            .groupBy("year", "quarter", "marketing_group")
+            .agg(F.count(F.lit(1)).alias("order_count"),
+                 F.count_distinct(F.when(F.col("known"), F.col(PK))).alias("customer_count"),
+                 F.sum("total_price").cast("decimal(22,2)").alias("revenue")))
+
+
+def product_dimension(hub: DataFrame, sat: DataFrame, lines: DataFrame) -> DataFrame:
+    """One row per part of the hub: its latest attributes and the prices it was sold at.
+
+    ``lines`` holds (part_id, l_extendedprice).  Parts without attributes or
+    without prices keep their row, with NULLs.
+    """
+    latest = latest_per_key(sat, ["part_pk"]).select("part_pk", "name", "brand", "type", "size", "retail_price")
+    return (hub.select("part_pk", "part_id").join(latest, "part_pk", "left")
+            .join(measure_stats(lines, "part_id", "l_extendedprice"), "part_id", "left")
+            .select("part_pk", "part_id", "name", "brand", "type", "size", "retail_price",
+                    "min_price", "max_price", "avg_price"))
+
+
 def current_line_versions(lines: DataFrame) -> DataFrame:
     """The newest copy of each order line (greatest extraction time)."""
     return top_per_key(lines, ["order_id", "l_linenumber"], [F.col("extracted_at").desc(),
@@ -137,4 +204,7 @@ __all__ = [
     "fct_orders",
     "hwm_filter",
     "measure_stats",
+    "order_book_daily",
+    "product_dimension",
+    "revenue_by_quarter",
 ]

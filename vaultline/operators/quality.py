@@ -42,3 +42,28 @@ def check_suite(tables: Mapping[str, DataFrame], not_null: Mapping[str, Sequence
             parts.append(dup.select(F.lit(table).alias("table_name"), F.lit(c).alias("column_name"),
                                     F.lit("unique").alias("check_name"), F.col("failures").cast("long")))
     return reduce(DataFrame.unionByName, parts)
+
+
+def audit_order_fact(fact: DataFrame, current: DataFrame) -> DataFrame:
+    """The (order, customer) pairs where the stored fact and the current orders disagree.
+
+    ``current`` has one row per order as it stands at the source.  A pair is
+    'missing' from the fact, 'surplus' there, 'repeated' or 'outdated'; the first
+    that applies is reported.  Status is compared regardless of case and outer
+    spaces.
+    """
+    pair = ["order_pk", "customer_pk"]
+    stored = fact.groupBy(*pair).agg(
+        F.count(F.lit(1)).alias("stored_rows"),
+        F.first(F.struct("order_date", "total_price", F.upper(F.trim("order_status")).alias("status"))).alias("stored"))
+    source = current.select(*pair, F.col("order_date").alias("source_date"),
+                            F.col("total_price").alias("source_total"), F.col("order_status").alias("source_status"),
+                            F.lit(True).alias("at_source"))
+    same = (F.col("stored.order_date").eqNullSafe(F.col("source_date"))
+            & F.col("stored.total_price").eqNullSafe(F.col("source_total"))
+            & F.col("stored.status").eqNullSafe(F.upper(F.trim("source_status"))))
+    problem = (F.when(F.col("stored_rows").isNull(), "missing").when(F.col("at_source").isNull(), "surplus")
+               .when(F.col("stored_rows") > 1, "repeated").when(~same, "outdated"))
+    return (source.join(stored, pair, "full").withColumn("problem", problem).where(F.col("problem").isNotNull())
+            .select(*pair, "problem", F.coalesce("stored_rows", F.lit(0)).cast("long").alias("stored_rows"),
+                    "source_date", "source_total", "source_status"))

@@ -61,7 +61,7 @@ def load_link(batch: DataFrame, pk: str, hub_keys: Sequence[str],
     return load_hub(batch, pk, hub_keys, target, version_order)
 
 
-def load_satellite(batch: DataFrame, pk: str, hashdiff_source: str, payload: Sequence[str],
+def load_satellite(batch: DataFrame, pk: str | Sequence[str], hashdiff_source: str, payload: Sequence[str],
                    target: DataFrame | None = None,
                    version_order: Sequence[str] = (LOAD_DATE,),
                    hashdiff: str = "hashdiff") -> DataFrame:
@@ -70,16 +70,17 @@ def load_satellite(batch: DataFrame, pk: str, hashdiff_source: str, payload: Seq
     Each version is its earliest copy in the batch (so A, B, A in one batch
     keeps A and B).  Incrementally a version is kept when its key is new or
     its hashdiff differs from the key's latest stored version (greatest
-    load date, then greatest hashdiff).
+    load date, then greatest hashdiff).  The key may have several columns.
     """
+    keys = [pk] if isinstance(pk, str) else list(pk)
     staged = batch.withColumnRenamed(hashdiff_source, hashdiff) if hashdiff_source != hashdiff else batch
-    columns = [pk, *payload, LOAD_DATE, RECORD_SOURCE, hashdiff]
+    columns = [*keys, *payload, LOAD_DATE, RECORD_SOURCE, hashdiff]
     candidates = hwm_filter(staged, target, LOAD_DATE)
-    versions = top_per_key(candidates, [pk, hashdiff], _order(version_order, [RECORD_SOURCE]))
+    versions = top_per_key(candidates, [*keys, hashdiff], _order(version_order, [RECORD_SOURCE]))
     if target is not None:
-        relevant = target.select(pk, LOAD_DATE, hashdiff).join(versions.select(pk), pk, "left_semi")
-        latest = latest_per_key(relevant, [pk], LOAD_DATE, [hashdiff])
-        versions = versions.join(latest.select(pk, hashdiff), [pk, hashdiff], "left_anti")
+        relevant = target.select(*keys, LOAD_DATE, hashdiff).join(versions.select(*keys), keys, "left_semi")
+        latest = latest_per_key(relevant, keys, LOAD_DATE, [hashdiff])
+        versions = versions.join(latest.select(*keys, hashdiff), [*keys, hashdiff], "left_anti")
     return versions.select(*columns)
 
 

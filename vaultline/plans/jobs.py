@@ -25,8 +25,9 @@ from vaultline.operators.merge import schema_sync as follow_batch_schema
 from vaultline.operators.merge import upsert
 from vaultline.operators.temporal import derive_load_date, top_per_key
 from vaultline.plans.backfill import daily_satellite_backfill
-from vaultline.plans import staging
+from vaultline.plans import raw_vault, staging
 from vaultline.plans.warehouse import (
+    INCREMENTAL,
     NOT_NULL_CHECKS,
     PIT_POINTERS,
     TABLES,
@@ -34,11 +35,11 @@ from vaultline.plans.warehouse import (
     Sources,
     Warehouse,
     business_satellite,
+    merge_intervals,
 )
 from vaultline.sources.feeds import read_feed, read_table
 from vaultline.sources.store import TableStore, workspace
 
-VERSION_ORDER = ("load_date", "extracted_at")
 DAILY_PIT_END = "2024-12-31"
 AS_OF_DEFAULT = "2024-06-30"
 
@@ -74,7 +75,8 @@ def feed_sources(spark: SparkSession, source_dir: str, batch: str | None = None)
                                     staging.landed_before(lines))
     elif batch == "2":
         customers, orders = staging.landed_from(customers), staging.landed_from(orders)
-    return Sources(customers, orders, _products(lines), read_feed(spark, source_dir, "cust_marketing"))
+    return Sources(customers, orders, _products(lines), read_feed(spark, source_dir, "cust_marketing"),
+                   batch or "")
 
 
 def _store(spark: SparkSession, label: str) -> TableStore:
@@ -129,62 +131,18 @@ def hash_diff_customers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- raw vault, full loads
 
-def _hub_customer(customers: DataFrame, target: DataFrame | None = None) -> DataFrame:
-    return vault.load_hub(customers, "customer_pk", ["customer_id"], target, VERSION_ORDER)
-
-
-def _hub_order(orders: DataFrame, target: DataFrame | None = None) -> DataFrame:
-    return vault.load_hub(orders, "order_pk", ["order_id"], target, VERSION_ORDER)
-
-
-def _link(orders: DataFrame, target: DataFrame | None = None) -> DataFrame:
-    return vault.load_link(orders, "link_customer_order_pk", ["order_pk", "customer_pk"], target, VERSION_ORDER)
-
-
-def _sat_invar(customers: DataFrame, target: DataFrame | None = None) -> DataFrame:
-    return vault.load_satellite(customers, "customer_pk", "hashdiff_invar", ["customer_name", "mkt_segment"],
-                                target, VERSION_ORDER)
-
-
-def _sat_var(customers: DataFrame, target: DataFrame | None = None) -> DataFrame:
-    return vault.load_satellite(customers.withColumnRenamed("account_balance", "acct_balance"), "customer_pk",
-                                "hashdiff_var", ["customer_address", "customer_phone", "acct_balance"],
-                                target, VERSION_ORDER)
-
-
-def _sat_details(orders: DataFrame, target: DataFrame | None = None) -> DataFrame:
-    return vault.load_satellite(orders, "order_pk", "hashdiff_details",
-                                ["order_date", "order_priority", "ship_priority", "clerk", "total_price",
-                                 "order_comment"], target, VERSION_ORDER)
-
-
-def _sat_status(orders: DataFrame, target: DataFrame | None = None) -> DataFrame:
-    return vault.load_satellite(orders, "order_pk", "hashdiff_status", ["order_status"], target, VERSION_ORDER)
-
-
-RAW_LOADERS = {
-    "hub_customer": ("customers", _hub_customer),
-    "hub_order": ("orders", _hub_order),
-    "link_customer_order": ("orders", _link),
-    "sat_customer_invar": ("customers", _sat_invar),
-    "sat_customer_var": ("customers", _sat_var),
-    "sat_order_details": ("orders", _sat_details),
-    "sat_order_status": ("orders", _sat_status),
-}
-
-
 def _staged(spark: SparkSession, source_dir: str, kind: str) -> DataFrame:
     return staged_customers(spark, source_dir) if kind == "customers" else staged_orders(spark, source_dir)
 
 
 def _full_load(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
-    kind, loader = RAW_LOADERS[table]
+    kind, loader = raw_vault.LOADERS[table]
     store = _store(spark, table)
     return store.append(table, loader(_staged(spark, source_dir, kind)))
 
 
 def _incremental_load(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
-    kind, loader = RAW_LOADERS[table]
+    kind, loader = raw_vault.LOADERS[table]
     staged = _staged(spark, source_dir, kind)
     store = _store(spark, f"{table}_incremental")
     store.append(table, loader(staging.landed_before(staged)))
@@ -282,9 +240,9 @@ class _CustomerVault:
         def tgt(name):
             return None if previous is None else s.read(name)
 
-        s.append("hub_customer", _hub_customer(customers, tgt("hub_customer")))
-        s.append("sat_customer_invar", _sat_invar(customers, tgt("sat_customer_invar")))
-        s.append("sat_customer_var", _sat_var(customers, tgt("sat_customer_var")))
+        s.append("hub_customer", raw_vault.hub_customer(customers, tgt("hub_customer")))
+        s.append("sat_customer_invar", raw_vault.sat_customer_invar(customers, tgt("sat_customer_invar")))
+        s.append("sat_customer_var", raw_vault.sat_customer_var(customers, tgt("sat_customer_var")))
         s.append("sat_customer_business", business_satellite(
             s.read("sat_customer_var"), s.read("hub_customer"), self.marketing, tgt("sat_customer_business")))
 
@@ -322,7 +280,8 @@ def pit_customer_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
 def customer_as_of(spark: SparkSession, source_dir: str, as_of: str = AS_OF_DEFAULT) -> DataFrame:
     """Each customer's name, segment, address, phone and balance on ``as_of``."""
     customers = staged_customers(spark, source_dir)
-    return marts.customer_as_of(_hub_customer(customers), _sat_invar(customers), _sat_var(customers), as_of)
+    return marts.customer_as_of(raw_vault.hub_customer(customers), raw_vault.sat_customer_invar(customers),
+                                raw_vault.sat_customer_var(customers), as_of)
 
 
 def dim_customer_history(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -354,7 +313,7 @@ def dim_customer(spark: SparkSession, source_dir: str) -> DataFrame:
 def sat_eff_customer_order(spark: SparkSession, source_dir: str) -> DataFrame:
     """Validity interval of every customer-order link (full load)."""
     store = _store(spark, "sat_eff_customer_order")
-    link = store.append("link_customer_order", _link(staged_orders(spark, source_dir)))
+    link = store.append("link_customer_order", raw_vault.link_customer_order(staged_orders(spark, source_dir)))
     return store.replace("sat_eff_customer_order",
                          vault.load_effectivity(link, "link_customer_order_pk", None, _run_at()))
 
@@ -363,40 +322,94 @@ def sat_eff_customer_order_merge(spark: SparkSession, source_dir: str) -> DataFr
     """Effectivity table after batch 2's link events are merged in."""
     orders = staged_orders(spark, source_dir)
     store = _store(spark, "sat_eff_customer_order_merge")
-    store.append("link_customer_order", _link(staging.landed_before(orders)))
+    store.append("link_customer_order", raw_vault.link_customer_order(staging.landed_before(orders)))
     store.replace("sat_eff_customer_order", vault.load_effectivity(
         store.read("link_customer_order"), "link_customer_order_pk", None, _run_at()))
-    store.append("link_customer_order", _link(staging.landed_from(orders), store.read("link_customer_order")))
+    store.append("link_customer_order", raw_vault.link_customer_order(staging.landed_from(orders),
+                                                                      store.read("link_customer_order")))
     stored = store.read("sat_eff_customer_order")
     changes = vault.load_effectivity(store.read("link_customer_order"), "link_customer_order_pk", stored,
                                      _run_at())
-    return store.replace("sat_eff_customer_order",
-                         upsert(stored, changes, ["link_customer_order_pk", "start_date"]))
+    return merge_intervals(store, changes)
 
 
 def fct_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     """Order fact over the full loads, stored by append."""
     orders = staged_orders(spark, source_dir)
     store = _store(spark, "fct_orders")
-    return store.append("fct_orders", marts.fct_orders(_link(orders), _sat_details(orders), _sat_status(orders)))
+    return store.append("fct_orders", marts.fct_orders(raw_vault.link_customer_order(orders),
+                                                       raw_vault.sat_order_details(orders),
+                                                       raw_vault.sat_order_status(orders)))
+
+
+def _order_fact_loads(spark: SparkSession, source_dir: str, label: str) -> tuple[TableStore, DataFrame]:
+    """Stores the order tables and the fact from batch 1, then batch 2; also returns the fact's new rows."""
+    orders = staged_orders(spark, source_dir)
+    store = _store(spark, label)
+    for batch in (staging.landed_before(orders), staging.landed_from(orders)):
+        for name in ("link_customer_order", "sat_order_details", "sat_order_status"):
+            store.append(name, raw_vault.LOADERS[name][1](batch, store.find(name)))
+        added = store.append("fct_orders", marts.fct_orders(
+            store.read("link_customer_order"), store.read("sat_order_details"), store.read("sat_order_status"),
+            store.find("fct_orders")))
+    return store, added
 
 
 def fct_orders_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fact rows appended for links loaded after the fact's greatest order date."""
+    return _order_fact_loads(spark, source_dir, "fct_orders_incremental")[1]
+
+
+def audit_order_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders that the incrementally loaded fact misses, repeats or shows with outdated values."""
+    store, _ = _order_fact_loads(spark, source_dir, "audit_order_fact")
+    current = top_per_key(staged_orders(spark, source_dir), ["order_pk"], [F.col("extracted_at").desc()])
+    return quality.audit_order_fact(store.read("fct_orders"), current)
+
+
+def _order_vault(spark: SparkSession, source_dir: str, label: str) -> TableStore:
+    """Stores the order hub, both order satellites and their PIT in full."""
     orders = staged_orders(spark, source_dir)
-    store = _store(spark, "fct_orders_incremental")
-    first, second = staging.landed_before(orders), staging.landed_from(orders)
-    for name, loader in (("link_customer_order", _link), ("sat_order_details", _sat_details),
-                         ("sat_order_status", _sat_status)):
-        store.append(name, loader(first))
-    store.append("fct_orders", marts.fct_orders(store.read("link_customer_order"),
-                                                store.read("sat_order_details"), store.read("sat_order_status")))
-    for name, loader in (("link_customer_order", _link), ("sat_order_details", _sat_details),
-                         ("sat_order_status", _sat_status)):
-        store.append(name, loader(second, store.read(name)))
-    return store.append("fct_orders", marts.fct_orders(
-        store.read("link_customer_order"), store.read("sat_order_details"), store.read("sat_order_status"),
-        store.read("fct_orders")))
+    store = _store(spark, label)
+    for name in ("hub_order", "sat_order_details", "sat_order_status"):
+        store.append(name, raw_vault.LOADERS[name][1](orders))
+    store.append("pit_order", vault.load_pit(
+        store.read("hub_order"), {"sat_details_load_date": store.read("sat_order_details"),
+                                  "sat_status_load_date": store.read("sat_order_status")},
+        "order_pk", None, _run_at()))
+    return store
+
+
+def pit_order(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sparse PIT of orders: the details and status versions in force on each change date."""
+    return _order_vault(spark, source_dir, "pit_order").read("pit_order")
+
+
+def order_book_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many orders stood in each status on each day, and what they were worth."""
+    store = _order_vault(spark, source_dir, "order_book_daily")
+    return marts.order_book_daily(store.read("pit_order"), store.read("sat_order_details"),
+                                  store.read("sat_order_status"))
+
+
+def sat_order_line(spark: SparkSession, source_dir: str) -> DataFrame:
+    """History of each order line's quantity and price, so that corrections keep earlier values."""
+    lines = staged_lines(spark, source_dir).select(
+        hash_entity("order_id", "record_source").alias("order_pk"), F.col("l_linenumber").alias("line_number"),
+        F.col("l_quantity").alias("quantity"), F.col("l_extendedprice").alias("extended_price"),
+        "load_date", "extracted_at", "record_source",
+        hash_diff(["l_quantity", "l_extendedprice"]).alias("hashdiff"))
+    return _store(spark, "sat_order_line").append("sat_order_line", vault.load_satellite(
+        lines, ["order_pk", "line_number"], "hashdiff", ["quantity", "extended_price"], None,
+        raw_vault.VERSION_ORDER))
+
+
+def dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Calendar of all years in which the feed's orders were placed."""
+    first, last = (read_feed(spark, source_dir, "order_extract")
+                   .agg(F.year(F.min("o_orderdate")), F.year(F.max("o_orderdate"))).first())
+    years = (f"{first:04d}-01-01", f"{last + 1:04d}-01-01") if first else (LOW_DATE, LOW_DATE)
+    return _store(spark, "dim_date").replace("dim_date", marts.dim_date(spark, *years))
 
 
 def dim_product_extract(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -406,6 +419,20 @@ def dim_product_extract(spark: SparkSession, source_dir: str) -> DataFrame:
                                                             "part_id", "l_extendedprice"))
 
 
+def product_vault(spark: SparkSession, parts: DataFrame, lines: DataFrame) -> DataFrame:
+    """Stores staged parts as a hub and a satellite, and the product dimension built from them.
+
+    Parts that only the staged ``lines`` name are in the hub too.
+    """
+    store = _store(spark, "product_vault")
+    columns = ["part_pk", "part_id", "load_date", "record_source"]
+    named = parts.select(*columns).unionByName(lines.where(F.col("part_id").isNotNull()).select(*columns))
+    hub = store.append("hub_part", vault.load_hub(named, "part_pk", ["part_id"]))
+    sat = store.append("sat_part", vault.load_satellite(
+        parts, "part_pk", "hashdiff_part", ["name", "brand", "type", "size", "retail_price"]))
+    return store.replace("dim_product", marts.product_dimension(hub, sat, lines))
+
+
 # ---------------------------------------------------------------- whole-warehouse loads
 
 def _warehouse(spark: SparkSession, label: str) -> Warehouse:
@@ -419,10 +446,10 @@ def load_mode(spark: SparkSession, source_dir: str) -> DataFrame:
     rows.append(("no_hub", missing.load_mode()))
     empty = _warehouse(spark, "load_mode_empty")
     customers = staged_customers(spark, source_dir)
-    empty.store.replace("hub_customer", _hub_customer(customers).limit(0))
+    empty.store.replace("hub_customer", raw_vault.hub_customer(customers).limit(0))
     rows.append(("empty_hub", empty.load_mode()))
     loaded = _warehouse(spark, "load_mode_loaded")
-    loaded.load(feed_sources(spark, source_dir, "1"), "initial")
+    loaded.store.replace("hub_customer", raw_vault.hub_customer(staging.landed_before(customers)))
     rows.append(("after_batch_1", loaded.load_mode()))
     return spark.createDataFrame(rows, "scenario string, mode string")
 
@@ -462,15 +489,25 @@ def full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """Order status satellite rebuilt from all copies after two incremental batches."""
     orders = staged_orders(spark, source_dir)
     store = _store(spark, "full_refresh")
-    store.append("sat_order_status", _sat_status(staging.landed_before(orders)))
-    store.append("sat_order_status", _sat_status(staging.landed_from(orders), store.read("sat_order_status")))
-    return store.replace("sat_order_status", _sat_status(orders))
+    store.append("sat_order_status", raw_vault.sat_order_status(staging.landed_before(orders)))
+    store.append("sat_order_status", raw_vault.sat_order_status(staging.landed_from(orders),
+                                                                store.read("sat_order_status")))
+    return store.replace("sat_order_status", raw_vault.sat_order_status(orders))
+
+
+def refresh_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows of each incremental table before and after its full refresh, two batches having been loaded."""
+    wh = two_batches(spark, source_dir, "refresh_tables")
+    wh.load(feed_sources(spark, source_dir, "2"), "incremental")
+    everything = feed_sources(spark, source_dir)
+    rows = [(name, wh.store.read(name).count(), wh.refresh(name, everything).count()) for name in INCREMENTAL]
+    return spark.createDataFrame(rows, "table_name string, rows_before bigint, rows_after bigint")
 
 
 def daily_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
     """Order status satellite after one load per landing day, in day order."""
     return daily_satellite_backfill(spark, staged_orders(spark, source_dir), _store(spark, "daily_backfill"),
-                                    "sat_order_status", _sat_status)
+                                    "sat_order_status", raw_vault.sat_order_status)
 
 
 # ---------------------------------------------------------------- checks and reports
@@ -496,7 +533,7 @@ def late_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Batch-2 order copies the status satellite's high-water mark drops, quarantined."""
     orders = staged_orders(spark, source_dir)
     store = _store(spark, "late_arrivals")
-    sat = store.append("sat_order_status", _sat_status(staging.landed_before(orders)))
+    sat = store.append("sat_order_status", raw_vault.sat_order_status(staging.landed_before(orders)))
     hwm = sat.agg(F.coalesce(F.max("load_date"), F.lit(LOW_DATE).cast("date"))).scalar()
     late = (staging.landed_from(orders).where(F.col("load_date") <= hwm)
             .select("order_id", "extracted_at", "landed_at", "load_date", hwm.alias("hwm")))

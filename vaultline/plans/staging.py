@@ -20,6 +20,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vaultline import LOW_DATE
 from vaultline.functions.dates import utc_date
 from vaultline.functions.flags import parse_flag
 from vaultline.functions.hashing import hash_diff, hash_entity, hash_key
@@ -196,3 +197,20 @@ def stg_lineitem(lineitem: DataFrame, cutoff: str = "1992-01-31", record_source:
         F.col("l_shipdate").alias("load_date"),
         src.alias("record_source"),
     )
+
+
+def stg_part(part: DataFrame, record_source: str = "TPCH") -> DataFrame:
+    """Stages parts for a hub and a satellite; parts carry no date and load at 1900-01-01."""
+    src = F.lit(record_source)
+    rows = part.where(F.col("p_partkey").isNotNull()).select(
+        hash_entity("p_partkey", src).alias("part_pk"),
+        F.col("p_partkey").alias("part_id"),
+        F.col("p_name").alias("name"),
+        F.col("p_brand").alias("brand"),
+        F.col("p_type").alias("type"),
+        F.col("p_size").alias("size"),
+        F.col("p_retailprice").alias("retail_price"),
+        F.lit(LOW_DATE).cast("date").alias("load_date"),
+        src.alias("record_source"),
+    )
+    return rows.withColumn("hashdiff_part", hash_diff(["name", "brand", "type", "size", "retail_price"]))

@@ -9,7 +9,8 @@ was lost derives its rows again from what is stored upstream.
 
 Initial loads overwrite every table.  Incremental loads append to hubs,
 link, satellites, PIT and fact, merge the effectivity table and rebuild the
-seed and the dimensions.
+seed and the dimensions.  Any one table can also be refreshed by its name, and
+a checked load builds nothing on a table that failed its column checks.
 """
 
 from __future__ import annotations
@@ -21,17 +22,21 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vaultline.functions.hashing import hash_diff, hash_key
-from vaultline.operators import marts, vault
+from vaultline.functions.hashing import hash_diff
+from vaultline.operators import marts, quality, vault
 from vaultline.operators.merge import upsert
+from vaultline.plans import raw_vault
 from vaultline.plans.staging import seed_load
 from vaultline.sources.store import TableStore
 
-RAW_VAULT = ["hub_customer", "hub_order", "link_customer_order", "sat_customer_invar",
-             "sat_customer_var", "sat_order_details", "sat_order_status"]
+RAW_VAULT = list(raw_vault.LOADERS)
 BUSINESS_VAULT = ["sat_customer_business", "sat_eff_customer_order", "pit_customer"]
 MARTS = ["dim_customer", "dim_date", "dim_product", "fct_orders"]
 TABLES = ["customer_marketing", *RAW_VAULT, *BUSINESS_VAULT, *MARTS]
+# Tables that every load builds anew; the others grow with each batch.
+REBUILT = ["customer_marketing", "dim_customer", "dim_date", "dim_product"]
+INCREMENTAL = [t for t in TABLES if t not in REBUILT]
+EFFECTIVITY = "sat_eff_customer_order"
 
 # Column checks declared for the stored tables.
 NOT_NULL_CHECKS = {
@@ -63,6 +68,15 @@ PIT_POINTERS = {
     "sat_biz_load_date": "sat_customer_business",
 }
 
+# The tables whose failed checks keep another table from being built.
+BUILT_ON = {
+    "sat_customer_business": ["sat_customer_var"],
+    "sat_eff_customer_order": ["link_customer_order"],
+    "pit_customer": ["hub_customer", *PIT_POINTERS.values()],
+    "dim_customer": ["pit_customer", "hub_customer", *PIT_POINTERS.values()],
+    "fct_orders": ["link_customer_order", "sat_order_details", "sat_order_status"],
+}
+
 
 @dataclass
 class Sources:
@@ -71,13 +85,15 @@ class Sources:
     ``customers`` and ``orders`` are staged batches (see ``plans.staging``);
     ``products`` holds (part_id, l_extendedprice) rows of every line as it
     stands, since line items bypass the vault; ``marketing`` is the raw
-    marketing list, reloaded on every run.
+    marketing list, reloaded on every run.  ``batch`` names the batch, so that
+    loading it again compares with the tables as they were before it.
     """
 
     customers: DataFrame
     orders: DataFrame
     products: DataFrame
     marketing: DataFrame
+    batch: str = ""
 
 
 @dataclass
@@ -118,73 +134,85 @@ class Warehouse:
         if mode not in ("initial", "incremental"):
             raise ValueError(f"unknown load mode {mode!r}")
         at = at or dt.datetime.now(dt.timezone.utc)
-        incremental = mode == "incremental"
-        spark = self.store.spark
-        store = self.store
+        for name in TABLES:
+            self.write(name, sources, mode == "incremental", at)
+        return self.row_counts()
 
-        def target(name: str) -> DataFrame | None:
-            return store.find(name) if incremental else None
-
-        def write(name: str, rows: DataFrame) -> None:
-            if incremental and store.exists(name):
-                store.append(name, rows)
-            else:
-                store.replace(name, rows)
-
-        order_v = list(self.config.version_order)
-        store.replace("customer_marketing", seed_load(sources.marketing))
-
-        customers = sources.customers.withColumnRenamed("account_balance", "acct_balance")
-        orders = sources.orders
-        if "link_customer_order_pk" not in orders.columns:
-            orders = orders.withColumn(
-                "link_customer_order_pk", hash_key(["order_pk", "customer_pk"], "record_source"))
-
-        write("hub_customer", vault.load_hub(customers, "customer_pk", ["customer_id"],
-                                             target("hub_customer"), order_v))
-        write("hub_order", vault.load_hub(orders, "order_pk", ["order_id"], target("hub_order"), order_v))
-        write("link_customer_order", vault.load_link(orders, "link_customer_order_pk",
-                                                     ["order_pk", "customer_pk"],
-                                                     target("link_customer_order"), order_v))
-        write("sat_customer_invar", vault.load_satellite(
-            customers, "customer_pk", "hashdiff_invar", ["customer_name", "mkt_segment"],
-            target("sat_customer_invar"), order_v))
-        write("sat_customer_var", vault.load_satellite(
-            customers, "customer_pk", "hashdiff_var", ["customer_address", "customer_phone", "acct_balance"],
-            target("sat_customer_var"), order_v))
-        write("sat_order_details", vault.load_satellite(
-            orders, "order_pk", "hashdiff_details",
-            ["order_date", "order_priority", "ship_priority", "clerk", "total_price", "order_comment"],
-            target("sat_order_details"), order_v))
-        write("sat_order_status", vault.load_satellite(
-            orders, "order_pk", "hashdiff_status", ["order_status"], target("sat_order_status"), order_v))
-
-        write("sat_customer_business", business_satellite(
-            store.read("sat_customer_var"), store.read("hub_customer"), store.read("customer_marketing"),
-            target("sat_customer_business")))
-
-        link = store.read("link_customer_order")
-        eff_target = target("sat_eff_customer_order")
-        eff_rows = vault.load_effectivity(link, "link_customer_order_pk", eff_target, at)
-        if eff_target is None:
-            store.replace("sat_eff_customer_order", eff_rows)
+    def write(self, name: str, sources: Sources, incremental: bool, at: dt.datetime) -> None:
+        """Loads one table, from the sources and the stored tables it depends on."""
+        store = self.store
+        if not incremental or name in REBUILT:
+            store.replace(name, self._rows(name, sources, None, at), sources.batch)
+        elif name == EFFECTIVITY and store.exists(name):
+            merge_intervals(store, self._rows(name, sources, store.read(name), at))
         else:
-            merged = upsert(eff_target, eff_rows, ["link_customer_order_pk", "start_date"])
-            store.replace("sat_eff_customer_order", merged)
-
-        write("pit_customer", vault.load_pit(
-            store.read("hub_customer"), {p: store.read(t) for p, t in PIT_POINTERS.items()},
-            "customer_pk", target("pit_customer"), at))
-
-        store.replace("dim_customer", marts.dim_customer(
-            store.read("pit_customer"), store.read("hub_customer"), store.read("sat_customer_invar"),
-            store.read("sat_customer_var"), store.read("sat_customer_business")))
-        store.replace("dim_date", marts.dim_date(spark, *self.config.calendar))
-        store.replace("dim_product", marts.measure_stats(sources.products, "part_id", "l_extendedprice"))
-        write("fct_orders", marts.fct_orders(
-            store.read("link_customer_order"), store.read("sat_order_details"),
-            store.read("sat_order_status"), target("fct_orders")))
-        return self.row_counts()
+            store.append(name, self._rows(name, sources, store.before(name, sources.batch), at), sources.batch)
+
+    def refresh(self, name: str, sources: Sources, at: dt.datetime | None = None) -> DataFrame:
+        """Discards one table's rows and rebuilds it in full; returns the stored table.
+
+        ``sources`` must hold all that ever landed.  Tables of the business
+        vault and marts are rebuilt from the stored tables as they stand, so
+        refresh those first where they are outdated too.
+        """
+        if name not in TABLES:
+            raise ValueError(f"unknown table {name!r}")
+        self.write(name, sources, False, at or dt.datetime.now(dt.timezone.utc))
+        return self.store.read(name)
+
+    def load_checked(self, sources: Sources, at: dt.datetime | None = None) -> dict[str, int | None]:
+        """An initial load that checks each table before building those that read it.
+
+        Returns the number of failures per table.  A table that reads a failed
+        one, directly or through others, is not built: it gets None, and its
+        earlier stored copy stays.
+        """
+        at = at or dt.datetime.now(dt.timezone.utc)
+        failures: dict[str, int | None] = {}
+        for name in TABLES:
+            if any(failures[t] != 0 for t in BUILT_ON.get(name, [])):
+                failures[name] = None
+                continue
+            self.write(name, sources, False, at)
+            failures[name] = self._failures(name)
+        return failures
+
+    def _failures(self, name: str) -> int:
+        not_null, unique = ({name: checks[name]} if name in checks else {}
+                            for checks in (NOT_NULL_CHECKS, UNIQUE_CHECKS))
+        if not not_null and not unique:
+            return 0
+        report = quality.check_suite({name: self.store.read(name)}, not_null, unique)
+        return report.agg(F.sum("failures")).first()[0]
+
+    def _rows(self, name: str, sources: Sources, target: DataFrame | None, at: dt.datetime) -> DataFrame:
+        """What a load writes to a table: all its rows, or those that ``target`` lacks."""
+        read = self.store.read
+        if name in raw_vault.LOADERS:
+            kind, loader = raw_vault.LOADERS[name]
+            return loader(getattr(sources, kind), target, self.config.version_order)
+        match name:
+            case "customer_marketing":
+                return seed_load(sources.marketing)
+            case "sat_customer_business":
+                return business_satellite(read("sat_customer_var"), read("hub_customer"),
+                                          read("customer_marketing"), target)
+            case "sat_eff_customer_order":
+                return vault.load_effectivity(read("link_customer_order"), "link_customer_order_pk", target, at)
+            case "pit_customer":
+                return vault.load_pit(read("hub_customer"), {p: read(t) for p, t in PIT_POINTERS.items()},
+                                      "customer_pk", target, at)
+            case "dim_customer":
+                return marts.dim_customer(read("pit_customer"), read("hub_customer"), read("sat_customer_invar"),
+                                          read("sat_customer_var"), read("sat_customer_business"))
+            case "dim_date":
+                return marts.dim_date(self.store.spark, *self.config.calendar)
+            case "dim_product":
+                return marts.measure_stats(sources.products, "part_id", "l_extendedprice")
+            case "fct_orders":
+                return marts.fct_orders(read("link_customer_order"), read("sat_order_details"),
+                                        read("sat_order_status"), target)
+        raise ValueError(f"unknown table {name!r}")
 
     def row_counts(self) -> DataFrame:
         """(table_name, row_count) of every stored table, as one DataFrame."""
@@ -196,6 +224,19 @@ class Warehouse:
         return {t: self.store.read(t) for t in TABLES}
 
 
+def merge_intervals(store: TableStore, changes: DataFrame) -> DataFrame:
+    """Merges changed validity intervals into the stored effectivity table and returns it.
+
+    The changes are computed once, into a table of their own.  Without any, the
+    stored table is left as it is.
+    """
+    changes = store.replace(f"{EFFECTIVITY}_changes", changes)
+    stored = store.read(EFFECTIVITY)
+    if changes.isEmpty():
+        return stored
+    return store.replace(EFFECTIVITY, upsert(stored, changes, ["link_customer_order_pk", "start_date"]))
+
+
 def business_satellite(sat_var: DataFrame, hub: DataFrame, marketing: DataFrame,
                        target: DataFrame | None = None) -> DataFrame:
     """Address-and-balance versions combined with the marketing group and VIP flag.

@@ -8,6 +8,10 @@ leaves the table as it was, and a table can be replaced by a frame that reads
 it.  Folders that a newer version no longer lists stay until they are cleaned
 up from outside, so that running readers do not fail.  One writer per table is
 assumed.
+
+An append can name the batch that it loads.  ``before`` then shows the table
+without that batch and what came after it, and appending the batch again takes
+the place of its earlier rows, so a repeated load cannot add rows twice.
 """
 
 from __future__ import annotations
@@ -78,8 +82,8 @@ class TableStore:
         names = [status.getPath().getName() for status in fs.listStatus(hpath)]
         return [f"{hpath}/{x}" for x in sorted(x for x in names if x.isdigit())]
 
-    def _folders(self, name: str) -> list[str]:
-        """The data folders of the table's newest version."""
+    def _folders(self, name: str) -> list[tuple[str, str]]:
+        """The data folders of the table's newest version, each with its batch ('' if unnamed)."""
         versions = self._versions(name)
         if not versions:
             return []
@@ -89,14 +93,14 @@ class TableStore:
             text = self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
         finally:
             stream.close()
-        return text.split()
+        return [tuple(line.split("\t", 1)) for line in text.split("\n") if line]
 
-    def _publish(self, name: str, folders: list[str]) -> None:
+    def _publish(self, name: str, folders: list[tuple[str, str]]) -> None:
         """Makes ``folders`` the table's content, by one rename."""
         at = f"{self.path(name)}/_versions"
         draft, fs = _hadoop_path(self.spark, f"{at}/draft-{new_load_id()}")
         stream = fs.create(draft)
-        stream.write("\n".join(folders).encode())
+        stream.write("\n".join("\t".join(entry) for entry in folders).encode())
         stream.close()
         final, _ = _hadoop_path(self.spark, f"{at}/{len(self._versions(name)):08d}")
         if fs.exists(final) or not fs.rename(draft, final):
@@ -107,8 +111,8 @@ class TableStore:
         df.write.mode("errorifexists").parquet(f"{self.path(name)}/{folder}")
         return folder
 
-    def _read_folders(self, name: str, folders: list[str]) -> DataFrame:
-        return self.spark.read.parquet(*[f"{self.path(name)}/{x}" for x in folders])
+    def _read_folders(self, name: str, folders: list[tuple[str, str]]) -> DataFrame:
+        return self.spark.read.parquet(*[f"{self.path(name)}/{x}" for x, _ in folders])
 
     def read(self, name: str) -> DataFrame:
         folders = self._folders(name)
@@ -124,21 +128,38 @@ class TableStore:
     def exists(self, name: str) -> bool:
         return bool(self._versions(name))
 
-    def append(self, name: str, delta: DataFrame) -> DataFrame:
+    def before(self, name: str, batch: str) -> DataFrame | None:
+        """The table as it was before ``batch`` was first appended; None if it held nothing then."""
+        folders = self._folders(name)
+        folders = folders[:self._position(folders, batch)]
+        return self._read_folders(name, folders) if folders else None
+
+    @staticmethod
+    def _position(folders: list[tuple[str, str]], batch: str) -> int:
+        """Where the batch stands among a table's folders, or their number if it is new or unnamed."""
+        return next((i for i, (_, b) in enumerate(folders) if batch and b == batch), len(folders))
+
+    def append(self, name: str, delta: DataFrame, batch: str = "") -> DataFrame:
         """Appends ``delta``; returns exactly the rows appended.
 
         The delta may be computed from the table itself: the returned frame
         reads its own files, so it does not change when the table grows.
+        Rows appended earlier for the same named batch are replaced.  When a
+        table has many folders, all but the newest are written together, after
+        which their batches are no longer told apart.
         """
-        folder = self._write(name, delta)
-        folders = [*self._folders(name), folder]
+        added = (self._write(name, delta), batch)
+        folders = self._folders(name)
+        at = self._position(folders, batch)
+        folders = [*folders[:at], added, *folders[at + 1:]]
         self._publish(name, folders)
         if len(folders) > self.MAX_FOLDERS:
-            self._publish(name, [self._write(name, self._read_folders(name, folders))])
-        return self._read_folders(name, [folder])
+            together = self._write(name, self._read_folders(name, folders[:-1]))
+            self._publish(name, [(together, ""), folders[-1]])
+        return self._read_folders(name, [added])
 
-    def replace(self, name: str, df: DataFrame) -> DataFrame:
+    def replace(self, name: str, df: DataFrame, batch: str = "") -> DataFrame:
         """Replaces the table with ``df``, which may read the table, and returns the stored table."""
-        folder = self._write(name, df)
-        self._publish(name, [folder])
-        return self._read_folders(name, [folder])
+        folders = [(self._write(name, df), batch)]
+        self._publish(name, folders)
+        return self._read_folders(name, folders)
