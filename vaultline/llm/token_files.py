@@ -28,6 +28,8 @@ from vaultline.sources.store import workspace
 
 BLOCK_TOKENS = 1024
 PART_BYTES = 32_000_000
+#: Bytes that a task encodes or decodes at a time; the arrays for it take some 50 times as much.
+SLICE_BYTES = 1_000_000
 
 
 def _vocabulary(tokenizer_json: str) -> int:
@@ -43,7 +45,7 @@ def tokenised(docs: DataFrame, tokenizer_json: str, bounds: list[float], end_id:
 
     def encode(batches):
         encode_texts = encoder(shared.value).encode
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", SLICE_BYTES):
             ids = [np.frombuffer(x, "<u4").astype("<u2").tobytes()
                    for x in encode_texts(batch.column("text").to_pylist(), end)]
             keys = batch.column("doc_id")
@@ -56,7 +58,7 @@ def tokenised(docs: DataFrame, tokenizer_json: str, bounds: list[float], end_id:
 
 def _count_ids(batches):
     counts = np.zeros(1 << 16, np.int64)
-    for batch in slices(batches, "ids"):
+    for batch in slices(batches, "ids", SLICE_BYTES):
         counts += np.bincount(np.frombuffer(b"".join(batch.column("ids").to_pylist()), "<u2"), minlength=1 << 16)
     used = np.flatnonzero(counts)
     yield pa.record_batch([pa.array(used, pa.int32()), pa.array(counts[used])], ["id", "n"])
@@ -88,7 +90,7 @@ def write_token_files(docs: DataFrame, tokenizer_json: str, path: str, end_id: i
 
     def compress(batches):
         book = Codebook(lengths)
-        for batch in slices(batches, "ids"):
+        for batch in slices(batches, "ids", SLICE_BYTES):
             ids = batch.column("ids").to_pylist()
             sizes = np.array([len(x) // 2 for x in ids], np.int64)
             codes, offsets = book.encode(np.frombuffer(b"".join(ids), "<u2"), sizes, BLOCK_TOKENS)
@@ -109,7 +111,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 
     def expand(batches):
         book = Codebook(lengths)
-        for batch in slices(batches, "codes"):
+        for batch in slices(batches, "codes", SLICE_BYTES):
             sizes = batch.column("n_tokens").to_numpy()
             offsets = batch.column("checkpoints").flatten().to_numpy()
             ids = book.decode(batch.column("codes").to_pylist(), sizes, [offsets], BLOCK_TOKENS).astype("<u4")

@@ -11,6 +11,9 @@ from tokenizers import Tokenizer
 #: Words that one Python worker remembers, at about 200 bytes each, before it starts anew.
 CACHE_WORDS = 400_000
 
+#: Words or texts handed to the tokenizer in one call, whose results take far more memory than their ids.
+ENCODED_TOGETHER = 5_000
+
 #: Marks that end a word's letters and are encoded apart from them.
 _MARKS = ".,;:!?*#$%&|)"
 
@@ -36,8 +39,11 @@ class TextEncoder:
         self.marks: dict[str, bytes] = {}
 
     def _ids(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [array("I", e.ids).tobytes() for e in found]
+        ids = []
+        for start in range(0, len(texts), ENCODED_TOGETHER):
+            found = self.tokenizer.encode_batch_fast(texts[start:start + ENCODED_TOGETHER], add_special_tokens=False)
+            ids += [array("I", e.ids).tobytes() for e in found]
+        return ids
 
     def _learn(self, words: set[str]) -> None:
         stems = {word: stem for word in words
