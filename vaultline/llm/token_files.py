@@ -103,8 +103,8 @@ def write_token_files(docs: DataFrame, tokenizer_json: str, path: str, end_id: i
      .write.parquet(f"{path}/documents"))
 
 
-def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """doc_id, part, n_tokens and ids (little-endian unsigned 32-bit) of every document in the files."""
+def _decoder(spark: SparkSession, path: str):
+    """A function over batches of the files' documents that yields doc_id, part, n_tokens and ids."""
     lengths = np.zeros(1 << 16, np.uint8)
     for row in spark.read.parquet(f"{path}/codebook").collect():
         lengths[row.id] = row.bits
@@ -120,25 +120,32 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                                    pa.array([ids[b - n:b].tobytes() for b, n in zip(ends, sizes)], pa.binary())],
                                   ["doc_id", "part", "n_tokens", "ids"])
 
-    return spark.read.parquet(f"{path}/documents").mapInArrow(
-        expand, "doc_id long, part int, n_tokens long, ids binary")
+    return expand
 
 
-def _checksums(batches):
-    for batch in batches:
-        sums = [zlib.crc32(x) for x in batch.column("ids").to_pylist()]
-        yield pa.record_batch([*batch.columns[:3], pa.array(sums, pa.int64())],
-                              ["doc_id", "part", "n_tokens", "ids_crc32"])
+def read_token_files(spark: SparkSession, path: str) -> DataFrame:
+    """doc_id, part, n_tokens and ids (little-endian unsigned 32-bit) of every document in the files."""
+    return spark.read.parquet(f"{path}/documents").mapInArrow(
+        _decoder(spark, path), "doc_id long, part int, n_tokens long, ids binary")
 
 
 def token_file_index(spark: SparkSession, path: str) -> DataFrame:
     """Each stored document's place in the corpus: doc_id, start, n_tokens, ids_crc32.
 
     ``start`` counts the ids of all documents before it: those of earlier
-    parts, whose sums are few, and those before it in its own part.
+    parts, whose sums are few, and those before it in its own part.  Ids are
+    checked in the worker that decodes them, so that only their sums leave it.
     """
-    rows = written(read_token_files(spark, path).mapInArrow(
-        _checksums, "doc_id long, part int, n_tokens long, ids_crc32 long"), "token-index")
+    decode = _decoder(spark, path)
+
+    def checksums(batches):
+        for batch in decode(batches):
+            sums = [zlib.crc32(x) for x in batch.column("ids").to_pylist()]
+            yield pa.record_batch([*batch.columns[:3], pa.array(sums, pa.int64())],
+                                  ["doc_id", "part", "n_tokens", "ids_crc32"])
+
+    rows = written(spark.read.parquet(f"{path}/documents").mapInArrow(
+        checksums, "doc_id long, part int, n_tokens long, ids_crc32 long"), "token-index")
     sums = rows.groupBy("part").agg(F.sum("n_tokens").alias("n")).collect()
     before, total = [], 0
     for part, n in sorted(map(tuple, sums)):

@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from array import array
 
+import numpy as np
 from tokenizers import Tokenizer
 
 #: Words that one Python worker remembers, at about 200 bytes each, before it starts anew.
 CACHE_WORDS = 400_000
 
-#: Words or texts handed to the tokenizer in one call, whose results take far more memory than their ids.
-ENCODED_TOGETHER = 5_000
+#: Texts handed to the tokenizer in one call, whose results take far more memory than their ids.
+ENCODED_TOGETHER = 1_000
+
+#: Words of letters joined to one text for the tokenizer, which spends more on a text than on a word.
+JOINED_WORDS = 50
 
 #: Marks that end a word's letters and are encoded apart from them.
 _MARKS = ".,;:!?*#$%&|)"
@@ -37,6 +42,12 @@ class TextEncoder:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.cache: dict[str, bytes] = {}
         self.marks: dict[str, bytes] = {}
+        #: Whether an id ends a word, or, where the vocabulary has no word ends, starts one after a space.
+        self.word_end = json.loads(tokenizer_json)["model"].get("end_of_word_suffix")
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
+        self.bounds = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.bounds[[i for token, i in vocabulary.items()
+                     if (token.endswith(self.word_end) if self.word_end else token.startswith("\u0120"))]] = True
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         ids = []
@@ -45,11 +56,32 @@ class TextEncoder:
             ids += [array("I", e.ids).tobytes() for e in found]
         return ids
 
+    def _letter_word_ids(self, words: list[str]) -> list[bytes]:
+        """The ids of `` word`` for words of letters only.
+
+        The ids of many joined words are cut where a word ends or starts.  When
+        there are more cuts than words, as after a letter that lower case turns
+        into two characters, these words are encoded one by one.
+        """
+        ids = []
+        groups = [words[start:start + JOINED_WORDS] for start in range(0, len(words), JOINED_WORDS)]
+        for group, joined in zip(groups, self._ids([" " + " ".join(group) for group in groups])):
+            at = np.flatnonzero(self.bounds[np.frombuffer(joined, "<u4")])
+            if len(at) != len(group):
+                ids += self._ids([" " + word for word in group])
+                continue
+            cuts = (4 * at + 4).tolist() if self.word_end else [*(4 * at[1:]).tolist(), len(joined)]
+            ids += [joined[a:b] for a, b in zip([0, *cuts], cuts)]
+        return ids
+
     def _learn(self, words: set[str]) -> None:
         stems = {word: stem for word in words
                  if len(stem := word.rstrip(_MARKS)) < len(word) and stem[-1:].isalpha()}
-        new = list((words - stems.keys()).union(stems.values()).difference(self.cache))
-        self.cache.update(zip(new, self._ids([" " + word for word in new])))
+        new = (words - stems.keys()).union(stems.values()).difference(self.cache)
+        letters = [word for word in new if word.isalpha()]
+        self.cache.update(zip(letters, self._letter_word_ids(letters)))
+        others = list(new.difference(letters))
+        self.cache.update(zip(others, self._ids([" " + word for word in others])))
         tails = list({word[len(stem):] for word, stem in stems.items()}.difference(self.marks))
         self.marks.update(zip(tails, self._ids(tails)))
         for word, stem in stems.items():
