@@ -26,6 +26,11 @@ _GAP = re.compile(r"\s\s")
 _SINGLE = re.compile(r"(?<=\S) (?=\S)")
 
 
+def _led(word: str) -> str:
+    """A word with what stood before it: its own line end, or a space."""
+    return word if word.startswith("\n") else " " + word
+
+
 class TextEncoder:
     """Encodes texts exactly as ``Tokenizer.encode(text, add_special_tokens=False)`` does.
 
@@ -33,7 +38,8 @@ class TextEncoder:
     never join what stands on both sides of a single space between two visible
     characters.  So a text is cut there, each distinct `` word`` is encoded
     once and its ids are looked up afterwards.  Nor do they join letters with
-    the marks after them, so `` word,`` takes the ids of `` word``.
+    the marks after them, so `` word,`` takes the ids of `` word``.  A single
+    line end is such a cut too; it stays with the word after it.
     Tokenizers that merge across spaces are not suitable.
     """
 
@@ -42,12 +48,12 @@ class TextEncoder:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.cache: dict[str, bytes] = {}
         self.marks: dict[str, bytes] = {}
-        #: Whether an id ends a word, or, where the vocabulary has no word ends, starts one after a space.
+        #: Whether an id ends a word, or, where the vocabulary has no word ends, starts one after a space or line end.
         self.word_end = json.loads(tokenizer_json)["model"].get("end_of_word_suffix")
         vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
         self.bounds = np.zeros(max(vocabulary.values()) + 1, bool)
-        self.bounds[[i for token, i in vocabulary.items()
-                     if (token.endswith(self.word_end) if self.word_end else token.startswith("\u0120"))]] = True
+        for token, i in vocabulary.items():
+            self.bounds[i] = token.endswith(self.word_end) if self.word_end else token[:1] in ("\u0120", "\u010a")
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         ids = []
@@ -57,7 +63,7 @@ class TextEncoder:
         return ids
 
     def _letter_word_ids(self, words: list[str]) -> list[bytes]:
-        """The ids of `` word`` for words of letters only.
+        """The ids of words of letters only, each with the space or line end before it.
 
         The ids of many joined words are cut where a word ends or starts.  When
         there are more cuts than words, as after a letter that lower case turns
@@ -65,10 +71,10 @@ class TextEncoder:
         """
         ids = []
         groups = [words[start:start + JOINED_WORDS] for start in range(0, len(words), JOINED_WORDS)]
-        for group, joined in zip(groups, self._ids([" " + " ".join(group) for group in groups])):
+        for group, joined in zip(groups, self._ids(["".join(map(_led, group)) for group in groups])):
             at = np.flatnonzero(self.bounds[np.frombuffer(joined, "<u4")])
             if len(at) != len(group):
-                ids += self._ids([" " + word for word in group])
+                ids += self._ids(list(map(_led, group)))
                 continue
             cuts = (4 * at + 4).tolist() if self.word_end else [*(4 * at[1:]).tolist(), len(joined)]
             ids += [joined[a:b] for a, b in zip([0, *cuts], cuts)]
@@ -78,10 +84,10 @@ class TextEncoder:
         stems = {word: stem for word in words
                  if len(stem := word.rstrip(_MARKS)) < len(word) and stem[-1:].isalpha()}
         new = (words - stems.keys()).union(stems.values()).difference(self.cache)
-        letters = [word for word in new if word.isalpha()]
+        letters = [word for word in new if word.removeprefix("\n").isalpha()]
         self.cache.update(zip(letters, self._letter_word_ids(letters)))
         others = list(new.difference(letters))
-        self.cache.update(zip(others, self._ids([" " + word for word in others])))
+        self.cache.update(zip(others, self._ids(list(map(_led, others)))))
         tails = list({word[len(stem):] for word, stem in stems.items()}.difference(self.marks))
         self.marks.update(zip(tails, self._ids(tails)))
         for word, stem in stems.items():
@@ -92,7 +98,8 @@ class TextEncoder:
         if len(self.cache) > CACHE_WORDS:
             self.cache.clear()
             self.marks.clear()
-        cut = [(_SINGLE.split(x) if _GAP.search(x) else x.split(" ")) for x in (x or "" for x in texts)]
+        cut = [(_SINGLE.split(x) if _GAP.search(x) else x.replace("\n", " \n").split(" "))
+               for x in (x or "" for x in texts)]
         firsts = self._ids([words.pop(0) for words in cut])
         self._learn(set().union(*cut).difference(self.cache))
         find = self.cache.__getitem__
