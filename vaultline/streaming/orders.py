@@ -4,10 +4,13 @@ The landing folder receives Parquet files of order copies as they land.
 It is read as a file stream with the declared schema, one file per
 micro-batch by default, so files are taken in arrival order.
 
-Keyed state lives in Spark's state store through ``applyInPandasWithState``:
+The hub and the link need no state but their own table: each micro-batch is
+reduced to the first copy of each key to land (earliest landed_at, then
+extracted_at), and keys that earlier micro-batches stored are left out.
+
+The other two keep keyed state in RocksDB, on the executors' disks, through
+``applyInPandasWithState``:
 
-* hub and link keep, per hash key, whether a row was already emitted, and
-  emit the first copy to land (earliest landed_at, then extracted_at);
 * the status history keeps, per order key, the greatest extraction time
   seen and the last appended hashdiff; a copy not newer than that time is
   dropped, a newer one is appended when its status differs;
@@ -31,10 +34,15 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from vaultline.functions.dates import utc_date
 from vaultline.functions.hashing import hash_diff
+from vaultline.operators.temporal import top_per_key
 from vaultline.plans.staging import order_keys
 from vaultline.sources.schemas import ORDER_EXTRACT
 
 BATCH_COLUMN = "batch_id"
+# When a copy arrived, and among copies that landed together, when it was taken.
+ARRIVAL = ("landed_at", "extracted_at")
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def read_landing(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
@@ -48,43 +56,20 @@ def _order_stamp(df: DataFrame) -> DataFrame:
     return df.withColumns({"__landed": F.unix_micros("landed_at"), "__extracted": F.unix_micros("extracted_at")})
 
 
-def _first_arrival(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.exists:
-        return
-    pdf = pd.concat(list(batches), ignore_index=True)
-    first = pdf.sort_values(["__landed", "__extracted"], kind="mergesort").head(1)
-    state.update((True,))
-    yield first.drop(columns=["__landed", "__extracted"])
-
-
-def _first_arrival_stream(rows: DataFrame, pk: str, out_schema: str) -> DataFrame:
-    return (_order_stamp(rows).groupBy(pk)
-            .applyInPandasWithState(_first_arrival, out_schema, "emitted boolean", "append",
-                                    GroupStateTimeout.NoTimeout))
-
-
 def order_hub_stream(copies: DataFrame) -> DataFrame:
-    """Order hub rows, each emitted once when its key's first copy lands."""
+    """An order hub row for each copy; ``run_to_end`` stores the first to land of each ``order_pk``."""
     keys = order_keys("o_orderkey", "o_custkey", "src_system")
-    rows = copies.select(keys["order_pk"].alias("order_pk"), F.col("o_orderkey").alias("order_id"),
+    return copies.select(keys["order_pk"].alias("order_pk"), F.col("o_orderkey").alias("order_id"),
                          utc_date("extracted_at").alias("load_date"), F.col("src_system").alias("record_source"),
-                         "landed_at", "extracted_at")
-    return _first_arrival_stream(
-        rows, "order_pk", "order_pk string, order_id bigint, load_date date, record_source string, "
-                          "landed_at timestamp, extracted_at timestamp").drop("landed_at", "extracted_at")
+                         *ARRIVAL)
 
 
 def link_stream(copies: DataFrame) -> DataFrame:
-    """Customer-order link rows, each emitted once when its first copy lands."""
+    """A customer-order link row for each copy; ``run_to_end`` stores the first to land of each link key."""
     keys = order_keys("o_orderkey", "o_custkey", "src_system")
-    rows = copies.select(*[v.alias(k) for k, v in keys.items()],
+    return copies.select(*[keys[k].alias(k) for k in ("link_customer_order_pk", "order_pk", "customer_pk")],
                          utc_date("extracted_at").alias("load_date"), F.col("src_system").alias("record_source"),
-                         "landed_at", "extracted_at")
-    return _first_arrival_stream(
-        rows, "link_customer_order_pk",
-        "order_pk string, customer_pk string, link_customer_order_pk string, load_date date, "
-        "record_source string, landed_at timestamp, extracted_at timestamp").select(
-        "link_customer_order_pk", "order_pk", "customer_pk", "load_date", "record_source")
+                         *ARRIVAL)
 
 
 def _newest_before(extracted: np.ndarray, newest: int | None) -> np.ndarray:
@@ -145,19 +130,39 @@ def late_copies_stream(copies: DataFrame) -> DataFrame:
                 "newest bigint", "append", GroupStateTimeout.NoTimeout))
 
 
-def run_to_end(stream: DataFrame, table_path: str, checkpoint: str) -> None:
+def _first_to_land(batch: DataFrame, key: str, table_path: str, batch_id: int) -> DataFrame:
+    """The first copy of each key that no micro-batch before this one stored."""
+    rest = [F.col(c) for c in batch.columns if c not in ARRIVAL]
+    first = top_per_key(batch, [key], [*map(F.col, ARRIVAL), *rest]).drop(*ARRIVAL)
+    if not batch_id:
+        return first
+    stored = (batch.sparkSession.read.schema(f"{key} string, {BATCH_COLUMN} long").parquet(table_path)
+              .where(F.col(BATCH_COLUMN) < batch_id))
+    return first.join(stored, key, "left_anti")
+
+
+def run_to_end(stream: DataFrame, table_path: str, checkpoint: str, first_of: str | None = None) -> None:
     """Runs a stream over everything landed so far and stops.
 
     Each micro-batch is written to its own ``batch_id`` partition of
     ``table_path`` with dynamic partition overwrite.  Rerunning with the
-    same checkpoint resumes after the last committed batch.
+    same checkpoint resumes after the last committed batch.  ``first_of``
+    names a key of which only the first row to land is stored.
     """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        if first_of:
+            batch = _first_to_land(batch, first_of, table_path, batch_id)
         (batch.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long")).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy(BATCH_COLUMN).parquet(table_path))
 
-    query = (stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
+    session = stream.sparkSession
+    earlier = session.conf.get(STATE_STORE)
+    session.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        query = (stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+                 .trigger(availableNow=True).start())
+    finally:
+        session.conf.set(STATE_STORE, earlier)
     query.awaitTermination()
 
 
