@@ -202,9 +202,15 @@ def test_threshold_is_exact_with_ties(spark):
         assert quality.threshold(rows, "v", n) == sorted(values, reverse=True)[n - 1]
 
 
-def test_scores_match_counts(docs, empty, monkeypatch):
-    monkeypatch.setattr(ngram_lm, "PARTITION_PAIRS", 1000)
-    words = {r[0]: re.findall(r"\w+", (r[1] or "").lower()) for r in corpus()}
+@pytest.mark.parametrize("share", [1 / 2000, 1 / 50, 2])
+def test_scores_match_counts(spark, docs, empty, monkeypatch, share):
+    monkeypatch.setattr(ngram_lm, "PARTITION_WORDS", 1000)
+    monkeypatch.setattr(ngram_lm, "COMMON_SHARE", share)
+    rng = random.Random(8)
+    # Made-up texts of 20,000 different words, most of them in two or three texts.
+    many = [(100 + i, " ".join(f"w{rng.randrange(20_000)}" for _ in range(1000))) for i in range(50)]
+    docs = docs.select("doc_id", "text").union(spark.createDataFrame(many, "doc_id long, text string"))
+    words = {r[0]: re.findall(r"\w+", (r[1] or "").lower()) for r in [*corpus(), *many]}
     pairs = {i: Counter(zip([""] + w, w)) for i, w in words.items()}
     one, two = Counter(w for own in words.values() for w in own), sum(pairs.values(), Counter())
     total, one[""] = sum(one.values()), sum(1 for w in words.values() if w)
@@ -215,7 +221,7 @@ def test_scores_match_counts(docs, empty, monkeypatch):
             rest = two[a, b] - k
             score += k * (math.log(rest / (one[a] - here[a])) if rest else math.log(0.4 * max(one[b] - here[b], 0.5) / total))
         assert found[i].n_words == len(own)
-        assert found[i].score == (pytest.approx(score / len(own), abs=0.05) if own else None)
+        assert found[i].score == (pytest.approx(score / len(own), abs=1e-9) if own else None)
     assert ngram_lm.score_documents(empty).count() == 0
 
 
