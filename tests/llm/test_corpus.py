@@ -186,6 +186,20 @@ def test_benchmark_passages(spark, docs, empty):
     assert decontaminate.benchmark_passages(docs, bench.limit(0)).count() == 0
 
 
+def test_any_part_of_an_item_is_found():
+    rng = random.Random(12)
+    items = [(i, sentence(rng, "en", 80)) for i in range(20)]
+    index = decontaminate.PassageIndex(items)
+    for item, text in items:
+        for start in range(0, len(text) - 100, 17):
+            around = sentence(rng, "fr", 40), sentence(rng, "fr", 40)
+            found = list(index.matches(decontaminate._chars(text[start:start + 100].join(around))))
+            assert {x[0] for x in found} == {item}
+            assert abs(min(x[1] for x in found) - len(around[0])) <= 20
+    halves = decontaminate._BREAK.join([items[0][1][:60], items[0][1][60:120]])
+    assert not list(index.matches(decontaminate._chars(halves)))
+
+
 def test_sample_prefers_what_resembles_the_target(spark, docs, empty):
     rng = random.Random(2)
     rows = [(i, sentence(rng, "en" if i % 2 else "fr", 60)) for i in range(400)]

@@ -2,8 +2,9 @@
 
 A passage of w characters with at most e edits shares at least
 w + 1 - q * (e + 1) runs of q characters with the original, and all of them lie
-on diagonals at most e apart.  Counting shared runs in overlapping bands of
-diagonals leaves few regions, which banded alignment then verifies.
+on diagonals at most e apart.  Where an item and a text share enough runs in an
+overlapping band of diagonals and in a span of w characters, alignment verifies
+the passages of the item that hold the span.
 """
 
 from __future__ import annotations
@@ -16,15 +17,22 @@ from pyspark.sql import functions as F
 
 from vaultline.llm.common import mixed, slices
 
-Q = 12
+Q = 8
 PASSAGE_CHARS = 100
 EDIT_SHARE = 0.06
+ITEM_CHARS = 12
 
 #: Characters of benchmark text that are searched for in one pass over the corpus.
 BLOCK_CHARS = 20_000_000
 
+#: Shared runs, and passages, that are looked at together.
+BLOCK_RUNS, BLOCK_PASSAGES = 4_000_000, 2_000
+
 _BITS = 22
 
+#: Stands between texts; a passage that crossed it would exceed its edits.
+_BREAK = "\n" * (int(EDIT_SHARE * PASSAGE_CHARS) + 1)
+
 
 def plain(texts: pa.Array) -> pa.Array:
     """Lower-case texts with one space for each run of anything but letters and digits."""
@@ -36,7 +44,7 @@ def _chars(text: str) -> np.ndarray:
 
 
 def qgrams(chars: np.ndarray) -> np.ndarray:
-    """A hash of each run of twelve characters."""
+    """A hash of each run of eight characters."""
     one = chars.astype(np.uint64)
     if len(one) < Q:
         return one[:0]
@@ -44,82 +52,133 @@ def qgrams(chars: np.ndarray) -> np.ndarray:
     for i in (1, 2, 3):
         four += one[i:len(one) - 3 + i] * np.uint64(0x1000003) ** np.uint64(3 - i)
     four = mixed(four)
-    return mixed(four[:-8] + np.uint64(3) * four[4:-4] + np.uint64(7) * four[8:])
+    return mixed(four[:-4] + np.uint64(3) * four[4:])
 
 
 class PassageIndex:
-    """The passages of a block of benchmark items: windows of 100 characters, each 50 after the last."""
+    """The runs of a block of benchmark items, which lie one after the other on a line."""
 
     def __init__(self, items: list[tuple[int, str]]):
-        self.windows: list[tuple[int, np.ndarray, int]] = []
-        grams, of, at = [], [], []
-        for item, text in items:
-            chars = _chars(text)
-            for start in sorted({*range(0, len(chars) - PASSAGE_CHARS, PASSAGE_CHARS // 2),
-                                 max(0, len(chars) - PASSAGE_CHARS)}):
-                window = chars[start:start + PASSAGE_CHARS]
-                found = qgrams(window)
-                of.append(np.full(len(found), len(self.windows)))
-                at.append(np.arange(len(found)))
-                grams.append(found)
-                self.windows.append((item, window, int(EDIT_SHARE * len(window))))
-        grams = np.concatenate([np.zeros(0, np.uint64), *grams])
+        chars = [_chars(text) for _, text in items]
+        self.items = [item for item, _ in items]
+        self.line = np.concatenate([*chars, np.zeros(PASSAGE_CHARS, np.uint32)])
+        sizes = np.array([len(x) for x in chars], np.int64)
+        self.first = np.cumsum(sizes) - sizes
+        self.width = np.minimum(sizes, PASSAGE_CHARS)
+        self.last = self.first + sizes - self.width
+        self.budget = (EDIT_SHARE * self.width).astype(np.int64)
+        self.least = np.maximum(1, self.width + 1 - Q * (self.budget + 1))
+        grams = np.concatenate([np.zeros(0, np.uint64), *map(qgrams, chars)])
+        runs = np.maximum(0, sizes - Q + 1)
+        of = np.repeat(np.arange(len(items)), runs)
+        at = np.arange(len(grams)) + np.repeat(self.first - np.cumsum(runs) + runs, runs)
         order = np.argsort(grams, kind="stable")
-        self.of = np.concatenate([np.zeros(0, np.int64), *of])[order]
-        self.at = np.concatenate([np.zeros(0, np.int64), *at])[order]
-        self.grams, self.first, self.count = np.unique(grams[order], return_index=True, return_counts=True)
+        self.of, self.at = of[order], at[order]
+        self.grams, self.start, self.count = np.unique(grams[order], return_index=True, return_counts=True)
         self.seen = np.zeros(1 << _BITS, bool)
         self.seen[self.grams >> np.uint64(64 - _BITS)] = True
-        budget = np.array([edits for _, _, edits in self.windows], np.int64)
-        self.step = budget + 1
-        length = np.array([len(window) for _, window, _ in self.windows], np.int64)
-        self.least = np.maximum(1, length + 1 - Q * (budget + 1))
 
-    def regions(self, chars: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Windows, and where in ``chars`` each may begin at the earliest."""
+    def candidates(self, chars: np.ndarray):
+        """Items, the first and last place where a passage may begin on the line, and how far on it begins in ``chars``."""
         grams = qgrams(chars)
         place = np.flatnonzero(self.seen[grams >> np.uint64(64 - _BITS)])
         if not len(place) or not len(self.grams):
-            return place[:0], place[:0]
+            return
         known = np.minimum(np.searchsorted(self.grams, grams[place]), len(self.grams) - 1)
         hit = self.grams[known] == grams[place]
         place, known = place[hit], known[hit]
-        count = self.count[known]
-        each = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count) + np.repeat(self.first[known], count)
-        window, diagonal = self.of[each], np.repeat(place, count) - self.at[each] + PASSAGE_CHARS
-        band = diagonal // self.step[window]
-        width = len(chars) + 2 * PASSAGE_CHARS
-        keys, shared = np.unique(np.concatenate([window * width + band, window * width + band - 1]), return_counts=True)
-        keys = keys[shared >= self.least[keys // width]]
-        window, band = keys // width, keys % width
-        return window, band * self.step[window] - PASSAGE_CHARS
+        total, low = np.cumsum(self.count[known]), 0
+        while low < len(place):
+            high = max(low + 1, int(np.searchsorted(total, total[low] + BLOCK_RUNS)))
+            # Passages that begin in this part may end in the next.
+            end = int(np.searchsorted(place, place[high - 1] + 2 * PASSAGE_CHARS))
+            yield self._dense(place[low:end], known[low:end])
+            low = high
+
+    def _dense(self, place: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, ...]:
+        count, size = self.count[known], len(self.line)
+        each = np.arange(count.sum()) + np.repeat(self.start[known] - np.cumsum(count) + count, count)
+        item, at = self.of[each], self.at[each]
+        band = (np.repeat(place, count) - at + size) // (self.budget + 1)[item]
+        # Most bands hold few runs; sums in a table of cells, which bands may share, rule them out.
+        cells = 1 << min(_BITS, len(band).bit_length() + 2)
+        cell = (item * 0x9E3779B1 + band) & (cells - 1)
+        runs = np.bincount(cell, minlength=cells)
+        both = runs + np.roll(runs, -1)
+        some = np.maximum(both, np.roll(both, 1))[cell] >= self.least[item]
+        band, at = band[some], at[some]
+        band, at = np.divmod(np.unique(np.concatenate([band * size + at, (band - 1) * size + at])), size)
+        item = np.searchsorted(self.last + self.width, at, side="right")
+        until = np.arange(len(at)) + self.least[item] - 1
+        inside = until < len(at)
+        until = np.where(inside, until, 0)
+        fits = inside & (band[until] == band) & (item[until] == item) & (at[until] - at <= self.width[item] - Q)
+        band, item, at, until = band[fits], item[fits], at[fits], at[until[fits]]
+        new = (np.diff(band, prepend=-2) != 0) | (np.diff(item, prepend=-2) != 0)
+        ends = np.roll(new, -1)
+        item, band = item[new], band[new]
+        return (item, np.maximum(self.first[item], until[new] + Q - self.width[item]), np.minimum(self.last[item], at[ends]),
+                band * (self.budget + 1)[item] - size)
+
+    def _nearest(self, chars, item, begin, end, shift, way: int):
+        """The first passage within its edits from ``begin`` to ``end``: which candidate, its begin, its end in ``chars``, edits.
+
+        Moving a passage by one character changes its edits by one at most, so
+        the excess over the budget tells how many passages can be skipped.
+        """
+        found, left, begin = [], np.arange(len(item)), begin.copy()
+        reach = np.arange(PASSAGE_CHARS + 4 * int(EDIT_SHARE * PASSAGE_CHARS) + 2)
+        while len(left):
+            excess = np.zeros(len(left), np.int64)
+            for low in range(0, len(left), BLOCK_PASSAGES):
+                some = left[low:low + BLOCK_PASSAGES]
+                of = item[some]
+                start = begin[some] + shift[some] - self.budget[of]
+                places = start + reach[:, None]
+                region = np.where((places >= 0) & (places < len(chars)), chars[np.clip(places, 0, len(chars) - 1)], 0)
+                edits, ends = fewest_edits(self.line[begin[some] + np.arange(PASSAGE_CHARS)[:, None]], self.width[of], region)
+                excess[low:low + BLOCK_PASSAGES] = edits - self.budget[of]
+                good = edits <= self.budget[of]
+                found.append(np.stack([some, begin[some], start + ends, edits])[:, good])
+            begin[left] += way * excess
+            left = left[(excess > 0) & (way * begin[left] <= way * end[left])]
+        return np.concatenate(found, axis=1) if found else np.zeros((4, 0), np.int64)
 
     def matches(self, chars: np.ndarray):
-        """(item, start, end, edits) of each passage in ``chars`` within its edit budget."""
-        for number, start in zip(*(x.tolist() for x in self.regions(chars))):
-            item, window, budget = self.windows[number]
-            begin = max(0, start - budget)
-            edits, end = fewest_edits(window, chars[begin:max(0, start + len(window) + 3 * budget + 2)])
-            if edits <= budget:
-                yield item, max(0, begin + end - len(window)), begin + end, edits
+        """(item, start, end, edits) of the first and last passage within its edits of each stretch of ``chars`` like an item."""
+        for item, low, high, shift in self.candidates(chars):
+            which, begin, *_ = first = self._nearest(chars, item, low, high, shift, 1)
+            last = self._nearest(chars, item[which], high[which], begin, shift[which], -1)
+            last[0] = which[last[0]]
+            for own, _, end, edits in np.concatenate([first, last], axis=1).T.tolist():
+                yield self.items[item[own]], max(0, end - int(self.width[item[own]])), end, edits
 
 
-def fewest_edits(passage: np.ndarray, region: np.ndarray) -> tuple[int, int]:
-    """Edits between ``passage`` and the part of ``region`` most like it, and where that part ends."""
-    steps = np.arange(len(region) + 1)
-    costs = np.zeros(len(region) + 1, np.int64)
-    for i, char in enumerate(passage, 1):
-        new = np.concatenate([[i], np.minimum(costs[:-1] + (region != char), costs[1:] + 1)])
-        costs = np.minimum.accumulate(new - steps) + steps
-    return int(costs.min()), int(costs.argmin())
+def fewest_edits(passages: np.ndarray, sizes: np.ndarray, regions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Edits between each passage and the part of its region most like it, and where that part ends.
+
+    Passages and regions are columns; ``sizes`` says how much of each passage counts.
+    """
+    steps = np.arange(len(regions) + 1, dtype=np.int16)[:, None]
+    costs = np.zeros((len(regions) + 1, len(sizes)), np.int16)
+    edits, ends = np.zeros(len(sizes), np.int64), np.zeros(len(sizes), np.int64)
+    for i in range(1, int(sizes.max(initial=0)) + 1):
+        new = costs + np.int16(1)
+        new[0] = i
+        np.minimum(new[1:], costs[:-1] + (regions != passages[i - 1]), out=new[1:])
+        costs = np.minimum.accumulate(new - steps, axis=0) + steps
+        done = sizes == i
+        if done.any():
+            edits[done], ends[done] = costs[:, done].min(axis=0), costs[:, done].argmin(axis=0)
+    return edits, ends
 
 
 def benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """doc_id, item_id, start, end and edits of each benchmark item found in a document.
 
-    An item counts as found when 100 of its characters, or all of a shorter
-    item, stand in the text with at most 6 percent of edits; case and
-    punctuation do not matter.  start and end count characters of the text
+    An item counts as found when any 100 of its characters in a row, or all of
+    a shorter item, stand in the text with at most 6 percent of edits.
+    Case and punctuation do not matter.  start and end count characters of the text
     without them, and span all that was found of the item.  Items of fewer
     than twelve characters are too common to tell a leak from chance and are
     not searched for, and null texts match nothing.  A large benchmark is
@@ -132,17 +191,17 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         own = benchmark.where("text is not null").where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
         rows = own.select(F.col("item_id").cast("long"), "text").collect()
         texts = plain(pa.array([row.text for row in rows], pa.string())).to_pylist()
-        shared = spark.sparkContext.broadcast(sorted({(row.item_id, t) for row, t in zip(rows, texts) if len(t) >= Q}, key=str))
+        shared = spark.sparkContext.broadcast(sorted({(row.item_id, t) for row, t in zip(rows, texts) if len(t) >= ITEM_CHARS}, key=str))
 
         def search(batches, shared=shared):
             index = PassageIndex(shared.value)
             for batch in slices(batches, "text"):
                 found: dict[tuple[int, int], tuple[int, int, int]] = {}
                 texts = plain(batch.column("text").fill_null("")).to_pylist()
-                ends = np.cumsum([len(x) + 1 for x in texts])
-                for item, start, end, edits in index.matches(_chars("\n".join(texts))):
+                ends = np.cumsum([len(x) + len(_BREAK) for x in texts])
+                for item, start, end, edits in index.matches(_chars(_BREAK.join(texts))):
                     row = int(np.searchsorted(ends, (start + end) // 2, side="right"))
-                    before = int(ends[row]) - len(texts[row]) - 1
+                    before = int(ends[row]) - len(texts[row]) - len(_BREAK)
                     a, b, e = found.get((row, item), (1 << 62, 0, 1 << 62))
                     found[row, item] = min(a, max(0, start - before)), max(b, end - before), min(e, edits)
                 keys = batch.column("doc_id").to_pylist()
