@@ -200,6 +200,17 @@ def test_any_part_of_an_item_is_found():
     assert not list(index.matches(decontaminate._chars(halves)))
 
 
+def test_items_with_replaced_words_are_found():
+    rng = random.Random(13)
+    for i in range(100):
+        words = sentence(rng, "en", 24).split(" ")
+        index = decontaminate.PassageIndex([(i, " ".join(words))])
+        at = rng.choice([k for k, word in enumerate(words) if 7 <= len(word) <= 10])
+        words[at] = "".join(rng.choices("vwxyz", k=len(words[at])))
+        text = f"{sentence(rng, 'fr', 30)} {' '.join(words)} {sentence(rng, 'fr', 30)}"
+        assert {x[0] for x in index.matches(decontaminate._chars(text))} == {i}
+
+
 def test_sample_prefers_what_resembles_the_target(spark, docs, empty):
     rng = random.Random(2)
     rows = [(i, sentence(rng, "en" if i % 2 else "fr", 60)) for i in range(400)]

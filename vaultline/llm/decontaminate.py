@@ -19,7 +19,7 @@ from vaultline.llm.common import mixed, slices
 
 Q = 8
 PASSAGE_CHARS = 100
-EDIT_SHARE = 0.06
+EDIT_SHARE = 0.1
 ITEM_CHARS = 12
 
 #: Characters of benchmark text that are searched for in one pass over the corpus.
@@ -177,7 +177,8 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """doc_id, item_id, start, end and edits of each benchmark item found in a document.
 
     An item counts as found when any 100 of its characters in a row, or all of
-    a shorter item, stand in the text with at most 6 percent of edits.
+    a shorter item, stand in the text with at most 10 percent of edits; of an
+    item of fewer than 32 characters, eight in a row must also be unchanged.
     Case and punctuation do not matter.  start and end count characters of the text
     without them, and span all that was found of the item.  Items of fewer
     than twelve characters are too common to tell a leak from chance and are
