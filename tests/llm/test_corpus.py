@@ -265,3 +265,13 @@ def test_languages_and_spans(spark, docs, empty):
     assert {r.lang_pred for r in language.identify_languages(docs, unknown).collect()} == {"und"}
     assert language.identify_languages(empty, model).count() == 0
     assert language.drop_unreadable(docs).columns == docs.columns
+
+
+def test_rare_languages_are_learned_and_copies_count_once(spark):
+    rng = random.Random(6)
+    rows = [(sentence(rng, "en", 20), "en") for _ in range(2000)] + [("zzz " * 50, "en")] * 2000
+    rows += [(sentence(rng, "fr", 20), f"rare{i}") for i in range(5)]
+    model = language.LanguageModel.fit(spark.createDataFrame(rows, "text string, lang string"), sample=100)
+    assert len(model.languages) == 6 and model.known.any(axis=1).all()
+    once = language.LanguageModel.fit(spark.createDataFrame([*set(rows)], "text string, lang string"), sample=100)
+    assert (model.weights == once.weights).all()

@@ -18,7 +18,10 @@ from pyspark.sql import functions as F
 from vaultline.llm.common import mixed, slices
 
 FEATURES = 1 << 15
-TRAINING_DOCUMENTS = 20_000
+
+#: Different texts of each language that a model learns from.
+TRAINING_TEXTS = 20_000
+
 SWITCH_PENALTY = 8.0
 
 #: First code points of the Unicode ranges that tell scripts apart; what lies between belongs to the range before.
@@ -95,15 +98,16 @@ class LanguageModel:
         self.known = scripts > 0.001 * scripts.sum(axis=1, keepdims=True)
 
     @classmethod
-    def fit(cls, labelled: DataFrame, sample: int = TRAINING_DOCUMENTS) -> LanguageModel:
-        """Learns from about ``sample`` of the documents (text, lang), chosen by hash of the text.
+    def fit(cls, labelled: DataFrame, sample: int = TRAINING_TEXTS) -> LanguageModel:
+        """Learns from documents (text, lang): about ``sample`` different texts of each language, chosen by hash.
 
+        Languages with fewer texts are learned from all, and copies count once.
         Rows without a text or language teach nothing.  The table of languages
         and letter runs is bounded by their numbers, not by the corpus.
         """
         labelled = labelled.select("text", "lang").where("text is not null and lang is not null")
-        share = min(1.0, sample / max(1, labelled.count()))
-        languages = sorted(row.lang for row in labelled.select("lang").distinct().collect())
+        texts = {row.lang: row.n for row in labelled.groupBy("lang").agg(F.count_distinct(F.xxhash64("text")).alias("n")).collect()}
+        languages = sorted(texts)
         number = {lang: i for i, lang in enumerate(languages)}
 
         def count(batches):
@@ -118,7 +122,9 @@ class LanguageModel:
             i, k = np.nonzero(totals)
             yield pa.record_batch([pa.array(i), pa.array(k), pa.array(totals[i, k])], ["i", "k", "n"])
 
-        chosen = labelled.where(F.xxhash64("text") / 2.0 ** 64 + 0.5 < share) if share < 1 else labelled
+        shares = labelled.sparkSession.createDataFrame([(x, sample / n) for x, n in texts.items()], "lang string, share double")
+        chosen = labelled.join(F.broadcast(shares), "lang").where(
+            F.xxhash64("text") / 2.0 ** 64 + 0.5 <= F.col("share")).select("text", "lang").distinct()
         counts = np.zeros((len(languages), FEATURES + len(SCRIPTS)))
         for i, k, n in chosen.mapInArrow(count, "i long, k long, n long").groupBy("i", "k").agg(F.sum("n")).collect():
             counts[i, k] = n
