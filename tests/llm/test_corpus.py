@@ -275,3 +275,9 @@ def test_rare_languages_are_learned_and_copies_count_once(spark):
     assert len(model.languages) == 6 and model.known.any(axis=1).all()
     once = language.LanguageModel.fit(spark.createDataFrame([*set(rows)], "text string, lang string"), sample=100)
     assert (model.weights == once.weights).all()
+
+
+def test_texts_in_unknown_scripts_are_dropped(spark):
+    rows = [(1, "the thing", "en"), (2, "это слово", None), (3, "это the", None), (4, "12 !", "en"), (5, None, "en")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r.doc_id for r in language.drop_unreadable(docs).collect()} == {1, 3}

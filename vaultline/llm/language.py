@@ -132,11 +132,13 @@ class LanguageModel:
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """doc_id, lang_pred, score and spans (lang, words) of every document.
+    """doc_id, lang_pred, score, spans (lang, words) and readable of every document.
 
     lang_pred is the language of most words and score their share.  It is
     ``und``, with score 0 and no spans, for a text that is null or has no
-    letter, and for every text if the model knows no language.
+    letter, and for every text if the model knows no language.  readable says
+    whether any word is in a script of a known language; other words get the
+    language that is nearest by their letters.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     kind = pa.struct([("lang", pa.string()), ("words", pa.int64())])
@@ -155,13 +157,15 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
             spans = pa.StructArray.from_arrays(
                 [names.take(pa.array(labels[starts])), pa.array(np.diff(starts, append=len(text)))], fields=list(kind))
             ends = np.cumsum(np.bincount(text[starts], minlength=len(sizes)))
+            in_script = model.known.any(axis=0)[words.script][words.which]
+            readable = np.bincount(np.repeat(np.arange(len(sizes)), words.sizes), in_script, len(sizes)) > 0
             yield pa.record_batch([batch.column("doc_id"), names.take(pa.array(pred)),
                                    pa.array(votes.max(axis=1) / np.maximum(sizes, 1)),
-                                   pa.ListArray.from_arrays(pa.array([0, *ends], pa.int32()), spans)],
-                                  ["doc_id", "lang_pred", "score", "spans"])
+                                   pa.ListArray.from_arrays(pa.array([0, *ends], pa.int32()), spans), pa.array(readable)],
+                                  ["doc_id", "lang_pred", "score", "spans", "readable"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        identify, "doc_id long, lang_pred string, score double, spans array<struct<lang:string,words:bigint>>")
+        identify, "doc_id long, lang_pred string, score double, spans array<struct<lang:string,words:bigint>>, readable boolean")
 
 
 def held_out(doc_id: Column) -> Column:
@@ -171,7 +175,7 @@ def held_out(doc_id: Column) -> Column:
 
 def drop_unreadable(docs: DataFrame) -> DataFrame:
     """``docs`` without those that have no word in any language known from ``lang``."""
-    found = identify_languages(docs, LanguageModel.fit(docs)).where("lang_pred = 'und'").select("doc_id").distinct()
+    found = identify_languages(docs, LanguageModel.fit(docs)).where("not readable").select("doc_id").distinct()
     return docs.join(found, "doc_id", "left_anti").select(docs.columns)
 
 
@@ -179,4 +183,4 @@ def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
     """The language of every document, learned from the two thirds that are not held out."""
     docs = spark.read.parquet(f"{source_dir}/documents.parquet")
     model = LanguageModel.fit(docs.where(~F.coalesce(held_out(F.col("doc_id")), F.lit(False))))
-    return identify_languages(docs, model).withColumn("held_out", held_out(F.col("doc_id")))
+    return identify_languages(docs, model).drop("readable").withColumn("held_out", held_out(F.col("doc_id")))
