@@ -281,3 +281,11 @@ def test_texts_in_unknown_scripts_are_dropped(spark):
     rows = [(1, "the thing", "en"), (2, "это слово", None), (3, "это the", None), (4, "12 !", "en"), (5, None, "en")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     assert {r.doc_id for r in language.drop_unreadable(docs).collect()} == {1, 3}
+
+
+def test_short_similar_texts_always_share_a_bucket():
+    rng = np.random.default_rng(5)
+    for words in rng.integers(1, 1 << 62, (3000, 9)).astype(np.uint64):
+        long, short = (near_dedup.labelled_shingles(x) for x in (words, words[:-1]))
+        assert near_dedup.aligned(long, short)
+        assert np.intersect1d(near_dedup.bucket_keys(long), near_dedup.bucket_keys(short)).size

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 from bisect import bisect_left
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -64,6 +65,21 @@ def order_min_hashes(shingles: np.ndarray) -> np.ndarray:
     return np.concatenate(keys)
 
 
+def bucket_keys(shingles: np.ndarray) -> np.ndarray:
+    """The keys of all sketches; of five shingles or fewer also one for each four of them in order.
+
+    Texts of four and of five shingles can be just similar enough and yet differ in all sketches.
+    """
+    keys = order_min_hashes(shingles)
+    if not SKETCH_SHINGLES <= len(shingles) <= SKETCH_SHINGLES + 1:
+        return keys
+    sets = shingles[np.array(list(combinations(range(len(shingles)), SKETCH_SHINGLES)))]
+    extra = np.zeros(len(sets), np.uint64)
+    for i in range(SKETCH_SHINGLES):
+        extra = mixed(extra + sets[:, i])
+    return np.concatenate([keys, extra])
+
+
 def aligned(a: np.ndarray, b: np.ndarray, similarity: float = SIMILARITY) -> bool:
     """Whether the shingles that ``a`` and ``b`` share in order reach the similarity.
 
@@ -96,7 +112,7 @@ def _sketches(batches):
             shingles = labelled_shingles(own)
             if len(shingles):
                 rows.append((key, hashlib.md5(own.tobytes()).digest(), len(shingles),
-                             order_min_hashes(shingles).view(np.int64)))
+                             bucket_keys(shingles).view(np.int64)))
             else:
                 rows.append((key, None, 0, []))
         yield pa.record_batch([pa.array(x, t) for x, t in zip(zip(*rows), _KINDS)], ["doc_id", "words", "n", "keys"])
