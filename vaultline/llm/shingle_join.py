@@ -98,23 +98,44 @@ def _neighbour_links(sets: DataFrame) -> DataFrame:
         100 * both >= PERCENT * (F.size("x") + F.size("y") - both)).select("a", "b")
 
 
+def _grouped(sets: DataFrame, classes: DataFrame) -> DataFrame:
+    """``sets`` with their group: its number, its sets (members), its smallest set (least) and if it mixes classes.
+
+    Sets linked so far are one class.  A large class is a group; smaller ones
+    that share the same first shingle are put together, up to ``PIECE_SETS`` sets.
+    """
+    labelled = sets.join(classes, F.col("doc_id") == F.col("member"), "left").select(
+        "doc_id", "n", "shingles", F.coalesce("class_id", "doc_id").alias("class_id"), F.col("first")[0].alias("key"))
+    sizes = labelled.groupBy("class_id").agg(F.count("*").alias("size"), F.min("n").alias("n"), F.min("key").alias("key"))
+    small = F.col("size") < PIECE_SETS
+    total = sizes.where(small).groupBy("key").agg(F.ceil(F.sum("size") / PIECE_SETS).alias("parts"))
+    group = F.when(small, F.xxhash64("key", F.pmod(F.xxhash64("class_id"), "parts"))).otherwise(F.xxhash64("class_id"))
+    groups = written(sizes.join(total, "key", "left").select("class_id", "size", "n", group.alias("group")), "class-groups")
+    measures = groups.groupBy("group").agg(F.sum("size").alias("members"), F.min("n").alias("least"),
+                                           (F.count("*") > 1).alias("mixed"))
+    return labelled.drop("key").join(groups.select("class_id", "group").join(measures, "group"), "class_id")
+
+
 def _qualifying(sets: DataFrame) -> DataFrame:
-    """The groups (doc_id, other) outside a set's own that hold enough of its shingles to have a similar member.
+    """The groups (doc_id, other) that hold enough of a set's shingles to have a similar member of another class.
 
     Of two groups only the smaller one asks.  A similar set lacks at most
     ``spare`` of the set's shingles, so it is enough to look for the rarest
-    ``2 * spare + 1`` of them: its group has more than half of these.
+    ``2 * spare + 1`` of them.  It lacks even fewer if it is not much smaller.
     """
-    tokens = sets.select("doc_id", "n", "group", "members", F.explode("shingles").alias("shingle"))
-    matrix = tokens.select("shingle", "group", "members").distinct()
+    tokens = sets.select("doc_id", "n", "group", "members", "least", F.explode("shingles").alias("shingle"))
+    matrix = tokens.select("shingle", "group", "members", "least").distinct()
     spread = matrix.groupBy("shingle").agg(F.count("*").alias("groups"))
     rarest = Window.partitionBy("doc_id").orderBy("groups", "shingle")
-    asked = (tokens.join(spread, "shingle").withColumn("rank", F.row_number().over(rarest))
-             .where(F.col("rank") <= 2 * spare(F.col("n")) + 1).where("groups > 1"))
-    held = matrix.select("shingle", F.col("group").alias("other"), F.col("members").alias("other_members"))
-    return (asked.join(held, "shingle").where(F.struct("members", "group") < F.struct("other_members", "other"))
-            .groupBy("doc_id", "n", "other").agg(F.count("*").alias("shared"))
-            .where(F.col("shared") >= F.least(2 * spare(F.col("n")) + 1, "n") - spare(F.col("n"))).select("doc_id", "other"))
+    looked = F.least(2 * spare(F.col("n")) + 1, "n")
+    asked = (tokens.drop("least").join(spread, "shingle").withColumn("rank", F.row_number().over(rarest))
+             .where(F.col("rank") <= looked).where("groups > 1"))
+    held = matrix.select("shingle", F.col("group").alias("other"), F.col("members").alias("other_members"), "least")
+    lacking = F.least(spare(F.col("n")), F.col("n") - F.ceil(PERCENT * (F.col("n") + F.col("least")) / (100 + PERCENT)))
+    others = (asked.join(held, "shingle").where(F.struct("members", "group") < F.struct("other_members", "other"))
+              .groupBy("doc_id", "n", "other", "least").agg(F.count("*").alias("shared"))
+              .where(F.col("shared") >= looked - lacking).select("doc_id", "other"))
+    return others.union(sets.where("mixed").select("doc_id", "group"))
 
 
 def _compare(table: pa.Table) -> pa.Table:
@@ -177,10 +198,7 @@ def linked_documents(docs: DataFrame) -> DataFrame:
 
     near = written(_neighbour_links(sets), "near-links")
     classes = components(near)
-    grouped = sets.join(classes, F.col("doc_id") == F.col("member"), "left").select(
-        "doc_id", "n", "shingles", F.coalesce("class_id", "doc_id").alias("group"))
-    members = grouped.groupBy("group").agg(F.count("*").alias("members"))
-    grouped = written(grouped.join(members, "group"), "shingle-groups")
+    grouped = written(_grouped(sets, classes), "shingle-groups")
     far = _group_links(grouped, written(_qualifying(grouped), "qualifying-groups"))
     found = components(classes.select(F.col("member").alias("a"), F.col("class_id").alias("b")).union(far))
     ids = equal.join(found, F.col("first_id") == F.col("member"), "left").select(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -83,17 +85,18 @@ def customer_as_of(hub: DataFrame, invar: DataFrame, var: DataFrame, as_of: str)
 
 
 def fct_orders(link: DataFrame, details: DataFrame, status: DataFrame,
-               target: DataFrame | None = None) -> DataFrame:
+               target: DataFrame | None = None, mark: dt.date | None = None) -> DataFrame:
     """Order fact rows: link rows with the order's latest details and status.
 
     Links without details are dropped; a missing status gives NULL.
     Incrementally only links loaded after the stored fact's greatest order
     date are added, and stored rows are never updated.  The satellites are
     then cut to the orders of those links before their versions are ranked.
+    ``mark`` is that greatest order date, if it is known.
     """
     links = link
     if target is not None:
-        links = link.where(F.col("load_date") > high_water_mark(target, "order_date"))
+        links = link.where(F.col("load_date") > (F.lit(mark) if mark else high_water_mark(target, "order_date")))
         details, status = (sat.join(links.select("order_pk"), "order_pk", "left_semi") for sat in (details, status))
     latest_details = latest_per_key(details, ["order_pk"]).select("order_pk", "order_date", "total_price")
     latest_status = latest_per_key(status, ["order_pk"]).select("order_pk", "order_status")

@@ -7,6 +7,7 @@ key is cut down to one row per input partition before any data moves.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -44,23 +45,22 @@ def high_water_mark(target: DataFrame, column: str = "load_date") -> Column:
 
 
 def hwm_filter(batch: DataFrame, target: DataFrame | None, column: str = "load_date",
-               target_column: str | None = None) -> DataFrame:
+               target_column: str | None = None, mark: dt.date | None = None) -> DataFrame:
     """Keeps batch rows strictly after the target's high-water mark.
 
     With no target (a first load) nothing is filtered.  The mark is
     table-wide, so late and same-day rows are dropped: a stored but empty
-    target still rejects rows dated 1900-01-01.  Staged copies, whose load date is
-    the UTC day of ``extracted_at``, are also compared by that instant, a
-    condition that reaches the scan of the feed.
+    target still rejects rows dated 1900-01-01.  A ``mark`` that is known spares
+    the scan of the target.  Staged copies, whose load date is the UTC day of
+    ``extracted_at``, are also compared by that instant, a condition that reaches
+    the scan of the feed.
     """
     if target is None:
         return batch
-    target_column = target_column or column
+    last = F.lit(mark) if mark else high_water_mark(target, target_column or column)
     if column == "load_date" and "extracted_at" in batch.columns:
-        last = F.coalesce(F.max(target_column), F.lit(LOW_DATE).cast("date"))
-        next_day = target.agg(F.timestamp_seconds((F.unix_date(last) + 1).cast("long") * 86400)).scalar()
-        batch = batch.where(F.col("extracted_at") >= next_day)
-    return batch.where(F.col(column) > high_water_mark(target, target_column))
+        batch = batch.where(F.col("extracted_at") >= F.timestamp_seconds((F.unix_date(last) + 1).cast("long") * 86400))
+    return batch.where(F.col(column) > last)
 
 
 def first_activity(df: DataFrame, key: str, date: Column | str, name: str = "first_date") -> DataFrame:

@@ -40,14 +40,15 @@ def _order(version_order: Sequence[str], last: Sequence[str]) -> list[Column]:
 
 def load_hub(batch: DataFrame, pk: str, business_keys: Sequence[str],
              target: DataFrame | None = None,
-             version_order: Sequence[str] = (LOAD_DATE,)) -> DataFrame:
+             version_order: Sequence[str] = (LOAD_DATE,), mark: dt.date | None = None) -> DataFrame:
     """One row per hash key with the earliest load date and that copy's source.
 
     Incrementally, keys already stored are skipped, so a replayed batch adds
     nothing.  ``version_order`` ranks copies of one key (earliest first).
+    ``mark`` is the target's greatest load date, if it is known.
     """
     columns = [pk, *business_keys, LOAD_DATE, RECORD_SOURCE]
-    candidates = hwm_filter(batch, target, LOAD_DATE)
+    candidates = hwm_filter(batch, target, LOAD_DATE, mark=mark)
     first = top_per_key(candidates, [pk], _order(version_order, [RECORD_SOURCE]))
     if target is not None:
         first = first.join(target.select(pk), pk, "left_anti")
@@ -56,26 +57,28 @@ def load_hub(batch: DataFrame, pk: str, business_keys: Sequence[str],
 
 def load_link(batch: DataFrame, pk: str, hub_keys: Sequence[str],
               target: DataFrame | None = None,
-              version_order: Sequence[str] = (LOAD_DATE,)) -> DataFrame:
+              version_order: Sequence[str] = (LOAD_DATE,), mark: dt.date | None = None) -> DataFrame:
     """One row per relationship hash key; the hub keys it relates are carried along."""
-    return load_hub(batch, pk, hub_keys, target, version_order)
+    return load_hub(batch, pk, hub_keys, target, version_order, mark)
 
 
 def load_satellite(batch: DataFrame, pk: str | Sequence[str], hashdiff_source: str, payload: Sequence[str],
                    target: DataFrame | None = None,
                    version_order: Sequence[str] = (LOAD_DATE,),
-                   hashdiff: str = "hashdiff") -> DataFrame:
+                   hashdiff: str = "hashdiff", mark: dt.date | None = None) -> DataFrame:
     """Versions of a key's attributes, one row per distinct (key, hashdiff).
 
     Each version is its earliest copy in the batch (so A, B, A in one batch
     keeps A and B).  Incrementally a version is kept when its key is new or
     its hashdiff differs from the key's latest stored version (greatest
     load date, then greatest hashdiff).  The key may have several columns.
+    ``target`` may be the current versions alone (see ``plans.current``), and
+    ``mark`` its greatest load date, if it is known.
     """
     keys = [pk] if isinstance(pk, str) else list(pk)
     staged = batch.withColumnRenamed(hashdiff_source, hashdiff) if hashdiff_source != hashdiff else batch
     columns = [*keys, *payload, LOAD_DATE, RECORD_SOURCE, hashdiff]
-    candidates = hwm_filter(staged, target, LOAD_DATE)
+    candidates = hwm_filter(staged, target, LOAD_DATE, mark=mark)
     versions = top_per_key(candidates, [*keys, hashdiff], _order(version_order, [RECORD_SOURCE]))
     if target is not None:
         relevant = target.select(*keys, LOAD_DATE, hashdiff).join(versions.select(*keys), keys, "left_semi")
@@ -84,6 +87,24 @@ def load_satellite(batch: DataFrame, pk: str | Sequence[str], hashdiff_source: s
     return versions.select(*columns)
 
 
+def changed_versions(batch: DataFrame, pk: str, hashdiff_source: str, payload: Sequence[str], current: DataFrame,
+                     version_order: Sequence[str] = (LOAD_DATE,), mark: dt.date | None = None) -> DataFrame:
+    """What ``load_satellite`` adds to a stored table, in a single shuffle, for frequent small loads.
+
+    ``current`` holds each key's latest stored version (other versions do no
+    harm).  It meets the batch in one window over the key, so nothing waits for
+    a join; a key's copies in one batch all go to one task.
+    """
+    new = hwm_filter(batch, current, LOAD_DATE, mark=mark).withColumnRenamed(hashdiff_source, "hashdiff")
+    columns = [pk, *payload, LOAD_DATE, RECORD_SOURCE, "hashdiff"]
+    rows = new.select(*dict.fromkeys([*columns, *version_order]), F.lit(False).alias("__stored")).unionByName(
+        current.select(pk, LOAD_DATE, "hashdiff", F.lit(True).alias("__stored")), allowMissingColumns=True)
+    latest = F.max(F.when(F.col("__stored"), F.struct(LOAD_DATE, "hashdiff"))).over(Window.partitionBy(pk))
+    changed = rows.withColumn("__latest", latest["hashdiff"]).where(
+        ~F.col("__stored") & ~F.col("hashdiff").eqNullSafe(F.col("__latest")))
+    return top_per_key(changed, [pk, "hashdiff"], _order(version_order, [RECORD_SOURCE])).select(*columns)
+
+
 def effectivity_events(link: DataFrame, pk: str) -> DataFrame:
     """Interval starts of a link: one per (link key, load date)."""
     events = link.select(pk, F.col(LOAD_DATE).alias("start_date"), RECORD_SOURCE)
@@ -91,17 +112,18 @@ def effectivity_events(link: DataFrame, pk: str) -> DataFrame:
 
 
 def load_effectivity(link: DataFrame, pk: str, target: DataFrame | None = None,
-                     at: dt.datetime | str | None = None) -> DataFrame:
+                     at: dt.datetime | str | None = None, mark: dt.date | None = None) -> DataFrame:
     """Validity intervals per link key, or the rows to upsert into a stored table.
 
     On a first load every start becomes an interval ending at the key's next
     start (else 9999-12-31).  Incrementally, starts after the stored greatest
     start are combined with the stored open intervals of the same keys and
-    the ends recomputed; upsert the result on (key, start_date).
+    the ends recomputed; upsert the result on (key, start_date).  ``target``
+    may be the open intervals alone if ``mark``, the greatest start, is given.
     """
     events = effectivity_events(link, pk)
     if target is not None:
-        events = hwm_filter(events, target, "start_date")
+        events = hwm_filter(events, target, "start_date", mark=mark)
         still_open = (target.where(F.col("is_current"))
                       .join(events.select(pk), pk, "left_semi")
                       .select(pk, "start_date", RECORD_SOURCE))
@@ -142,7 +164,7 @@ def pit_pointers(hub: DataFrame, satellites: Mapping[str, DataFrame], pk: str,
 
 def load_pit(hub: DataFrame, satellites: Mapping[str, DataFrame], pk: str,
              target: DataFrame | None = None, at: dt.datetime | str | None = None,
-             stamp: str = "pit_load_date") -> DataFrame:
+             stamp: str = "pit_load_date", mark: dt.date | None = None) -> DataFrame:
     """PIT rows to append: all of them, or those dated after the stored PIT's mark.
 
     Pointers always see the whole satellite history; the high-water mark is
@@ -151,7 +173,7 @@ def load_pit(hub: DataFrame, satellites: Mapping[str, DataFrame], pk: str,
     first.
     """
     if target is not None:
-        hwm = high_water_mark(target, "as_of_date")
+        hwm = F.lit(mark) if mark else high_water_mark(target, "as_of_date")
         changed = None
         for sat in satellites.values():
             keys = sat.where(F.col(LOAD_DATE) > hwm).select(pk)

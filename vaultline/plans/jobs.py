@@ -21,21 +21,20 @@ from vaultline.functions.dates import utc_date
 from vaultline.functions.hashing import hash_diff, hash_entity
 from vaultline.operators import marts, quality, vault
 from vaultline.operators.merge import schema_ignore as keep_stored_schema
-from vaultline.operators.merge import schema_sync as follow_batch_schema
 from vaultline.operators.merge import upsert
 from vaultline.operators.temporal import derive_load_date, top_per_key
 from vaultline.plans.backfill import daily_satellite_backfill
 from vaultline.plans import raw_vault, staging
 from vaultline.plans.warehouse import (
     INCREMENTAL,
-    NOT_NULL_CHECKS,
     PIT_POINTERS,
     TABLES,
-    UNIQUE_CHECKS,
     Sources,
     Warehouse,
     business_satellite,
     merge_intervals,
+    open_intervals,
+    replace_intervals,
 )
 from vaultline.sources.feeds import read_feed, read_table
 from vaultline.sources.store import TableStore, workspace
@@ -323,13 +322,12 @@ def sat_eff_customer_order_merge(spark: SparkSession, source_dir: str) -> DataFr
     orders = staged_orders(spark, source_dir)
     store = _store(spark, "sat_eff_customer_order_merge")
     store.append("link_customer_order", raw_vault.link_customer_order(staging.landed_before(orders)))
-    store.replace("sat_eff_customer_order", vault.load_effectivity(
-        store.read("link_customer_order"), "link_customer_order_pk", None, _run_at()))
+    replace_intervals(store, vault.load_effectivity(store.read("link_customer_order"), "link_customer_order_pk", None,
+                                                    _run_at()))
     store.append("link_customer_order", raw_vault.link_customer_order(staging.landed_from(orders),
                                                                       store.read("link_customer_order")))
-    stored = store.read("sat_eff_customer_order")
-    changes = vault.load_effectivity(store.read("link_customer_order"), "link_customer_order_pk", stored,
-                                     _run_at())
+    changes = vault.load_effectivity(store.read("link_customer_order"), "link_customer_order_pk", open_intervals(store),
+                                     _run_at(), store.mark("sat_eff_customer_order", "start_date"))
     return merge_intervals(store, changes)
 
 
@@ -506,8 +504,14 @@ def refresh_tables(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def daily_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
     """Order status satellite after one load per landing day, in day order."""
+    def load(batch: DataFrame, current: DataFrame | None, mark: dt.date | None) -> DataFrame:
+        if current is None:
+            return raw_vault.sat_order_status(batch)
+        return vault.changed_versions(batch, "order_pk", "hashdiff_status", ["order_status"], current,
+                                      raw_vault.VERSION_ORDER, mark)
+
     return daily_satellite_backfill(spark, staged_orders(spark, source_dir), _store(spark, "daily_backfill"),
-                                    "sat_order_status", raw_vault.sat_order_status)
+                                    "sat_order_status", ["order_pk"], load)
 
 
 # ---------------------------------------------------------------- checks and reports
@@ -526,7 +530,7 @@ def check_suite(spark: SparkSession, source_dir: str) -> DataFrame:
     """The 44 column checks over a warehouse built from all copies."""
     wh = _warehouse(spark, "check_suite")
     wh.load(feed_sources(spark, source_dir), "initial")
-    return quality.check_suite(wh.tables(), NOT_NULL_CHECKS, UNIQUE_CHECKS)
+    return wh.check_report()
 
 
 def late_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -576,7 +580,8 @@ def schema_sync(spark: SparkSession, source_dir: str) -> DataFrame:
     first, second = _raw_batches(spark, source_dir)
     store = _store(spark, "schema_sync")
     store.append("order_copies", first.drop("o_comment"))
-    return store.replace("order_copies", follow_batch_schema(second, store.read("order_copies")))
+    store.append("order_copies", second, follow_schema=True)
+    return store.read("order_copies")
 
 
 def schema_ignore(spark: SparkSession, source_dir: str) -> DataFrame:

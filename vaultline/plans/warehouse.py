@@ -1,31 +1,37 @@
 """The customer and order warehouse: which tables, from what, in which order.
 
-A load writes seed, raw vault, business vault and marts in that order.  The
-raw vault reads the staged batch; every later table reads the stored
-tables it depends on, plus its own high-water mark.  That keeps plans short
-(each layer starts from files, not from the lineage of the one before),
-and it makes a rerun after a stop complete the work: a table whose write
-was lost derives its rows again from what is stored upstream.
+A load stages its batch once, then writes seed, raw vault, business vault and
+marts in that order.  The raw vault reads the staged batch; every later table
+reads the stored tables it depends on.  That keeps plans short (each layer
+starts from files, not from the lineage of the one before), and it makes a
+rerun after a stop complete the work: a table that holds the batch is left
+alone, and one whose write was lost derives its rows from what is stored upstream.
 
 Initial loads overwrite every table.  Incremental loads append to hubs,
 link, satellites, PIT and fact, merge the effectivity table and rebuild the
-seed and the dimensions.  Any one table can also be refreshed by its name, and
-a checked load builds nothing on a table that failed its column checks.
+seed and the dimensions.  The last batch can be undone, any one table can be
+refreshed by its name, given customers can be erased, and a checked load builds
+nothing on a table that failed its column checks.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, field
-from functools import reduce
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vaultline import LOW_DATE
+from vaultline.functions.dates import run_timestamp
 from vaultline.functions.hashing import hash_diff
 from vaultline.operators import marts, quality, vault
-from vaultline.operators.merge import upsert
+from vaultline.operators.merge import reject_repeated_keys
+from vaultline.operators.temporal import hwm_filter
 from vaultline.plans import raw_vault
+from vaultline.plans.current import current_versions
 from vaultline.plans.staging import seed_load
 from vaultline.sources.store import TableStore
 
@@ -37,6 +43,11 @@ TABLES = ["customer_marketing", *RAW_VAULT, *BUSINESS_VAULT, *MARTS]
 REBUILT = ["customer_marketing", "dim_customer", "dim_date", "dim_product"]
 INCREMENTAL = [t for t in TABLES if t not in REBUILT]
 EFFECTIVITY = "sat_eff_customer_order"
+# Customers whose data was erased, so that later loads leave them out.
+ERASED = "erased_customers"
+# Date column of each incremental table whose greatest value is its high-water mark.
+MARKS = {name: "load_date" for name in INCREMENTAL} | {
+    EFFECTIVITY: "start_date", "pit_customer": "as_of_date", "fct_orders": "order_date"}
 
 # Column checks declared for the stored tables.
 NOT_NULL_CHECKS = {
@@ -86,7 +97,7 @@ class Sources:
     ``products`` holds (part_id, l_extendedprice) rows of every line as it
     stands, since line items bypass the vault; ``marketing`` is the raw
     marketing list, reloaded on every run.  ``batch`` names the batch, so that
-    loading it again compares with the tables as they were before it.
+    loading it again changes nothing and it can be undone.
     """
 
     customers: DataFrame
@@ -134,19 +145,95 @@ class Warehouse:
         if mode not in ("initial", "incremental"):
             raise ValueError(f"unknown load mode {mode!r}")
         at = at or dt.datetime.now(dt.timezone.utc)
-        for name in TABLES:
-            self.write(name, sources, mode == "incremental", at)
+        with self.staged(sources, mode == "incremental") as batch:
+            for name in TABLES:
+                self.write(name, batch, mode == "incremental", at)
         return self.row_counts()
 
+    @contextmanager
+    def staged(self, sources: Sources, incremental: bool = False) -> Iterator[Sources]:
+        """The batch without erased customers, written once for all raw tables and removed afterwards.
+
+        Incrementally, copies that all tables would drop as late are left out at the scan.
+        """
+        batch = self._without_erased(sources)
+        kinds: dict[str, DataFrame] = {}
+        for kind in ("customers", "orders"):
+            rows, tables = getattr(batch, kind), [t for t, (k, _) in raw_vault.LOADERS.items() if k == kind]
+            if incremental and all(map(self.store.exists, tables)):
+                rows = hwm_filter(rows, rows, mark=min(self.store.mark(t, "load_date") for t in tables))
+            kinds[kind] = self.store.replace(f"staged_{kind}", rows)
+        try:
+            yield replace(batch, **kinds)
+        finally:
+            for kind, rows in kinds.items():
+                self.store.replace(f"staged_{kind}", rows.limit(0))
+                self.store.free_replaced(f"staged_{kind}")
+
     def write(self, name: str, sources: Sources, incremental: bool, at: dt.datetime) -> None:
-        """Loads one table, from the sources and the stored tables it depends on."""
+        """Loads one table, from the sources and the stored tables it depends on.
+
+        An incremental table that holds the batch already is left as it is.
+        """
         store = self.store
-        if not incremental or name in REBUILT:
-            store.replace(name, self._rows(name, sources, None, at), sources.batch)
-        elif name == EFFECTIVITY and store.exists(name):
-            merge_intervals(store, self._rows(name, sources, store.read(name), at))
+        if not incremental or name in REBUILT or not store.exists(name):
+            rows = self._rows(name, sources, False, at)
+            if name == EFFECTIVITY:
+                replace_intervals(store, rows, sources.batch)
+            else:
+                store.replace(name, rows, sources.batch)
+        elif store.holds(name, sources.batch):
+            return
+        elif name == EFFECTIVITY:
+            merge_intervals(store, self._rows(name, sources, True, at), sources.batch)
         else:
-            store.append(name, self._rows(name, sources, store.before(name, sources.batch), at), sources.batch)
+            store.append(name, self._rows(name, sources, True, at), sources.batch)
+
+    def undo(self, batch: str) -> DataFrame:
+        """Takes the last loaded batch out of every table; returns their row counts.
+
+        Tables get back what they held before, so nothing is loaded again.  A
+        batch that no table holds changes nothing.
+        """
+        for name in reversed(TABLES):
+            self.store.undo(name, batch)
+        return self.row_counts()
+
+    def _without_erased(self, sources: Sources) -> Sources:
+        erased = self.store.find(ERASED)
+        if erased is None:
+            return sources
+        return replace(sources, **{kind: getattr(sources, kind).join(erased, "customer_id", "left_anti")
+                                   for kind in ("customers", "marketing")})
+
+    def erase(self, customers: DataFrame, at: dt.datetime | None = None) -> dict[str, int]:
+        """Erases the personal data of ``customers`` (customer_id); returns the rows erased from each table.
+
+        Their hub keys and orders stay, so orders still count.  Their names,
+        addresses and marketing entries go from every table, and the copies of
+        tables that this replaces are removed.  Later loads leave them out.  The
+        history of a table ends here: earlier batches can't be undone any more.
+        """
+        store, before = self.store, {t: self.store.row_count(t) for t in TABLES}
+        ids = customers.select(F.col("customer_id").cast("long")).where("customer_id is not null")
+        known = store.find(ERASED)
+        erased = store.replace(ERASED, (ids if known is None else ids.union(known)).distinct())
+        keys = store.read("hub_customer").join(erased, "customer_id", "left_semi").select("customer_pk")
+        for name in ["customer_marketing", *PIT_POINTERS.values()]:
+            key = "customer_id" if name == "customer_marketing" else "customer_pk"
+            left_out = erased if name == "customer_marketing" else keys
+            store.replace(name, store.read(name).join(left_out, key, "left_anti").select(store.read(name).columns))
+        pit, low = store.read("pit_customer"), F.lit(LOW_DATE).cast("date")
+        nothing = keys.select("customer_pk", low.alias("as_of_date"), *[low.alias(p) for p in PIT_POINTERS],
+                              run_timestamp(at).alias("pit_load_date"))
+        store.replace("pit_customer", pit.join(keys, "customer_pk", "left_anti").select(pit.columns).unionByName(nothing))
+        store.replace("dim_customer", self._rows("dim_customer", None, False, at))
+        for name in ["customer_marketing", *PIT_POINTERS.values(), "pit_customer", "dim_customer"]:
+            if store.exists(f"{name}_current"):
+                current_versions(store, name, ["customer_pk"], "hashdiff_biz" if "business" in name else "hashdiff")
+                store.free_replaced(f"{name}_current")
+            store.free_replaced(name)
+        return {t: before[t] - store.row_count(t) for t in TABLES}
 
     def refresh(self, name: str, sources: Sources, at: dt.datetime | None = None) -> DataFrame:
         """Discards one table's rows and rebuilds it in full; returns the stored table.
@@ -169,39 +256,51 @@ class Warehouse:
         """
         at = at or dt.datetime.now(dt.timezone.utc)
         failures: dict[str, int | None] = {}
-        for name in TABLES:
-            if any(failures[t] != 0 for t in BUILT_ON.get(name, [])):
-                failures[name] = None
-                continue
-            self.write(name, sources, False, at)
-            failures[name] = self._failures(name)
+        with self.staged(sources) as batch:
+            for name in TABLES:
+                if any(failures[t] != 0 for t in BUILT_ON.get(name, [])):
+                    failures[name] = None
+                    continue
+                self.write(name, batch, False, at)
+                failures[name] = self.check_report([name]).agg(F.coalesce(F.sum("failures"), F.lit(0))).first()[0]
         return failures
 
-    def _failures(self, name: str) -> int:
-        not_null, unique = ({name: checks[name]} if name in checks else {}
-                            for checks in (NOT_NULL_CHECKS, UNIQUE_CHECKS))
-        if not not_null and not unique:
-            return 0
-        report = quality.check_suite({name: self.store.read(name)}, not_null, unique)
-        return report.agg(F.sum("failures")).first()[0]
-
-    def _rows(self, name: str, sources: Sources, target: DataFrame | None, at: dt.datetime) -> DataFrame:
-        """What a load writes to a table: all its rows, or those that ``target`` lacks."""
-        read = self.store.read
+    def check_report(self, tables: list[str] = TABLES) -> DataFrame:
+        """table_name, column_name, check_name and failures of every column check of ``tables``.
+
+        NULLs were counted while the tables were written; only unique checks read them.
+        """
+        counted = [(t, c, "not_null", self.store.null_count(t, c)) for t in tables for c in NOT_NULL_CHECKS.get(t, [])]
+        report = self.store.spark.createDataFrame(
+            counted, "table_name string, column_name string, check_name string, failures bigint")
+        unique = {t: UNIQUE_CHECKS[t] for t in tables if t in UNIQUE_CHECKS}
+        return report.unionByName(quality.check_suite({t: self.store.read(t) for t in unique}, {}, unique)) if unique else report
+
+    def _rows(self, name: str, sources: Sources, incremental: bool, at: dt.datetime | None) -> DataFrame:
+        """What a load writes to a table: all its rows, or those that the stored table lacks."""
+        read, target, mark = self.store.read, None, None
+        if incremental:
+            mark = self.store.mark(name, MARKS[name])
+            if name in raw_vault.SATELLITE_KEYS:
+                target = current_versions(self.store, name, [raw_vault.SATELLITE_KEYS[name]])
+            elif name == "sat_customer_business":
+                target = current_versions(self.store, name, ["customer_pk"], "hashdiff_biz")
+            else:
+                target = open_intervals(self.store) if name == EFFECTIVITY else read(name)
         if name in raw_vault.LOADERS:
             kind, loader = raw_vault.LOADERS[name]
-            return loader(getattr(sources, kind), target, self.config.version_order)
+            return loader(getattr(sources, kind), target, self.config.version_order, mark)
         match name:
             case "customer_marketing":
                 return seed_load(sources.marketing)
             case "sat_customer_business":
                 return business_satellite(read("sat_customer_var"), read("hub_customer"),
-                                          read("customer_marketing"), target)
+                                          read("customer_marketing"), target, mark)
             case "sat_eff_customer_order":
-                return vault.load_effectivity(read("link_customer_order"), "link_customer_order_pk", target, at)
+                return vault.load_effectivity(read("link_customer_order"), "link_customer_order_pk", target, at, mark)
             case "pit_customer":
                 return vault.load_pit(read("hub_customer"), {p: read(t) for p, t in PIT_POINTERS.items()},
-                                      "customer_pk", target, at)
+                                      "customer_pk", target, at, mark=mark)
             case "dim_customer":
                 return marts.dim_customer(read("pit_customer"), read("hub_customer"), read("sat_customer_invar"),
                                           read("sat_customer_var"), read("sat_customer_business"))
@@ -211,34 +310,55 @@ class Warehouse:
                 return marts.measure_stats(sources.products, "part_id", "l_extendedprice")
             case "fct_orders":
                 return marts.fct_orders(read("link_customer_order"), read("sat_order_details"),
-                                        read("sat_order_status"), target)
+                                        read("sat_order_status"), target, mark)
         raise ValueError(f"unknown table {name!r}")
 
     def row_counts(self) -> DataFrame:
-        """(table_name, row_count) of every stored table, as one DataFrame."""
-        parts = [self.store.read(t).agg(F.count(F.lit(1)).alias("row_count"))
-                 .select(F.lit(t).alias("table_name"), "row_count") for t in TABLES]
-        return reduce(DataFrame.unionByName, parts)
+        """(table_name, row_count) of every stored table, as observed when it was written."""
+        return self.store.spark.createDataFrame([(t, self.store.row_count(t)) for t in TABLES],
+                                                "table_name string, row_count bigint")
 
     def tables(self) -> dict[str, DataFrame]:
         return {t: self.store.read(t) for t in TABLES}
 
 
-def merge_intervals(store: TableStore, changes: DataFrame) -> DataFrame:
+def open_intervals(store: TableStore) -> DataFrame:
+    """The stored validity intervals without an end, from the folders that hold them."""
+    version = store.version(EFFECTIVITY)
+    return store.read_parts(EFFECTIVITY, version.schema, [p for p in version.parts if p.label == "open"])
+
+
+def replace_intervals(store: TableStore, intervals: DataFrame, batch: str = "") -> DataFrame:
+    """Stores all validity intervals, closed and open ones in folders of their own, and returns the table."""
+    return store.change(EFFECTIVITY, [(intervals.where("not is_current"), "closed"), (intervals.where("is_current"), "open")],
+                        batch, lambda part: True, intervals.schema)
+
+
+def merge_intervals(store: TableStore, changes: DataFrame, batch: str = "") -> DataFrame:
     """Merges changed validity intervals into the stored effectivity table and returns it.
 
-    The changes are computed once, into a table of their own.  Without any, the
-    stored table is left as it is.
+    Only open intervals ever change.  Where a change ends some, the open ones are
+    written anew without them; where it does not, it is appended.  Closed
+    intervals are never rewritten, and without changes nothing is.
     """
+    keys = ["link_customer_order_pk", "start_date"]
     changes = store.replace(f"{EFFECTIVITY}_changes", changes)
-    stored = store.read(EFFECTIVITY)
-    if changes.isEmpty():
-        return stored
-    return store.replace(EFFECTIVITY, upsert(stored, changes, ["link_customer_order_pk", "start_date"]))
+    if not store.row_count(f"{EFFECTIVITY}_changes"):
+        return store.read(EFFECTIVITY)
+    reject_repeated_keys(changes, keys)
+    closed, still_open, stored = changes.where("not is_current"), changes.where("is_current"), open_intervals(store)
+    if stored.join(changes, keys, "left_semi").isEmpty():
+        frames, drops = [(closed, "closed"), (still_open, "open")], lambda part: False
+    else:
+        kept = stored.join(changes, keys, "left_anti").select(stored.columns)
+        frames = [(closed, "closed"), (kept.unionByName(still_open), "open")]
+        drops = lambda part: part.label == "open"
+    store.change(EFFECTIVITY, frames, batch, drops)
+    return store.read(EFFECTIVITY)
 
 
 def business_satellite(sat_var: DataFrame, hub: DataFrame, marketing: DataFrame,
-                       target: DataFrame | None = None) -> DataFrame:
+                       target: DataFrame | None = None, mark: dt.date | None = None) -> DataFrame:
     """Address-and-balance versions combined with the marketing group and VIP flag.
 
     Versions are resolved to the business key through the hub, then looked
@@ -253,6 +373,6 @@ def business_satellite(sat_var: DataFrame, hub: DataFrame, marketing: DataFrame,
             .withColumnRenamed("hashdiff", "hashdiff_var"))
     versions = vault.load_satellite(rows, "customer_pk", "hashdiff_biz",
                                     ["customer_address", "acct_balance", "marketing_group", "vip_status"],
-                                    target, ("load_date", "hashdiff_var"), hashdiff="hashdiff_biz")
+                                    target, ("load_date", "hashdiff_var"), "hashdiff_biz", mark)
     return versions.select("customer_pk", "load_date", "record_source", "customer_address", "acct_balance",
                            "marketing_group", "vip_status", "hashdiff_biz")
