@@ -1,11 +1,15 @@
 """Storage behaviour and whole-warehouse loads on the small tables."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from vaultline.operators.merge import SchemaMismatchError, schema_ignore, schema_sync
+from vaultline.operators import quality
 from vaultline.plans import jobs
+from vaultline.plans.warehouse import NOT_NULL_CHECKS, UNIQUE_CHECKS, Warehouse
 from vaultline.sources.feeds import MissingColumnError, read_declared
 from vaultline.sources.schemas import CUST_EXTRACT
 from vaultline.sources.store import TableStore
@@ -47,12 +51,70 @@ def test_files_of_an_unfinished_load_stay_invisible(spark, scratch):
     assert store.read("t").count() == 3 and store.append("t", spark.range(2)).count() == 2
 
 
-def test_many_appends_are_written_together(spark, scratch, monkeypatch):
-    monkeypatch.setattr(TableStore, "MAX_FOLDERS", 3)
+def test_batches_stay_apart_after_many_appends(spark, scratch):
+    store = TableStore(spark, scratch)
+    for i in range(35):
+        assert [r.id for r in store.append("t", spark.range(i, i + 1), f"b{i}").collect()] == [i]
+    store.append("t", spark.range(3, 4), "b3")
+    assert sorted(r.id for r in store.read("t").collect()) == list(range(35))
+    assert store.holds("t", "b0") and not store.holds("t", "b35") and not store.holds("t", "")
+
+
+def test_measures_of_a_write_equal_a_scan(spark, scratch):
+    store = TableStore(spark, scratch)
+    rows = spark.createDataFrame([(1, None, dt.date(2024, 1, 5)), (2, "x", None), (3, None, dt.date(2023, 1, 5))],
+                                 "`a.b` int, c string, d date")
+    store.append("t", rows)
+    store.append("t", rows.limit(0))
+    store.append("t", rows.where("c is not null"))
+    assert (store.row_count("t"), store.null_count("t", "c"), store.null_count("t", "a.b")) == (4, 2, 0)
+    assert store.mark("t", "d") == dt.date(2024, 1, 5)
+    store.replace("t", rows.limit(0))
+    assert store.row_count("t") == 0 and store.mark("t", "d") == dt.date(1900, 1, 1)
+
+
+def test_gained_column_rewrites_no_stored_row(spark, scratch):
+    store = TableStore(spark, scratch)
+    store.append("t", spark.createDataFrame([(1, "a")], "k long, v string"))
+    first = store.version("t").parts[0]
+    store.append("t", spark.createDataFrame([(2, 3.5, "b")], "k long, w double, v string"), follow_schema=True)
+    assert store.version("t").parts[0] == first and store.null_count("t", "w") == 1
+    assert sorted(map(tuple, store.read("t").collect())) == [(1, None, "a"), (2, 3.5, "b")]
+
+
+def test_undo_goes_back_one_batch(spark, scratch):
+    store = TableStore(spark, scratch)
+    store.replace("t", spark.range(2), "1")
+    store.append("t", spark.range(2, 3), "2")
+    store.replace("t", spark.range(9), "3")
+    ids = lambda: sorted(r.id for r in store.read("t").collect())
+    for _ in range(2):
+        store.undo("t", "3")
+        assert ids() == [0, 1, 2]
+    with pytest.raises(ValueError):
+        store.append("t", spark.range(5, 6), "4")
+        store.undo("t", "2")
+    store.undo("t", "4")
+    store.undo("t", "2")
+    assert ids() == [0, 1]
+    with pytest.raises(LookupError):
+        store.undo("t", "1")
+
+
+def test_only_unused_folders_of_this_run_are_freed(spark, scratch):
+    earlier = TableStore(spark, scratch)
+    earlier.replace("t", spark.range(5))
     store = TableStore(spark, scratch)
-    for i in range(5):
-        assert [r.id for r in store.append("t", spark.range(i, i + 1)).collect()] == [i]
-    assert sorted(r.id for r in store.read("t").collect()) == [0, 1, 2, 3, 4] and len(store._folders("t")) < 4
+    store.replace("t", spark.range(3))
+    store.append("t", spark.range(3, 4))
+    store.replace("t", spark.range(2))
+    assert store.stored_rows("t") == 11
+    store.free_replaced("t", dt.timedelta(hours=1))
+    assert store.stored_rows("t") == 11
+    left = store.free_replaced("t")
+    assert len(left) == 1 and spark.read.parquet(left[0]).count() == 5
+    assert store.stored_rows("t") == 7 and store.read("t").count() == 2 and store.free_replaced("t") == left
+    assert earlier.free_replaced("t") == [] and earlier.stored_rows("t") == 2 and earlier.free_replaced("none") == []
 
 
 def test_replace_reading_itself(spark, scratch):
@@ -111,10 +173,13 @@ def test_load_mode_scenarios(spark):
     assert modes == {"no_hub": "initial", "empty_hub": "initial", "after_batch_1": "incremental"}
 
 
-def test_check_suite_has_44_checks(spark):
+def test_check_suite_counts_what_a_scan_finds(spark, scratch):
     report = jobs.check_suite(spark, data_dir("sf0.001")).collect()
     assert len(report) == 44
-    assert {r["check_name"] for r in report} == {"not_null", "unique"}
+    wh = Warehouse(TableStore(spark, scratch))
+    wh.load(jobs.feed_sources(spark, data_dir("odd")), "initial")
+    scanned = quality.check_suite(wh.tables(), NOT_NULL_CHECKS, UNIQUE_CHECKS)
+    assert sorted(wh.check_report().collect()) == sorted(scanned.collect())
 
 
 def test_effectivity_merge_keeps_one_row_per_key(spark):
@@ -144,9 +209,7 @@ def _brute_force_backfill(rows):
     return sorted(stored)
 
 
-def test_daily_backfill_matches_brute_force(spark, scratch):
-    import datetime as dt
-
+def test_daily_backfill_matches_brute_force(spark, scratch, monkeypatch):
     from vaultline.operators import vault
     from vaultline.plans.backfill import daily_satellite_backfill
 
@@ -165,10 +228,16 @@ def test_daily_backfill_matches_brute_force(spark, scratch):
         "order_pk string, hashdiff_status string, order_status string, load_date date, "
         "extracted_at timestamp, landed_at timestamp, record_source string")
 
-    def loader(batch, target):
+    def loader(batch, target, mark):
         return vault.load_satellite(batch, "order_pk", "hashdiff_status", ["order_status"], target,
-                                    ("load_date", "extracted_at"))
+                                    ("load_date", "extracted_at"), mark=mark)
+
+    def quick(batch, target, mark):
+        return loader(batch, None, None) if target is None else vault.changed_versions(
+            batch, "order_pk", "hashdiff_status", ["order_status"], target, ("load_date", "extracted_at"), mark)
 
-    got = daily_satellite_backfill(spark, staged, TableStore(spark, scratch), "sat", loader)
     expected = _brute_force_backfill([(o, s.upper(), ld, ex, la.date()) for o, s, ld, ex, la in copies])
-    assert sorted((r["order_pk"], r["hashdiff"], r["load_date"]) for r in got.collect()) == expected
+    for name, load, recent in (("sat", loader, 20), ("quick", quick, 20), ("folded", quick, 1)):
+        monkeypatch.setattr("vaultline.plans.current.RECENT_WRITES", recent)
+        got = daily_satellite_backfill(spark, staged, TableStore(spark, scratch), name, ["order_pk"], load)
+        assert sorted((r["order_pk"], r["hashdiff"], r["load_date"]) for r in got.collect()) == expected

@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from vaultline.operators import marts, quality
+from vaultline.operators.merge import RepeatedKeyError
 from vaultline.plans import jobs, raw_vault, staging
-from vaultline.plans.warehouse import INCREMENTAL, Warehouse, merge_intervals
+from vaultline.plans.snapshots import load_snapshot
+from vaultline.plans.warehouse import EFFECTIVITY, INCREMENTAL, Warehouse, merge_intervals, replace_intervals
 from vaultline.sources.feeds import ChangedTypeError, read_declared, read_marketing_csv
 from vaultline.sources.schemas import CUST_EXTRACT
-from vaultline.sources.store import TableStore
+from vaultline.sources.store import TableStore, workspace
 
-DAY = dt.date
+DAY, AT = dt.date, dt.datetime(2024, 1, 1)
 
 
 def _status(spark, *rows):
@@ -25,33 +27,125 @@ def _status(spark, *rows):
         "record_source string")
 
 
-def test_repeated_batch_with_a_returning_value_adds_nothing(spark, scratch):
+def test_repeated_batch_with_a_returning_value_replaces_itself(spark, scratch):
     store = TableStore(spark, scratch)
-    store.append("sat", raw_vault.sat_order_status(_status(spark, ("o", 1, "A"))), "first")
+    first = store.append("sat", raw_vault.sat_order_status(_status(spark, ("o", 1, "A"))), "first")
     second = _status(spark, ("o", 2, "B"), ("o", 3, "A"))
     for _ in range(2):
-        store.append("sat", raw_vault.sat_order_status(second, store.before("sat", "second")), "second")
+        store.append("sat", raw_vault.sat_order_status(second, first), "second")
         assert sorted(r.order_status for r in store.read("sat").collect()) == ["A", "B"]
 
 
-def test_repeating_an_earlier_batch_keeps_later_ones(spark, scratch):
+def _intervals(spark, *rows):
+    return spark.createDataFrame([(k, DAY(2024, 1, d), DAY(2024, 1, e) if e else DAY(9999, 12, 31), not e, "S", AT)
+                                  for k, d, e in rows],
+                                 "link_customer_order_pk string, start_date date, end_date date, is_current boolean, "
+                                 "record_source string, load_date timestamp")
+
+
+def test_merge_rewrites_open_intervals_only_when_one_ends(spark, scratch):
     store = TableStore(spark, scratch)
-    for batch in ("1", "2", "3", "2"):
-        store.append("t", spark.range(int(batch), int(batch) + 1), batch)
-    assert sorted(r.id for r in store.read("t").collect()) == [1, 2, 3]
-    assert [r.id for r in store.before("t", "2").collect()] == [1] and store.before("t", "1") is None
-    assert store.before("t", "4").count() == store.before("t", "").count() == 3
+    parts = lambda label: [p for p in store.version("sat_eff_customer_order").parts if p.label == label and p.rows]
+    rows = lambda df: sorted((r[0], r[1].day, r[2].day if r[2].year < 9999 else None) for r in df.collect())
+    replace_intervals(store, _intervals(spark, ("a", 1, 3), ("a", 3, None), ("b", 1, None)))
+    closed, still_open = parts("closed"), parts("open")
+    assert merge_intervals(store, _intervals(spark).limit(0)).count() == 3 and parts("open") == still_open
+    merge_intervals(store, _intervals(spark, ("c", 5, None)))
+    assert parts("open")[:1] == still_open and parts("closed") == closed
+    merged = merge_intervals(store, _intervals(spark, ("a", 3, 7), ("a", 7, None)))
+    assert parts("closed")[:1] == closed and [p.rows for p in parts("open")] == [3]
+    assert rows(merged) == [("a", 1, 3), ("a", 3, 7), ("a", 7, None), ("b", 1, None), ("c", 5, None)]
+    with pytest.raises(RepeatedKeyError):
+        merge_intervals(store, _intervals(spark, ("d", 1, None), ("d", 1, 2)))
+
+
+@pytest.fixture(scope="module")
+def loaded(spark):
+    """A warehouse with both batches, and the rows of each table after the first."""
+    source, wh = data_dir("sf0.001"), Warehouse(TableStore(spark, workspace(spark, "upkeep-tests")))
+    wh.load(jobs.feed_sources(spark, source, "1"))
+    first = _contents(wh)
+    wh.load(jobs.feed_sources(spark, source, "2"))
+    return wh, first
+
+
+def _contents(wh):
+    return {t: sorted(map(repr, df.collect())) for t, df in wh.tables().items()}
+
+
+def test_repeated_load_leaves_every_row_as_it_is(spark, loaded):
+    wh, _ = loaded
+    before = _contents(wh)
+    wh.load(jobs.feed_sources(spark, data_dir("sf0.001"), "2"))
+    assert _contents(wh) == before
+
+
+def test_incremental_tables_equal_loads_that_read_all_history(spark, loaded):
+    """The same rules over whole stored tables, without marks, current versions or parts."""
+    wh, source = loaded[0], data_dir("sf0.001")
+    one, two = jobs.feed_sources(spark, source, "1"), jobs.feed_sources(spark, source, "2")
+    for name, (kind, loader) in raw_vault.LOADERS.items():
+        first = loader(getattr(one, kind))
+        expected = first.unionByName(loader(getattr(two, kind), first))
+        assert sorted(map(repr, wh.store.read(name).collect())) == sorted(map(repr, expected.collect())), name
 
 
-def test_merge_without_changes_writes_no_new_table(spark, scratch):
+def test_undone_batch_leaves_no_trace(spark, loaded):
+    wh, first = loaded
+    both = _contents(wh)
+    for _ in range(2):
+        wh.undo("2")
+        assert _contents(wh) == first
+    wh.load(jobs.feed_sources(spark, data_dir("sf0.001"), "2"))
+    stamped = {"sat_eff_customer_order", "pit_customer"}
+    again = _contents(wh)
+    assert {t: r for t, r in again.items() if t not in stamped} == {t: r for t, r in both.items() if t not in stamped}
+    assert all(len(again[t]) == len(both[t]) for t in stamped)
+
+
+def test_erased_customers_leave_only_keys_and_stay_out(spark, scratch):
+    source, wh = data_dir("sf0.001"), Warehouse(TableStore(spark, scratch))
+    wh.load(jobs.feed_sources(spark, source, "1"))
+    hub = wh.store.read("hub_customer")
+    gone = hub.orderBy("customer_id").limit(4).select("customer_id")
+    ids = [r.customer_id for r in gone.collect()]
+    keys = [r.customer_pk for r in hub.where(F.col("customer_id").isin(ids)).collect()]
+    others = {t: df.where(~F.col("customer_pk").isin(keys)).count() for t, df in wh.tables().items() if "customer_pk" in df.columns}
+    assert sum(wh.erase(gone.union(spark.range(-9, -8))).values()) > 0
+    assert not any(wh.erase(gone).values())
+    for name, df in wh.tables().items():
+        if "customer_pk" in df.columns:
+            assert df.where(~F.col("customer_pk").isin(keys)).count() == others[name], name
+        if name.startswith("sat_customer_") and name != EFFECTIVITY:
+            assert df.where(F.col("customer_pk").isin(keys)).isEmpty() and wh.store.stored_rows(name) == df.count()
+    rows = wh.store.read("dim_customer").where(F.col("customer_pk").isin(keys)).collect()
+    assert len(rows) == len(keys) and all(r.name is None and r.address is None for r in rows)
+    wh.load(jobs.feed_sources(spark, source, "2"))
+    assert wh.store.read("sat_customer_var").where(F.col("customer_pk").isin(keys)).isEmpty()
+
+
+def test_snapshots_notice_edits_deletions_and_returns(spark, scratch):
     store = TableStore(spark, scratch)
-    rows = spark.createDataFrame([("l", DAY(2024, 1, 1), True)],
-                                 "link_customer_order_pk string, start_date date, is_current boolean")
-    store.replace("sat_eff_customer_order", rows)
-    versions = store._versions("sat_eff_customer_order")
-    assert merge_intervals(store, rows.limit(0)).count() == 1
-    assert store._versions("sat_eff_customer_order") == versions
-    assert merge_intervals(store, rows.withColumn("is_current", F.lit(False))).first().is_current is False
+    days = [DAY(2024, m, 1) for m in range(1, 6)]
+    snapshots = [{1: "a", 2: "x", 3: None}, {1: "b", 2: "x", 3: None}, {1: "a", 3: "y"}, {1: "a", 2: "x", 3: "y"}, {}]
+    for day, rows in zip(days, snapshots):
+        for _ in range(2):
+            history = load_snapshot(store, "h", spark.createDataFrame(list(rows.items()), "id long, v string"), day, "id", ["v"])
+    end = DAY(9999, 12, 31)
+    assert sorted(map(tuple, history.collect()), key=lambda r: (r[0], r[2])) == [
+        (1, "a", days[0], days[1], "changed"), (1, "b", days[1], days[2], "changed"), (1, "a", days[2], days[4], "deleted"),
+        (2, "x", days[0], days[2], "deleted"), (2, "x", days[3], days[4], "deleted"),
+        (3, None, days[0], days[2], "changed"), (3, "y", days[2], days[4], "deleted")]
+    assert history.where(F.col("valid_to") == F.lit(end)).isEmpty()
+    with pytest.raises(ValueError):
+        load_snapshot(store, "h", spark.createDataFrame([], "id long, v string"), days[0], "id", ["v"])
+
+
+def test_orphans_are_counted_once_per_row_and_key(spark):
+    child = spark.createDataFrame([("a",), ("b",), ("b",), (None,), ("c",)], "k string")
+    parent = spark.createDataFrame([("a",), ("a",), (None,)], "p string")
+    report = quality.check_relationships({"c": child, "p": parent, "e": child.limit(0)}, [("c", "k", "p", "p"), ("e", "k", "p", "p")])
+    assert {tuple(r) for r in report.collect()} == {("c", "k", "p", 3, 2), ("e", "k", "p", 0, 0)}
 
 
 def test_refresh_equals_a_full_load_and_touches_one_table(spark, scratch):
@@ -59,12 +153,12 @@ def test_refresh_equals_a_full_load_and_touches_one_table(spark, scratch):
     wh = Warehouse(TableStore(spark, scratch))
     wh.load(jobs.feed_sources(spark, source, "1"))
     wh.load(jobs.feed_sources(spark, source, "2"))
-    other = wh.store._folders("hub_order")
+    other = wh.store.version("hub_order")
     everything = jobs.feed_sources(spark, source)
     refreshed = wh.refresh("sat_order_status", everything)
     full = raw_vault.sat_order_status(everything.orders)
     assert refreshed.exceptAll(full).isEmpty() and full.exceptAll(refreshed).isEmpty()
-    assert wh.store._folders("hub_order") == other and "dim_customer" not in INCREMENTAL
+    assert wh.store.version("hub_order") == other and "dim_customer" not in INCREMENTAL
     with pytest.raises(ValueError):
         wh.refresh("no_such_table", everything)
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from vaultline import HIGH_DATE
 from vaultline.functions.dates import date_parts, date_spine, weekday_name
+from vaultline.functions.hashing import hash_entity
 from vaultline.operators.temporal import high_water_mark, hwm_filter, latest_per_key, top_per_key
 
 PK = "customer_pk"
@@ -184,6 +185,22 @@ def product_dimension(hub: DataFrame, sat: DataFrame, lines: DataFrame) -> DataF
                     "min_price", "max_price", "avg_price"))
 
 
+def fct_order_lines(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """Order line fact: the newest copy of every staged line, with customer and date of the order's newest copy.
+
+    Lines whose order was never sent stay, with NULLs.  ``net_price`` is exact.
+    """
+    newest = top_per_key(lines.withColumn("order_pk", hash_entity("order_id", "record_source")),
+                         ["order_pk", "l_linenumber"], [F.col("extracted_at").desc()])
+    current = top_per_key(orders.select("order_pk", PK, "order_date", "extracted_at"), ["order_pk"],
+                          [F.col("extracted_at").desc()]).drop("extracted_at")
+    return newest.join(current, "order_pk", "left").select(
+        "order_pk", F.col("l_linenumber").alias("line_number"), "part_pk", "part_id", PK, "order_date",
+        F.col("l_quantity").alias("quantity"), F.col("l_extendedprice").alias("extended_price"),
+        F.col("l_discount").alias("discount"),
+        (F.col("l_extendedprice") * (1 - F.col("l_discount"))).cast("decimal(26,4)").alias("net_price"))
+
+
 def current_line_versions(lines: DataFrame) -> DataFrame:
     """The newest copy of each order line (greatest extraction time)."""
     return top_per_key(lines, ["order_id", "l_linenumber"], [F.col("extracted_at").desc(),

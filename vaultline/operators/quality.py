@@ -44,6 +44,23 @@ def check_suite(tables: Mapping[str, DataFrame], not_null: Mapping[str, Sequence
     return reduce(DataFrame.unionByName, parts)
 
 
+def check_relationships(tables: Mapping[str, DataFrame], relationships: Sequence[tuple[str, str, str, str]]) -> DataFrame:
+    """One row per relationship (table, column, parent table, parent column) with its orphans.
+
+    ``orphan_rows`` counts the referring rows whose value is not NULL and not in the
+    parent's column, ``orphan_keys`` their different values.  Values are counted
+    before they meet the parent, so a key with many rows travels as one.
+    """
+    parts = []
+    for table, column, parent, parent_column in relationships:
+        values = tables[table].where(F.col(column).isNotNull()).groupBy(F.col(column).alias("value")).agg(F.count("*").alias("n"))
+        orphans = values.join(tables[parent].select(F.col(parent_column).alias("value")), "value", "left_anti")
+        parts.append(orphans.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("orphan_rows"), F.count("*").alias("orphan_keys"))
+                     .select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
+                             F.lit(parent).alias("parent_table"), "orphan_rows", "orphan_keys"))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def audit_order_fact(fact: DataFrame, current: DataFrame) -> DataFrame:
     """The (order, customer) pairs where the stored fact and the current orders disagree.
 

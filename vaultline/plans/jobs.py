@@ -20,6 +20,7 @@ from vaultline import LOW_DATE
 from vaultline.functions.dates import utc_date
 from vaultline.functions.hashing import hash_diff, hash_entity
 from vaultline.operators import marts, quality, vault
+from vaultline.operators.master import master_records
 from vaultline.operators.merge import schema_ignore as keep_stored_schema
 from vaultline.operators.merge import upsert
 from vaultline.operators.temporal import derive_load_date, top_per_key
@@ -402,6 +403,26 @@ def sat_order_line(spark: SparkSession, source_dir: str) -> DataFrame:
         raw_vault.VERSION_ORDER))
 
 
+def fct_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every order line with its product, customer, order date and amounts, corrections included."""
+    return _store(spark, "fct_order_lines").replace(
+        "fct_order_lines", marts.fct_order_lines(staged_lines(spark, source_dir), staged_orders(spark, source_dir)))
+
+
+def customer_master(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One master record per customer number; also stores which hub keys it stands for."""
+    customers, store = staged_customers(spark, source_dir), _store(spark, "customer_master")
+    masters = store.replace("customer_master", master_records(
+        customers, "customer_id", "customer_pk",
+        ["customer_name", "mkt_segment", "customer_address", "customer_phone", "account_balance", "nation_id"]))
+    hubs = customers.select("customer_pk", "customer_id", "record_source").distinct()
+    store.replace("link_customer_master", hubs.join(masters.select("customer_id", "master_pk"), "customer_id")
+                  .select("customer_pk", "master_pk", "record_source"))
+    return masters.select("customer_id", "master_pk", "source_count", F.col("customer_name").alias("name"), "mkt_segment",
+                          F.col("customer_address").alias("address"), F.col("customer_phone").alias("phone"),
+                          F.col("account_balance").alias("acct_balance"), "nation_id")
+
+
 def dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
     """Calendar of all years in which the feed's orders were placed."""
     first, last = (read_feed(spark, source_dir, "order_extract")

@@ -83,10 +83,11 @@ class Part:
 
 @dataclass(frozen=True)
 class Version:
-    """A table's schema and the folders that make it up."""
+    """A table's schema, the folders that make it up, and the number of the version that it came from."""
 
     schema: StructType
     parts: list[Part]
+    base: int = -1
 
 
 class TableStore:
@@ -125,7 +126,7 @@ class TableStore:
         finally:
             stream.close()
         entry = json.loads(text)
-        return Version(StructType.fromJson(entry["schema"]), [Part(**part) for part in entry["parts"]])
+        return Version(StructType.fromJson(entry["schema"]), [Part(**part) for part in entry["parts"]], entry["base"])
 
     def version(self, name: str) -> Version | None:
         """What the table is made of now, or None when no write of it was ever completed."""
@@ -139,7 +140,8 @@ class TableStore:
         number = self._newest(name) + 1
         draft, fs = _hadoop_path(self.spark, f"{self.path(name)}/_versions/draft-{new_load_id()}")
         stream = fs.create(draft)
-        stream.write(json.dumps({"schema": version.schema.jsonValue(), "parts": [asdict(p) for p in version.parts]}).encode())
+        stream.write(json.dumps({"schema": version.schema.jsonValue(), "parts": [asdict(p) for p in version.parts],
+                                 "base": version.base}).encode())
         stream.close()
         final, _ = _hadoop_path(self.spark, self._version_path(name, number))
         if fs.exists(final) or not fs.rename(draft, final):
@@ -209,7 +211,7 @@ class TableStore:
         added = [self._write(name, df, batch, label) for df, label in frames]
         schema = schema or (version.schema if version else StructType.fromJson(frames[0][0].schema.jsonValue()))
         kept = [p for p in version.parts if not drops(p)] if version else []
-        self._publish(name, Version(schema, kept + added))
+        self._publish(name, Version(schema, kept + added, self._newest(name)))
         return self.read_parts(name, schema, added)
 
     def append(self, name: str, delta: DataFrame, batch: str = "", follow_schema: bool = False) -> DataFrame:
@@ -233,14 +235,13 @@ class TableStore:
         """
         if not self.holds(name, batch):
             return
-        now = {p.batch for p in self.version(name).parts}
-        for number in range(self._newest(name) - 1, -1, -1):
-            earlier = self._read_version(name, number)
-            if all(p.batch != batch for p in earlier.parts):
-                break
-        else:
-            raise LookupError(f"table {name} had no content before batch {batch}, or it was removed")
-        later = now - {p.batch for p in earlier.parts} - {batch}
+        earlier, later = self.version(name), set()
+        while any(p.batch == batch for p in earlier.parts):
+            later |= {p.batch for p in earlier.parts}
+            if earlier.base < 0:
+                raise LookupError(f"table {name} had no content before batch {batch}")
+            earlier = self._read_version(name, earlier.base)
+        later -= {batch, *(p.batch for p in earlier.parts)}
         if later:
             raise ValueError(f"undo {sorted(later)} first: loaded into {name} after {batch}")
         for part in earlier.parts:
