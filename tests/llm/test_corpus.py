@@ -144,13 +144,46 @@ def test_components_of_chains_and_stars(spark):
     assert found == {i: 0 for i in range(1, 41)} | {i: 100 for i in range(101, 160)}
 
 
+def similarity(a, b):
+    """Words that two sequences share in order, of all words of both, by a full table of alignments."""
+    row = np.zeros(len(b) + 1, np.int64)
+    for word in a:
+        row[1:] = np.maximum.accumulate(np.where(b == word, row[:-1] + 1, row[1:]))
+    return row[-1] / (len(a) + len(b) - row[-1])
+
+
+def test_edited_copies_are_found(spark):
+    """Made-up texts with a twentieth of their words replaced, and short ones with one word changed."""
+    rng, rows = random.Random(8), []
+    for n in [9, 12, 15, 20, 40, 80, 150, 300, 600, 1200] * 10:
+        base = [w + str(rng.randint(0, 99)) for w in sentence(rng, "en", n).split(" ")]
+        edited = list(base)
+        for at in rng.sample(range(n), max(1, n // 20)):
+            edited[at] = rng.choice(SYLLABLES["fr"])
+        rows += [(len(rows), " ".join(base)), (len(rows) + 1, " ".join(edited))]
+    found = by_id(near_dedup.near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert sum(found[i + 1].class_id == i for i in range(0, len(rows), 2)) >= 98
+    assert all(found[i].class_id == i for i in range(0, len(rows), 2))
+
+
+def test_alignment_equals_the_full_table():
+    rng = np.random.default_rng(4)
+    for _ in range(300):
+        a = rng.integers(0, 60, rng.integers(1, 120)).astype(np.uint64)
+        b = np.delete(a, rng.integers(0, len(a), rng.integers(0, 1 + len(a) // 8)))
+        b = np.insert(b, rng.integers(0, len(b) + 1, rng.integers(0, 9)), 7)
+        b[rng.integers(0, len(b) or 1, len(b) // 20)] = 99
+        if abs(similarity(a, b) - 0.8) > 0.03:
+            assert near_dedup.aligned(a, b) == (similarity(a, b) >= 0.8)
+
+
 def test_near_copies_match_all_pairs(docs, empty):
     rows = corpus()
-    sets = [set(near_dedup.labelled_shingles(near_dedup.word_hashes([r[1]])[0]).tolist()) for r in rows]
+    words = [near_dedup.word_hashes([r[1]])[0] for r in rows]
     label = list(range(len(rows)))
-    for i, a in enumerate(sets):
-        for j, b in enumerate(sets[:i]):
-            if a and b and len(a & b) >= 0.8 * len(a | b):
+    for i, a in enumerate(words):
+        for j, b in enumerate(words[:i]):
+            if len(a) and len(b) and similarity(a, b) >= 0.8:
                 low, high = sorted((label[i], label[j]))
                 label = [low if x == high else x for x in label]
     assert {i: r.class_id for i, r in by_id(near_dedup.near_duplicate_classes(docs)).items()} == dict(enumerate(label))
@@ -286,6 +319,6 @@ def test_texts_in_unknown_scripts_are_dropped(spark):
 def test_short_similar_texts_always_share_a_bucket():
     rng = np.random.default_rng(5)
     for words in rng.integers(1, 1 << 62, (3000, 9)).astype(np.uint64):
-        long, short = (near_dedup.labelled_shingles(x) for x in (words, words[:-1]))
+        long, short = words, words[:-1]
         assert near_dedup.aligned(long, short)
         assert np.intersect1d(near_dedup.bucket_keys(long), near_dedup.bucket_keys(short)).size

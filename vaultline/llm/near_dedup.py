@@ -1,15 +1,15 @@
 """Near duplicates: Order MinHash finds candidates, banded alignment verifies them.
 
-Texts are compared as sequences of five-word shingles, in lower case and
-without punctuation.  Two texts are similar when the shingles that they share
-in the same order are at least 0.8 of all shingles of both.
+Texts are compared as sequences of words, in lower case and without
+punctuation.  Two texts are similar when the words that they share in the same
+order are at least 0.8 of all words of both, shared ones counted once.  Up to a
+tenth of the words of a text may so be replaced.
 """
 
 from __future__ import annotations
 
 import hashlib
 from bisect import bisect_left
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -22,9 +22,17 @@ from vaultline.llm.components import components
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 
-#: Each of the sketches keeps this many shingles in text order.  Similar texts agree in a sketch with a
-#: probability of about 0.8 ** 4, so they miss each other in all 24 about three times in a million.
-SKETCHES, SKETCH_SHINGLES = 24, 4
+#: Each of the sketches keeps this many shingles in text order.  Where a twentieth of the words was replaced, about
+#: 0.6 of all shingles are shared and the texts miss each other in all 24 about once in 500 times; where a tenth was,
+#: about once in six.
+SKETCHES, SKETCH_SHINGLES = 24, 3
+
+#: Texts of up to this many words also have a bucket key for each word left out, since one changed word may break most
+#: of their shingles.
+SHORT_WORDS = 24
+
+#: Longer stretches than this without a common run of five words count as different, whatever words they share.
+GAP_WORDS = 50
 
 #: Sketches that suffice to connect large groups of copies, before all are used for what is left.
 FIRST_SKETCHES = 3
@@ -33,9 +41,9 @@ FIRST_SKETCHES = 3
 NEIGHBOURS, BLOCK_DOCUMENTS = 4, 256
 
 
-def labelled_shingles(words: np.ndarray) -> np.ndarray:
-    """A hash of every run of five words and of how often it stood in the text before; a shorter text is one run."""
-    k = min(SHINGLE_WORDS, len(words))
+def labelled_shingles(words: np.ndarray, size: int = SHINGLE_WORDS) -> np.ndarray:
+    """A hash of every run of ``size`` words and of how often it stood in the text before; a shorter text is one run."""
+    k = min(size, len(words))
     if not k:
         return words
     shingles = np.zeros(len(words) - k + 1, np.uint64)
@@ -65,43 +73,91 @@ def order_min_hashes(shingles: np.ndarray) -> np.ndarray:
     return np.concatenate(keys)
 
 
-def bucket_keys(shingles: np.ndarray) -> np.ndarray:
-    """The keys of all sketches; of five shingles or fewer also one for each four of them in order.
+def bucket_keys(words: np.ndarray) -> np.ndarray:
+    """The keys of all sketches of a text; of a short one also its own key and one for each word left out.
 
-    Texts of four and of five shingles can be just similar enough and yet differ in all sketches.
+    Short texts that differ in one word, added, left out or replaced, so always share a key.
     """
-    keys = order_min_hashes(shingles)
-    if not SKETCH_SHINGLES <= len(shingles) <= SKETCH_SHINGLES + 1:
+    keys = order_min_hashes(labelled_shingles(words))
+    if len(words) > SHORT_WORDS:
         return keys
-    sets = shingles[np.array(list(combinations(range(len(shingles)), SKETCH_SHINGLES)))]
-    extra = np.zeros(len(sets), np.uint64)
-    for i in range(SKETCH_SHINGLES):
-        extra = mixed(extra + sets[:, i])
-    return np.concatenate([keys, extra])
+    fewer = [words, *(np.delete(words, i) for i in range(len(words)) if len(words) > 1)]
+    return np.concatenate([keys, np.unique(np.array([_sequence_hash(x) for x in fewer], np.uint64))])
+
+
+def _sequence_hash(words: np.ndarray) -> np.uint64:
+    return mixed(np.bitwise_xor.reduce(mixed(words + mixed(np.arange(1, len(words) + 1, dtype=np.uint64))), keepdims=True))[0]
+
+
+def _ascending(i: np.ndarray, j: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The longest chain of matches (i, j), given in order of i, that ascends in j too."""
+    if (np.diff(j) > 0).all():
+        return i, j
+    ends, last, before = [], [], np.full(len(j), -1)
+    for k, x in enumerate(j.tolist()):
+        at = bisect_left(ends, x)
+        ends[at:at + 1], last[at:at + 1] = [x], [k]
+        before[k] = last[at - 1] if at else -1
+    chain = [last[-1]]
+    while before[chain[-1]] >= 0:
+        chain.append(before[chain[-1]])
+    return i[chain[::-1]], j[chain[::-1]]
+
+
+def _common_in_order(a: list[int], b: list[int]) -> int:
+    """Length of the longest common subsequence of two short word sequences."""
+    best = [0] * (len(b) + 1)
+    for x in a:
+        corner = 0
+        for k, y in enumerate(b, 1):
+            corner, best[k] = best[k], corner + 1 if x == y else max(best[k], best[k - 1])
+    return best[-1]
+
+
+def shared_words(a: np.ndarray, b: np.ndarray, band: int) -> int:
+    """Words that ``a`` and ``b`` share in order, at most ``band`` places apart.
+
+    Common runs of five words anchor the alignment; the stretches between
+    them, up to a limit, are aligned word by word.
+    """
+    m = min(len(a), len(b))
+    differs = np.flatnonzero(a[:m] != b[:m])
+    start = int(differs[0]) if len(differs) else m
+    a, b, m = a[start:], b[start:], m - start
+    differs = np.flatnonzero(a[len(a) - m:] != b[len(b) - m:])
+    end = m - 1 - int(differs[-1]) if len(differs) else m
+    a, b = a[:len(a) - end], b[:len(b) - end]
+    shared = start + end
+    i = j = np.zeros(0, np.int64)
+    if min(len(a), len(b)) >= SHINGLE_WORDS:
+        _, i, j = np.intersect1d(labelled_shingles(a), labelled_shingles(b), assume_unique=True, return_indices=True)
+        order = np.argsort(i)
+        i, j = i[order], j[order]
+        near = np.abs(i - j) <= band
+        i, j = _ascending(i[near], j[near])
+    first = np.flatnonzero((np.diff(i, prepend=-2) != 1) | (np.diff(j, prepend=-2) != 1))
+    sizes = np.diff(first, append=len(i)) + SHINGLE_WORDS - 1
+    at_a = at_b = 0
+    for x, y, size in [*zip(i[first].tolist(), j[first].tolist(), sizes.tolist()), (len(a), len(b), 0)]:
+        skip = max(at_a - x, at_b - y, 0)
+        if skip > size:
+            continue
+        x, y = x + skip, y + skip
+        if 0 < x - at_a <= GAP_WORDS and 0 < y - at_b <= GAP_WORDS:
+            shared += _common_in_order(a[at_a:x].tolist(), b[at_b:y].tolist())
+        shared += size - skip
+        at_a, at_b = x + size - skip, y + size - skip
+    return shared
 
 
 def aligned(a: np.ndarray, b: np.ndarray, similarity: float = SIMILARITY) -> bool:
-    """Whether the shingles that ``a`` and ``b`` share in order reach the similarity.
+    """Whether the words that ``a`` and ``b`` share in order reach the similarity.
 
-    Similar texts differ by a limited number of insertions and deletions, so
-    only matches in that band around the diagonal count.  A labelled shingle
-    occurs once in a text, so the best alignment is the longest chain of
-    matches that ascends in both.
+    Similar texts differ by a limited number of words added and left out, so
+    only matches in that band around the diagonal count.
     """
     least = similarity * (len(a) + len(b)) / (1 + similarity) - 1e-9
-    if min(len(a), len(b)) < least:
-        return False
-    _, i, j = np.intersect1d(a, b, assume_unique=True, return_indices=True)
-    j = j[np.argsort(i)][np.abs(np.sort(i) - j[np.argsort(i)]) <= len(a) + len(b) - 2 * least]
-    if len(j) < least:
-        return False
-    if (np.diff(j) > 0).all():
-        return True
-    chain: list[int] = []
-    for x in j.tolist():
-        at = bisect_left(chain, x)
-        chain[at:at + 1] = [x]
-    return len(chain) >= least
+    return min(len(a), len(b)) >= least and shared_words(a, b, int(len(a) + len(b) - 2 * least)) >= least
 
 
 def _sketches(batches):
@@ -109,10 +165,8 @@ def _sketches(batches):
         words, sizes = word_hashes(batch.column("text").to_pylist())
         rows = []
         for key, own in zip(batch.column("doc_id").to_pylist(), np.split(words, np.cumsum(sizes)[:-1])):
-            shingles = labelled_shingles(own)
-            if len(shingles):
-                rows.append((key, hashlib.md5(own.tobytes()).digest(), len(shingles),
-                             bucket_keys(shingles).view(np.int64)))
+            if len(own):
+                rows.append((key, hashlib.md5(own.tobytes()).digest(), len(own), bucket_keys(own).view(np.int64)))
             else:
                 rows.append((key, None, 0, []))
         yield pa.record_batch([pa.array(x, t) for x, t in zip(zip(*rows), _KINDS)], ["doc_id", "words", "n", "keys"])
@@ -124,8 +178,8 @@ _KINDS = [pa.int64(), pa.binary(), pa.int64(), pa.list_(pa.int64())]
 def _bodies(batches):
     for batch in slices(batches, "text"):
         words, sizes = word_hashes(batch.column("text").to_pylist())
-        shingles = [labelled_shingles(own).tobytes() for own in np.split(words, np.cumsum(sizes)[:-1])]
-        yield pa.record_batch([batch.column("doc_id"), pa.array(shingles, pa.binary())], ["doc_id", "shingles"])
+        bodies = [own.tobytes() for own in np.split(words, np.cumsum(sizes)[:-1])]
+        yield pa.record_batch([batch.column("doc_id"), pa.array(bodies, pa.binary())], ["doc_id", "body"])
 
 
 def _verified(batches):
@@ -137,7 +191,7 @@ def _verified(batches):
 
 def _links(pairs: DataFrame, bodies: DataFrame) -> DataFrame:
     """The pairs (a, b) whose texts are similar."""
-    of = lambda key, name: bodies.select(F.col("doc_id").alias(key), F.col("shingles").alias(name))
+    of = lambda key, name: bodies.select(F.col("doc_id").alias(key), F.col("body").alias(name))
     return pairs.join(of("a", "x"), "a").join(of("b", "y"), "b").mapInArrow(_verified, "a long, b long")
 
 
@@ -150,8 +204,8 @@ def _pairs(members: DataFrame, nearest: int, furthest: int) -> DataFrame:
         F.least("a", "doc_id").alias("a"), F.greatest("a", "doc_id").alias("b")).distinct()
 
 
-def shared_shingles(documents: list[np.ndarray]) -> np.ndarray:
-    """How many shingles each two of the documents share, as a matrix."""
+def shared_counts(documents: list[np.ndarray]) -> np.ndarray:
+    """How many labelled words each two of the documents share, as a matrix."""
     row = np.repeat(np.arange(len(documents)), [len(x) for x in documents])
     _, column, times = np.unique(np.concatenate(documents), return_inverse=True, return_counts=True)
     row, column = row[times[column] > 1], column[times[column] > 1]
@@ -169,8 +223,8 @@ def shared_shingles(documents: list[np.ndarray]) -> np.ndarray:
 def _compare_block(table: pa.Table) -> pa.Table:
     """Links between the documents of two blocks of a bucket, or within one."""
     ids, classes = (table.column(c).to_numpy() for c in ("doc_id", "class_id"))
-    texts = [np.frombuffer(x, np.uint64) for x in table.column("shingles").to_pylist()]
-    sizes, shared = np.array([len(x) for x in texts]), shared_shingles(texts)
+    texts = [np.frombuffer(x, np.uint64) for x in table.column("body").to_pylist()]
+    sizes, shared = np.array([len(x) for x in texts]), shared_counts([labelled_shingles(x, 1) for x in texts])
     enough = shared * (1 + SIMILARITY) >= SIMILARITY * (sizes[:, None] + sizes) - 1e-3
     links = [(ids[i], ids[j]) for i, j in np.argwhere(np.triu(enough & (classes[:, None] != classes), 1))
              if aligned(texts[i], texts[j])]
@@ -183,7 +237,7 @@ def _block_links(members: DataFrame, bodies: DataFrame) -> DataFrame:
     cells = members.select("key", "doc_id", "class_id", block.alias("own"), F.explode(F.sequence(F.lit(0), last)).alias("other"))
     return (cells.join(bodies, "doc_id")
             .select("key", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
-                    "doc_id", "class_id", "shingles")
+                    "doc_id", "class_id", "body")
             .groupBy("key", "low", "high").applyInArrow(_compare_block, "a long, b long"))
 
 
@@ -209,7 +263,7 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     members = written(numbered(buckets, ["key"], ["random", "doc_id"], "place").drop("random"), "members")
     bodies = written(docs.select(F.col("doc_id").cast("long"), "text")
                      .join(members.select("doc_id").distinct(), "doc_id", "left_semi")
-                     .mapInArrow(_bodies, "doc_id long, shingles binary"), "shingles")
+                     .mapInArrow(_bodies, "doc_id long, body binary"), "bodies")
 
     own = members.where(F.col("sketch") < FIRST_SKETCHES).withColumn("class_id", F.col("doc_id"))
     classes = components(_links(_pairs(own, 1, 1), bodies))
