@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from tests.conftest import data_dir
 from vaultline.llm import (chat, decontaminate, exact_dedup, huffman, language, near_dedup, ngram_lm, packing, quality,
                            sharding, token_files)
 from vaultline.llm.components import components
@@ -213,16 +214,28 @@ def test_benchmark_passages(spark, docs, empty):
             (4, item[: len(item) // 2 + 80]), (5, "")]
     bench = spark.createDataFrame([(7, item), (8, None), (9, "the")], "item_id long, text string")
     found = decontaminate.benchmark_passages(spark.createDataFrame(rows, "doc_id long, text string"), bench).collect()
-    assert {(r.doc_id, r.item_id) for r in found} == {(0, 7), (1, 7), (4, 7)}
+    whole_word = {(i, 9) for i, text in rows if re.search(r"\bthe\b", (text or "").lower())}
+    assert {(r.doc_id, r.item_id) for r in found} == {(0, 7), (1, 7), (4, 7)} | whole_word
     assert decontaminate.drop_contaminated(docs, bench).count() == docs.count()
     assert decontaminate.benchmark_passages(empty, bench).count() == 0
     assert decontaminate.benchmark_passages(docs, bench.limit(0)).count() == 0
 
 
+def test_short_items_are_found(spark):
+    """Made-up questions: very short ones match as whole words, longer ones also with an edit in each tenth."""
+    bench = spark.createDataFrame([(1, "2 + 2?"), (2, "Name the capital"), (3, "Who wrote the old poem of Troy?")],
+                                  "item_id long, text string")
+    rows = [(0, "so 2 + 2 is"), (1, "12 + 2 is"), (2, "now nome the capital, please"), (3, "who wrqte the old pxem of trqy"),
+            (4, "name a capitol")]
+    found = decontaminate.benchmark_passages(spark.createDataFrame(rows, "doc_id long, text string"), bench).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(0, 1), (2, 2), (3, 3)}
+    assert {(r.start, r.end, r.edits) for r in found if r.item_id == 1} == {(3, 6, 0)}
+
+
 def test_any_part_of_an_item_is_found():
     rng = random.Random(12)
     items = [(i, sentence(rng, "en", 80)) for i in range(20)]
-    index = decontaminate.PassageIndex(items)
+    index = decontaminate.PassageIndex(items, 8)
     for item, text in items:
         for start in range(0, len(text) - 100, 17):
             around = sentence(rng, "fr", 40), sentence(rng, "fr", 40)
@@ -237,7 +250,7 @@ def test_items_with_replaced_words_are_found():
     rng = random.Random(13)
     for i in range(100):
         words = sentence(rng, "en", 24).split(" ")
-        index = decontaminate.PassageIndex([(i, " ".join(words))])
+        index = decontaminate.PassageIndex([(i, " ".join(words))], 8)
         at = rng.choice([k for k, word in enumerate(words) if 7 <= len(word) <= 10])
         words[at] = "".join(rng.choices("vwxyz", k=len(words[at])))
         text = f"{sentence(rng, 'fr', 30)} {' '.join(words)} {sentence(rng, 'fr', 30)}"
@@ -297,7 +310,7 @@ def test_languages_and_spans(spark, docs, empty):
     unknown = language.LanguageModel.fit(empty)
     assert {r.lang_pred for r in language.identify_languages(docs, unknown).collect()} == {"und"}
     assert language.identify_languages(empty, model).count() == 0
-    assert language.drop_unreadable(docs).columns == docs.columns
+    assert language.label_readable(docs).columns == docs.columns
 
 
 def test_rare_languages_are_learned_and_copies_count_once(spark):
@@ -313,7 +326,7 @@ def test_rare_languages_are_learned_and_copies_count_once(spark):
 def test_texts_in_unknown_scripts_are_dropped(spark):
     rows = [(1, "the thing", "en"), (2, "это слово", None), (3, "это the", None), (4, "12 !", "en"), (5, None, "en")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
-    assert {r.doc_id for r in language.drop_unreadable(docs).collect()} == {1, 3}
+    assert {r.doc_id for r in language.label_readable(docs).collect()} == {1, 3}
 
 
 def test_short_similar_texts_always_share_a_bucket():
@@ -322,3 +335,34 @@ def test_short_similar_texts_always_share_a_bucket():
         long, short = words, words[:-1]
         assert near_dedup.aligned(long, short)
         assert np.intersect1d(near_dedup.bucket_keys(long), near_dedup.bucket_keys(short)).size
+
+
+def test_texts_without_language_labels_stay(spark):
+    rows = [(1, "an ordinary text", None, 5), (2, "\u043e\u0431\u044b\u0447\u043d\u044b\u0439", None, 6), (3, "12 \u00bd \u00b2", None, 7), (4, None, None, 8)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, readable long")
+    assert {r.doc_id for r in language.label_readable(docs).collect()} == {1, 2}
+
+
+def test_numerals_are_no_letters_and_missing_labels_are_filled(spark):
+    rng = random.Random(6)
+    rows = [(i, sentence(rng, lang, 60), lang if i % 5 else None) for i, lang in enumerate(["en", "fr"] * 50)]
+    docs = spark.createDataFrame([*rows, (100, "\u00bd \u00b2 \u2167", None)], "doc_id long, text string, lang string")
+    found = by_id(language.label_readable(docs))
+    assert {i: r.lang for i, r in found.items()} == {i: ["en", "fr"][i % 2] for i in range(100)}
+    assert by_id(language.identify_languages(docs, language.LanguageModel.fit(docs)))[100].lang_pred == "und"
+
+
+def test_most_edited_copies_of_a_corpus_share_a_class(spark):
+    """All pairs of different texts with nine tenths of their words in common, in order."""
+    docs = spark.read.parquet(f"{data_dir('sf0.01')}/documents.parquet")
+    words = {r.doc_id: near_dedup.word_hashes([r.text])[0] for r in docs.where("text is not null").collect()}
+    counts, classes = {i: Counter(w.tolist()) for i, w in words.items()}, by_id(near_dedup.near_duplicate_classes(docs))
+    order, together = sorted((i for i in words if len(words[i])), key=lambda i: len(words[i])), []
+    for k, i in enumerate(order):
+        for j in order[k + 1:]:
+            most = 0.9 * len(words[j])
+            if len(words[i]) < most:
+                break
+            if (counts[i] & counts[j]).total() >= most and counts[i] != counts[j] and similarity(words[i], words[j]) >= 0.9 / 1.1:
+                together.append(classes[i].class_id == classes[j].class_id)
+    assert together and sum(together) >= 0.9 * len(together), (sum(together), len(together))

@@ -9,6 +9,9 @@ the passages of the item that hold the span.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import chain
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -17,10 +20,12 @@ from pyspark.sql import functions as F
 
 from vaultline.llm.common import mixed, slices
 
-Q = 8
 PASSAGE_CHARS = 100
 EDIT_SHARE = 0.1
-ITEM_CHARS = 12
+
+#: Least characters of an item, and the length of the runs by which it is found.  Within its edits an item keeps at
+#: least one such run.  Shorter items are looked for as whole words, without edits.
+RUNS = {12: 6, 40: 8}
 
 #: Characters of benchmark text that are searched for in one pass over the corpus.
 BLOCK_CHARS = 20_000_000
@@ -43,22 +48,23 @@ def _chars(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
 
 
-def qgrams(chars: np.ndarray) -> np.ndarray:
-    """A hash of each run of eight characters."""
+def qgrams(chars: np.ndarray, q: int) -> np.ndarray:
+    """A hash of each run of ``q`` characters, five to eight."""
     one = chars.astype(np.uint64)
-    if len(one) < Q:
+    if len(one) < q:
         return one[:0]
     four = one[:-3] * np.uint64(0x1000003) ** np.uint64(3)
     for i in (1, 2, 3):
         four += one[i:len(one) - 3 + i] * np.uint64(0x1000003) ** np.uint64(3 - i)
     four = mixed(four)
-    return mixed(four[:-4] + np.uint64(3) * four[4:])
+    return mixed(four[:4 - q] + np.uint64(3) * four[q - 4:])
 
 
 class PassageIndex:
     """The runs of a block of benchmark items, which lie one after the other on a line."""
 
-    def __init__(self, items: list[tuple[int, str]]):
+    def __init__(self, items: list[tuple[int, str]], q: int):
+        self.q = q
         chars = [_chars(text) for _, text in items]
         self.items = [item for item, _ in items]
         self.line = np.concatenate([*chars, np.zeros(PASSAGE_CHARS, np.uint32)])
@@ -67,9 +73,9 @@ class PassageIndex:
         self.width = np.minimum(sizes, PASSAGE_CHARS)
         self.last = self.first + sizes - self.width
         self.budget = (EDIT_SHARE * self.width).astype(np.int64)
-        self.least = np.maximum(1, self.width + 1 - Q * (self.budget + 1))
-        grams = np.concatenate([np.zeros(0, np.uint64), *map(qgrams, chars)])
-        runs = np.maximum(0, sizes - Q + 1)
+        self.least = np.maximum(1, self.width + 1 - q * (self.budget + 1))
+        grams = np.concatenate([np.zeros(0, np.uint64), *(qgrams(x, q) for x in chars)])
+        runs = np.maximum(0, sizes - q + 1)
         of = np.repeat(np.arange(len(items)), runs)
         at = np.arange(len(grams)) + np.repeat(self.first - np.cumsum(runs) + runs, runs)
         order = np.argsort(grams, kind="stable")
@@ -80,7 +86,7 @@ class PassageIndex:
 
     def candidates(self, chars: np.ndarray):
         """Items, the first and last place where a passage may begin on the line, and how far on it begins in ``chars``."""
-        grams = qgrams(chars)
+        grams = qgrams(chars, self.q)
         place = np.flatnonzero(self.seen[grams >> np.uint64(64 - _BITS)])
         if not len(place) or not len(self.grams):
             return
@@ -112,12 +118,12 @@ class PassageIndex:
         until = np.arange(len(at)) + self.least[item] - 1
         inside = until < len(at)
         until = np.where(inside, until, 0)
-        fits = inside & (band[until] == band) & (item[until] == item) & (at[until] - at <= self.width[item] - Q)
+        fits = inside & (band[until] == band) & (item[until] == item) & (at[until] - at <= self.width[item] - self.q)
         band, item, at, until = band[fits], item[fits], at[fits], at[until[fits]]
         new = (np.diff(band, prepend=-2) != 0) | (np.diff(item, prepend=-2) != 0)
         ends = np.roll(new, -1)
         item, band = item[new], band[new]
-        return (item, np.maximum(self.first[item], until[new] + Q - self.width[item]), np.minimum(self.last[item], at[ends]),
+        return (item, np.maximum(self.first[item], until[new] + self.q - self.width[item]), np.minimum(self.last[item], at[ends]),
                 band * (self.budget + 1)[item] - size)
 
     def _nearest(self, chars, item, begin, end, shift, way: int):
@@ -173,16 +179,26 @@ def fewest_edits(passages: np.ndarray, sizes: np.ndarray, regions: np.ndarray) -
     return edits, ends
 
 
-def benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+def whole_phrases(text: str, items: dict[str, list[int]]) -> Iterator[tuple[int, int, int]]:
+    """(item, start, end) of the items that stand in ``text`` as whole words."""
+    words = text.split(" ")
+    starts = np.cumsum([0, *(len(w) + 1 for w in words)]).tolist()
+    for n in {phrase.count(" ") + 1 for phrase in items}:
+        for i in range(len(words) - n + 1):
+            for item in items.get(" ".join(words[i:i + n]), ()):
+                yield item, starts[i], starts[i + n] - 1
+
+
+def benchmark_passages(docs: DataFrame, benchmark: DataFrame, shortest: int = 1) -> DataFrame:
     """doc_id, item_id, start, end and edits of each benchmark item found in a document.
 
     An item counts as found when any 100 of its characters in a row, or all of
-    a shorter item, stand in the text with at most 10 percent of edits; of an
-    item of fewer than 32 characters, eight in a row must also be unchanged.
+    a shorter item, stand in the text with at most 10 percent of edits.  Items
+    of fewer than twelve characters must stand there unchanged, as whole words;
+    those of fewer than ``shortest`` are not looked for.
     Case and punctuation do not matter.  start and end count characters of the text
-    without them, and span all that was found of the item.  Items of fewer
-    than twelve characters are too common to tell a leak from chance and are
-    not searched for, and null texts match nothing.  A large benchmark is
+    without them, and span all that was found of the item.  Null texts, and
+    items without a letter or digit, match nothing.  A large benchmark is
     searched for in blocks, with a pass over the corpus for each.
     """
     spark, names = docs.sparkSession, ["doc_id", "item_id", "start", "end", "edits"]
@@ -192,19 +208,29 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         own = benchmark.where("text is not null").where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
         rows = own.select(F.col("item_id").cast("long"), "text").collect()
         texts = plain(pa.array([row.text for row in rows], pa.string())).to_pylist()
-        shared = spark.sparkContext.broadcast(sorted({(row.item_id, t) for row, t in zip(rows, texts) if len(t) >= ITEM_CHARS}, key=str))
+        shared = spark.sparkContext.broadcast(sorted({(row.item_id, t) for row, t in zip(rows, texts) if len(t) >= shortest}, key=str))
 
         def search(batches, shared=shared):
-            index = PassageIndex(shared.value)
+            least = [*RUNS, float("inf")]
+            groups = [([x for x in shared.value if low <= len(x[1]) < high], RUNS[low]) for low, high in zip(least, least[1:])]
+            indexes = [PassageIndex(items, q) for items, q in groups if items]
+            phrases: dict[str, list[int]] = {}
+            for item, phrase in shared.value:
+                if len(phrase) < least[0]:
+                    phrases.setdefault(phrase, []).append(item)
             for batch in slices(batches, "text"):
                 found: dict[tuple[int, int], tuple[int, int, int]] = {}
                 texts = plain(batch.column("text").fill_null("")).to_pylist()
                 ends = np.cumsum([len(x) + len(_BREAK) for x in texts])
-                for item, start, end, edits in index.matches(_chars(_BREAK.join(texts))):
+                chars = _chars(_BREAK.join(texts))
+                for item, start, end, edits in chain.from_iterable(index.matches(chars) for index in indexes):
                     row = int(np.searchsorted(ends, (start + end) // 2, side="right"))
                     before = int(ends[row]) - len(texts[row]) - len(_BREAK)
                     a, b, e = found.get((row, item), (1 << 62, 0, 1 << 62))
                     found[row, item] = min(a, max(0, start - before)), max(b, end - before), min(e, edits)
+                for row, text in enumerate(texts if phrases else []):
+                    for item, start, end in whole_phrases(text, phrases):
+                        found[row, item] = min(start, found.get((row, item), (start,))[0]), end, 0
                 keys = batch.column("doc_id").to_pylist()
                 rows = [(keys[row], item, *span) for (row, item), span in found.items()]
                 yield pa.record_batch([pa.array([r[k] for r in rows], pa.int64()) for k in range(5)], names)
@@ -218,8 +244,12 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without those that hold a benchmark passage."""
-    found = benchmark_passages(docs, benchmark).select("doc_id").distinct()
+    """``docs`` without those that hold a benchmark passage.
+
+    Items of fewer than twelve characters, such as a single common word, tell no
+    leak from chance and cost no document.
+    """
+    found = benchmark_passages(docs, benchmark, min(RUNS)).select("doc_id").distinct()
     return docs.join(found, "doc_id", "left_anti").select(docs.columns)
 
 

@@ -8,12 +8,14 @@ language then labels the words, so that a text falls into spans.
 from __future__ import annotations
 
 import re
+import unicodedata
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructField, StructType
 
 from vaultline.llm.common import mixed, slices
 
@@ -30,7 +32,10 @@ SCRIPTS = {0x0: "Latin", 0x370: "Greek", 0x400: "Cyrillic", 0x530: "Armenian", 0
            0x1100: "Hangul", 0x1200: "Ethiopic", 0x1780: "Khmer", 0x1E00: "Latin extended", 0x3040: "Kana",
            0x3400: "Han", 0xAC00: "Hangul syllables"}
 
-_WORD = re.compile(r"[^\W\d_]+")
+#: Signs such as fractions and Roman numerals, which regular expressions count as part of words; none lies beyond plane 1.
+_NUMERALS = "".join(chr(c) for c in range(0x20000) if unicodedata.category(chr(c)) in ("Nl", "No"))
+
+_WORD = re.compile(rf"[^\W\d_{_NUMERALS}]+")
 _STARTS = np.array(list(SCRIPTS))
 
 
@@ -131,17 +136,13 @@ class LanguageModel:
         return cls(languages, counts[:, :FEATURES], counts[:, FEATURES:])
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """doc_id, lang_pred, score, spans (lang, words) and readable of every document.
+FOUND = "struct<lang_pred:string,score:double,spans:array<struct<lang:string,words:bigint>>,readable:boolean>"
 
-    lang_pred is the language of most words and score their share.  It is
-    ``und``, with score 0 and no spans, for a text that is null or has no
-    letter, and for every text if the model knows no language.  readable says
-    whether any word is in a script of a known language; other words get the
-    language that is nearest by their letters.
-    """
+
+def with_languages(docs: DataFrame, model: LanguageModel, name: str) -> DataFrame:
+    """``docs`` with what ``identify_languages`` tells of each text in a column ``name``, in one pass without a shuffle."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    kind = pa.struct([("lang", pa.string()), ("words", pa.int64())])
+    span = pa.struct([("lang", pa.string()), ("words", pa.int64())])
 
     def identify(batches):
         model = shared.value
@@ -155,17 +156,31 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
             pred = np.where(sizes > 0, votes.argmax(axis=1), n)
             starts = np.flatnonzero((np.diff(text, prepend=-1) != 0) | (np.diff(labels, prepend=-1) != 0))
             spans = pa.StructArray.from_arrays(
-                [names.take(pa.array(labels[starts])), pa.array(np.diff(starts, append=len(text)))], fields=list(kind))
+                [names.take(pa.array(labels[starts])), pa.array(np.diff(starts, append=len(text)))], fields=list(span))
             ends = np.cumsum(np.bincount(text[starts], minlength=len(sizes)))
-            in_script = model.known.any(axis=0)[words.script][words.which]
+            in_script = (model.known.any(axis=0) | (n == 0))[words.script][words.which]
             readable = np.bincount(np.repeat(np.arange(len(sizes)), words.sizes), in_script, len(sizes)) > 0
-            yield pa.record_batch([batch.column("doc_id"), names.take(pa.array(pred)),
-                                   pa.array(votes.max(axis=1) / np.maximum(sizes, 1)),
-                                   pa.ListArray.from_arrays(pa.array([0, *ends], pa.int32()), spans), pa.array(readable)],
-                                  ["doc_id", "lang_pred", "score", "spans", "readable"])
+            found = pa.StructArray.from_arrays(
+                [names.take(pa.array(pred)), pa.array(votes.max(axis=1) / np.maximum(sizes, 1)),
+                 pa.ListArray.from_arrays(pa.array([0, *ends], pa.int32()), spans), pa.array(readable)],
+                ["lang_pred", "score", "spans", "readable"])
+            yield pa.record_batch([*batch.columns, found], [*batch.schema.names, name])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        identify, "doc_id long, lang_pred string, score double, spans array<struct<lang:string,words:bigint>>, readable boolean")
+    return docs.mapInArrow(identify, StructType([*docs.schema.fields, StructField(name, DataType.fromDDL(FOUND))]))
+
+
+def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """doc_id, lang_pred, score, spans (lang, words) and readable of every document.
+
+    lang_pred is the language of most words and score their share; of languages
+    with equally many words, the first in alphabetical order is taken.  It is
+    ``und``, with score 0 and no spans, for a text that is null or has no
+    letter, and for every text if the model knows no language.  readable says
+    whether any word is in a script of a known language, or whether there is any
+    word if none is known; other words get the language that is nearest by their
+    letters.  Repeated rows come out as often as they went in.
+    """
+    return with_languages(docs.select(F.col("doc_id").cast("long"), "text"), model, "found").select("doc_id", "found.*")
 
 
 def held_out(doc_id: Column) -> Column:
@@ -173,14 +188,20 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string")) % 3 == 1
 
 
-def drop_unreadable(docs: DataFrame) -> DataFrame:
-    """``docs`` without those that have no word in any language known from ``lang``."""
-    found = identify_languages(docs, LanguageModel.fit(docs)).where("not readable").select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti").select(docs.columns)
+def label_readable(docs: DataFrame) -> DataFrame:
+    """``docs`` without texts that have no word in any known language; a missing ``lang`` is filled in.
+
+    Languages are learned from the labelled documents.  Without any label,
+    every text with a word stays, and ``lang`` stays null.
+    """
+    name = "_" * (1 + max(map(len, docs.columns)))  # longer than any other column's name
+    found = with_languages(docs, LanguageModel.fit(docs), name).where(F.col(name)["readable"])
+    label = F.nullif(F.col(name)["lang_pred"], F.lit("und"))
+    return found.withColumn("lang", F.coalesce("lang", label)).select(docs.columns)
 
 
 def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
     """The language of every document, learned from the two thirds that are not held out."""
     docs = spark.read.parquet(f"{source_dir}/documents.parquet")
     model = LanguageModel.fit(docs.where(~F.coalesce(held_out(F.col("doc_id")), F.lit(False))))
-    return identify_languages(docs, model).drop("readable").withColumn("held_out", held_out(F.col("doc_id")))
+    return identify_languages(docs, model).select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score", "spans")
