@@ -10,8 +10,8 @@ from vaultline.llm.token_files import tokenizer_text
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leaves out documents without a word in a known language."""
-    return language.drop_unreadable(docs)
+    """Leaves out documents without a word in a known language, and fills in missing languages."""
+    return language.label_readable(docs)
 
 
 def exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
