@@ -153,6 +153,12 @@ def similarity(a, b):
     return row[-1] / (len(a) + len(b) - row[-1])
 
 
+def run_share(a, b):
+    """Common runs of five words of two sequences, of all runs of both."""
+    one, two = (Counter(zip(*(x[i:].tolist() for i in range(5)))) for x in (a, b))
+    return (one & two).total() / (one | two).total()
+
+
 def test_edited_copies_are_found(spark):
     """Made-up texts with a twentieth of their words replaced, and short ones with one word changed."""
     rng, rows = random.Random(8), []
@@ -174,8 +180,9 @@ def test_alignment_equals_the_full_table():
         b = np.delete(a, rng.integers(0, len(a), rng.integers(0, 1 + len(a) // 8)))
         b = np.insert(b, rng.integers(0, len(b) + 1, rng.integers(0, 9)), 7)
         b[rng.integers(0, len(b) or 1, len(b) // 20)] = 99
-        if abs(similarity(a, b) - 0.8) > 0.03:
-            assert near_dedup.aligned(a, b) == (similarity(a, b) >= 0.8)
+        runs = run_share(a, b) if min(len(a), len(b)) > 24 else 1
+        if abs(similarity(a, b) - 0.8) > 0.03 and abs(runs - 0.3) > 0.03:
+            assert near_dedup.aligned(a, b) == (similarity(a, b) >= 0.8 and runs >= 0.3)
 
 
 def test_near_copies_match_all_pairs(docs, empty):

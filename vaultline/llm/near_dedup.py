@@ -3,7 +3,9 @@
 Texts are compared as sequences of words, in lower case and without
 punctuation.  Two texts are similar when the words that they share in the same
 order are at least 0.8 of all words of both, shared ones counted once.  Up to a
-tenth of the words of a text may so be replaced.
+tenth of the words of a text may so be replaced.  Texts of more than 24 words
+must also share 0.3 of their runs of five words, which sets edited copies apart
+from texts that only use the same words.
 """
 
 from __future__ import annotations
@@ -31,6 +33,9 @@ SKETCHES, SKETCH_SHINGLES = 24, 3
 #: of their shingles.
 SHORT_WORDS = 24
 
+#: Share of common five-word runs that longer texts need; replacing every tenth word leaves about 0.4.
+RUN_SHARE = 0.3
+
 #: Longer stretches than this without a common run of five words count as different, whatever words they share.
 GAP_WORDS = 50
 
@@ -41,9 +46,9 @@ FIRST_SKETCHES = 3
 NEIGHBOURS, BLOCK_DOCUMENTS = 4, 256
 
 
-def labelled_shingles(words: np.ndarray, size: int = SHINGLE_WORDS) -> np.ndarray:
-    """A hash of every run of ``size`` words and of how often it stood in the text before; a shorter text is one run."""
-    k = min(size, len(words))
+def labelled_shingles(words: np.ndarray) -> np.ndarray:
+    """A hash of every run of five words and of how often it stood in the text before; a shorter text is one run."""
+    k = min(SHINGLE_WORDS, len(words))
     if not k:
         return words
     shingles = np.zeros(len(words) - k + 1, np.uint64)
@@ -91,7 +96,7 @@ def _sequence_hash(words: np.ndarray) -> np.uint64:
 
 def _ascending(i: np.ndarray, j: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The longest chain of matches (i, j), given in order of i, that ascends in j too."""
-    if (np.diff(j) > 0).all():
+    if (np.diff(j) > 0).all():  # also if there is none
         return i, j
     ends, last, before = [], [], np.full(len(j), -1)
     for k, x in enumerate(j.tolist()):
@@ -114,50 +119,46 @@ def _common_in_order(a: list[int], b: list[int]) -> int:
     return best[-1]
 
 
-def shared_words(a: np.ndarray, b: np.ndarray, band: int) -> int:
-    """Words that ``a`` and ``b`` share in order, at most ``band`` places apart.
+def aligned(a: np.ndarray, b: np.ndarray, similarity: float = SIMILARITY) -> bool:
+    """Whether the words that ``a`` and ``b`` share in order reach the similarity.
 
-    Common runs of five words anchor the alignment; the stretches between
-    them, up to a limit, are aligned word by word.
+    Similar texts differ by a limited number of words added and left out, so
+    only matches in that band around the diagonal count.  Common runs of five
+    words anchor the alignment; the stretches between them, up to a limit, are
+    aligned word by word if that can still reach the similarity.
     """
-    m = min(len(a), len(b))
-    differs = np.flatnonzero(a[:m] != b[:m])
-    start = int(differs[0]) if len(differs) else m
-    a, b, m = a[start:], b[start:], m - start
-    differs = np.flatnonzero(a[len(a) - m:] != b[len(b) - m:])
-    end = m - 1 - int(differs[-1]) if len(differs) else m
-    a, b = a[:len(a) - end], b[:len(b) - end]
-    shared = start + end
-    i = j = np.zeros(0, np.int64)
-    if min(len(a), len(b)) >= SHINGLE_WORDS:
-        _, i, j = np.intersect1d(labelled_shingles(a), labelled_shingles(b), assume_unique=True, return_indices=True)
-        order = np.argsort(i)
-        i, j = i[order], j[order]
-        near = np.abs(i - j) <= band
-        i, j = _ascending(i[near], j[near])
+    least = similarity * (len(a) + len(b)) / (1 + similarity) - 1e-9
+    if min(len(a), len(b)) < least:
+        return False
+    if min(len(a), len(b)) < SHINGLE_WORDS:
+        return _common_in_order(a.tolist(), b.tolist()) >= least
+    own, other = labelled_shingles(a), labelled_shingles(b)
+    _, i, j = np.intersect1d(own, other, assume_unique=True, return_indices=True)
+    if min(len(a), len(b)) > SHORT_WORDS and len(i) * (1 + RUN_SHARE) < RUN_SHARE * (len(own) + len(other)):
+        return False
+    order = np.argsort(i)
+    i, j = i[order], j[order]
+    near = np.abs(i - j) <= len(a) + len(b) - 2 * least
+    i, j = _ascending(i[near], j[near])
     first = np.flatnonzero((np.diff(i, prepend=-2) != 1) | (np.diff(j, prepend=-2) != 1))
     sizes = np.diff(first, append=len(i)) + SHINGLE_WORDS - 1
-    at_a = at_b = 0
+    shared, at_a, at_b, gaps = 0, 0, 0, []
     for x, y, size in [*zip(i[first].tolist(), j[first].tolist(), sizes.tolist()), (len(a), len(b), 0)]:
         skip = max(at_a - x, at_b - y, 0)
         if skip > size:
             continue
         x, y = x + skip, y + skip
         if 0 < x - at_a <= GAP_WORDS and 0 < y - at_b <= GAP_WORDS:
-            shared += _common_in_order(a[at_a:x].tolist(), b[at_b:y].tolist())
+            gaps.append((at_a, x, at_b, y))
         shared += size - skip
         at_a, at_b = x + size - skip, y + size - skip
-    return shared
-
-
-def aligned(a: np.ndarray, b: np.ndarray, similarity: float = SIMILARITY) -> bool:
-    """Whether the words that ``a`` and ``b`` share in order reach the similarity.
-
-    Similar texts differ by a limited number of words added and left out, so
-    only matches in that band around the diagonal count.
-    """
-    least = similarity * (len(a) + len(b)) / (1 + similarity) - 1e-9
-    return min(len(a), len(b)) >= least and shared_words(a, b, int(len(a) + len(b) - 2 * least)) >= least
+    hoped = shared + sum(min(x - u, y - v) for u, x, v, y in gaps)
+    for u, x, v, y in gaps:
+        if shared >= least or hoped < least:
+            break
+        found = _common_in_order(a[u:x].tolist(), b[v:y].tolist())
+        shared, hoped = shared + found, hoped - min(x - u, y - v) + found
+    return shared >= least
 
 
 def _sketches(batches):
@@ -205,7 +206,7 @@ def _pairs(members: DataFrame, nearest: int, furthest: int) -> DataFrame:
 
 
 def shared_counts(documents: list[np.ndarray]) -> np.ndarray:
-    """How many labelled words each two of the documents share, as a matrix."""
+    """How many shingles each two of the documents share, as a matrix."""
     row = np.repeat(np.arange(len(documents)), [len(x) for x in documents])
     _, column, times = np.unique(np.concatenate(documents), return_inverse=True, return_counts=True)
     row, column = row[times[column] > 1], column[times[column] > 1]
@@ -224,8 +225,10 @@ def _compare_block(table: pa.Table) -> pa.Table:
     """Links between the documents of two blocks of a bucket, or within one."""
     ids, classes = (table.column(c).to_numpy() for c in ("doc_id", "class_id"))
     texts = [np.frombuffer(x, np.uint64) for x in table.column("body").to_pylist()]
-    sizes, shared = np.array([len(x) for x in texts]), shared_counts([labelled_shingles(x, 1) for x in texts])
-    enough = shared * (1 + SIMILARITY) >= SIMILARITY * (sizes[:, None] + sizes) - 1e-3
+    sizes, shared = np.array([len(x) for x in texts]), shared_counts([labelled_shingles(x) for x in texts])
+    runs, least, most = np.maximum(sizes - SHINGLE_WORDS + 1, 1), np.minimum.outer(sizes, sizes), np.maximum.outer(sizes, sizes)
+    enough = (least >= SIMILARITY * most - 1e-3) & (
+        (least <= SHORT_WORDS) | (shared * (1 + RUN_SHARE) >= RUN_SHARE * np.add.outer(runs, runs) - 1e-3))
     links = [(ids[i], ids[j]) for i, j in np.argwhere(np.triu(enough & (classes[:, None] != classes), 1))
              if aligned(texts[i], texts[j])]
     return pa.table({name: pa.array([x[k] for x in links], pa.int64()) for k, name in enumerate("ab")})
