@@ -110,13 +110,19 @@ def _ascending(i: np.ndarray, j: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _common_in_order(a: list[int], b: list[int]) -> int:
-    """Length of the longest common subsequence of two short word sequences."""
-    best = [0] * (len(b) + 1)
-    for x in a:
-        corner = 0
-        for k, y in enumerate(b, 1):
-            corner, best[k] = best[k], corner + 1 if x == y else max(best[k], best[k - 1])
-    return best[-1]
+    """Length of the longest common subsequence of two short word sequences.
+
+    A row of the table of alignments is kept as the bits of one integer: a bit
+    is clear where the common part grows.
+    """
+    places: dict[int, int] = {}
+    for k, word in enumerate(a):
+        places[word] = places.get(word, 0) | 1 << k
+    full = row = (1 << len(a)) - 1
+    for word in b:
+        hit = row & places.get(word, 0)
+        row = (row + hit | row - hit) & full
+    return len(a) - row.bit_count()
 
 
 def aligned(a: np.ndarray, b: np.ndarray, similarity: float = SIMILARITY) -> bool:
