@@ -46,9 +46,9 @@ FIRST_SKETCHES = 3
 NEIGHBOURS, BLOCK_DOCUMENTS = 4, 256
 
 
-def labelled_shingles(words: np.ndarray) -> np.ndarray:
-    """A hash of every run of five words and of how often it stood in the text before; a shorter text is one run."""
-    k = min(SHINGLE_WORDS, len(words))
+def labelled_shingles(words: np.ndarray, size: int = SHINGLE_WORDS) -> np.ndarray:
+    """A hash of every run of ``size`` words and of how often it stood in the text before; a shorter text is one run."""
+    k = min(size, len(words))
     if not k:
         return words
     shingles = np.zeros(len(words) - k + 1, np.uint64)
@@ -136,6 +136,8 @@ def aligned(a: np.ndarray, b: np.ndarray, similarity: float = SIMILARITY) -> boo
     least = similarity * (len(a) + len(b)) / (1 + similarity) - 1e-9
     if min(len(a), len(b)) < least:
         return False
+    if len(np.intersect1d(labelled_shingles(a, 1), labelled_shingles(b, 1), assume_unique=True)) < least:
+        return False
     if min(len(a), len(b)) < SHINGLE_WORDS:
         return _common_in_order(a.tolist(), b.tolist()) >= least
     own, other = labelled_shingles(a), labelled_shingles(b)
@@ -203,12 +205,17 @@ def _links(pairs: DataFrame, bodies: DataFrame) -> DataFrame:
 
 
 def _pairs(members: DataFrame, nearest: int, furthest: int) -> DataFrame:
-    """Pairs of members of one bucket that stand between ``nearest`` and ``furthest`` places apart."""
+    """Pairs of members of one bucket that stand between ``nearest`` and ``furthest`` places apart.
+
+    Pairs are small but dear to align, so they are dealt to a set number of
+    tasks, which Spark doesn't merge by size.
+    """
+    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ahead = members.select("key", F.col("doc_id").alias("a"), F.col("n").alias("n_a"), F.col("class_id").alias("class_a"),
                            F.explode(F.sequence(F.col("place") + nearest, F.col("place") + furthest)).alias("place"))
     return ahead.join(members, ["key", "place"]).where(
         (F.least("n", "n_a") >= SIMILARITY * F.greatest("n", "n_a")) & (F.col("class_id") != F.col("class_a"))).select(
-        F.least("a", "doc_id").alias("a"), F.greatest("a", "doc_id").alias("b")).distinct()
+        F.least("a", "doc_id").alias("a"), F.greatest("a", "doc_id").alias("b")).repartition(tasks, "a", "b").distinct()
 
 
 def shared_counts(documents: list[np.ndarray]) -> np.ndarray:
@@ -228,13 +235,15 @@ def shared_counts(documents: list[np.ndarray]) -> np.ndarray:
 
 
 def _compare_block(table: pa.Table) -> pa.Table:
-    """Links between the documents of two blocks of a bucket, or within one."""
+    """Links between the documents of two blocks of a bucket, or within one.
+
+    Only pairs that share enough words in any order, counted for all at once,
+    are aligned.
+    """
     ids, classes = (table.column(c).to_numpy() for c in ("doc_id", "class_id"))
     texts = [np.frombuffer(x, np.uint64) for x in table.column("body").to_pylist()]
-    sizes, shared = np.array([len(x) for x in texts]), shared_counts([labelled_shingles(x) for x in texts])
-    runs, least, most = np.maximum(sizes - SHINGLE_WORDS + 1, 1), np.minimum.outer(sizes, sizes), np.maximum.outer(sizes, sizes)
-    enough = (least >= SIMILARITY * most - 1e-3) & (
-        (least <= SHORT_WORDS) | (shared * (1 + RUN_SHARE) >= RUN_SHARE * np.add.outer(runs, runs) - 1e-3))
+    sizes, words = np.array([len(x) for x in texts]), shared_counts([labelled_shingles(x, 1) for x in texts])
+    enough = words * (1 + SIMILARITY) >= SIMILARITY * np.add.outer(sizes, sizes) - 1e-3
     links = [(ids[i], ids[j]) for i, j in np.argwhere(np.triu(enough & (classes[:, None] != classes), 1))
              if aligned(texts[i], texts[j])]
     return pa.table({name: pa.array([x[k] for x in links], pa.int64()) for k, name in enumerate("ab")})
@@ -242,12 +251,13 @@ def _compare_block(table: pa.Table) -> pa.Table:
 
 def _block_links(members: DataFrame, bodies: DataFrame) -> DataFrame:
     """Links between all members of a bucket that are in different classes, block against block."""
+    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     block, last = F.floor(F.col("place") / BLOCK_DOCUMENTS), F.floor((F.col("size") - 1) / BLOCK_DOCUMENTS)
     cells = members.select("key", "doc_id", "class_id", block.alias("own"), F.explode(F.sequence(F.lit(0), last)).alias("other"))
     return (cells.join(bodies, "doc_id")
             .select("key", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
                     "doc_id", "class_id", "body")
-            .groupBy("key", "low", "high").applyInArrow(_compare_block, "a long, b long"))
+            .repartition(tasks, "key", "low", "high").groupBy("key", "low", "high").applyInArrow(_compare_block, "a long, b long"))
 
 
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
