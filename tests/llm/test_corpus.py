@@ -8,6 +8,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -373,3 +374,24 @@ def test_most_edited_copies_of_a_corpus_share_a_class(spark):
             if (counts[i] & counts[j]).total() >= most and counts[i] != counts[j] and similarity(words[i], words[j]) >= 0.9 / 1.1:
                 together.append(classes[i].class_id == classes[j].class_id)
     assert together and sum(together) >= 0.9 * len(together), (sum(together), len(together))
+
+
+def test_blocks_of_a_bucket_link_the_same_pairs_as_aligning_each_two():
+    rng = np.random.default_rng(5)
+    shared, texts = rng.integers(0, 10**9, 30), []
+    for size in [1, 3, 8, 30, 60] * 6:  # copies with edits, and texts that only share a passage
+        own = rng.integers(0, 10**9, size) if size < 30 else np.concatenate([shared, rng.integers(0, 10**9, size - 30)])
+        edited = own.copy()
+        edited[rng.integers(0, size)] = 7
+        texts += [own.astype(np.uint64), edited.astype(np.uint64)]
+    table = pa.table({"doc_id": range(len(texts)), "class_id": range(len(texts)), "body": [x.tobytes() for x in texts]})
+    got = {(x["a"], x["b"]) for x in near_dedup._compare_block(table).to_pylist()}
+    assert got == {(i, j) for j in range(len(texts)) for i in range(j) if near_dedup.aligned(texts[i], texts[j])}
+    assert len(got) > 20
+
+
+def test_a_repeated_run_changes_no_label_of_the_others():
+    words = np.arange(1, 9, dtype=np.uint64)
+    for size in (1, 5):
+        once, twice = (near_dedup.labelled_shingles(x, size) for x in (words, np.concatenate([words, words])))
+        assert set(once.tolist()) < set(twice.tolist()) and len(set(twice.tolist())) == len(twice)

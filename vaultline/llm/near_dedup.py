@@ -60,7 +60,7 @@ def labelled_shingles(words: np.ndarray, size: int = SHINGLE_WORDS) -> np.ndarra
     if not new.all():
         at = np.arange(len(order))
         repeats = at - np.maximum.accumulate(np.where(new, at, 0))
-        shingles[order] = mixed(ordered + repeats.astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93))
+        shingles[order] = np.where(new, ordered, mixed(ordered + repeats.astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93)))
     return shingles
 
 
