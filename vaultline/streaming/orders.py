@@ -8,14 +8,17 @@ The hub and the link need no state but their own table: each micro-batch is
 reduced to the first copy of each key to land (earliest landed_at, then
 extracted_at), and keys that earlier micro-batches stored are left out.
 
-The other two keep keyed state in RocksDB, on the executors' disks, through
-``applyInPandasWithState``:
+The other two compare a copy with those that landed before it:
 
-* the status history keeps, per order key, the greatest extraction time
-  seen and the last appended hashdiff; a copy not newer than that time is
-  dropped, a newer one is appended when its status differs;
-* the late-copy quarantine keeps the greatest extraction time per
-  (order key, source system) and reports copies strictly older than it.
+* the status history drops a copy that is not newer than all copies of the
+  order before it, and appends a newer one when its status differs from the
+  last one appended;
+* the late-copy quarantine reports copies strictly older than one that landed
+  before them, per order key and source system.
+
+Of what landed before, only the newest copy of each key matters.  Each
+micro-batch stores the copies that were the newest of their key when it ended,
+beside the results.  The next one meets them in one window over the key.
 
 Results go through ``foreachBatch`` into a table partitioned by batch id
 with dynamic partition overwrite.  A micro-batch replayed after a restart
@@ -24,13 +27,10 @@ rewrites its own partition, so restarts neither lose nor repeat rows.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from dataclasses import dataclass
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from vaultline.functions.dates import utc_date
 from vaultline.functions.hashing import hash_diff
@@ -41,8 +41,24 @@ from vaultline.sources.schemas import ORDER_EXTRACT
 BATCH_COLUMN = "batch_id"
 # When a copy arrived, and among copies that landed together, when it was taken.
 ARRIVAL = ("landed_at", "extracted_at")
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Folder beside the results that holds the newest copy of each key; readers of the results skip it.
+NEWEST = "_newest"
+
+
+@dataclass(frozen=True)
+class InArrivalOrder:
+    """A stream of copies, and which of them are results in view of those that landed before.
+
+    ``result`` may use the columns ``newest_before``, the greatest extraction
+    time that landed before a copy, and ``last_value``, what ``value`` was in
+    that newest copy.  Both are NULL for the first copy of a key.
+    """
+
+    copies: DataFrame
+    keys: tuple[str, ...]
+    value: str
+    result: Column
+    columns: tuple[str, ...]
 
 
 def read_landing(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
@@ -51,11 +67,6 @@ def read_landing(spark: SparkSession, folder: str, files_per_batch: int = 1) ->
             .parquet(folder))
 
 
-def _order_stamp(df: DataFrame) -> DataFrame:
-    """Landing and extraction times as integers, so state holds no time-zone-sensitive values."""
-    return df.withColumns({"__landed": F.unix_micros("landed_at"), "__extracted": F.unix_micros("extracted_at")})
-
-
 def order_hub_stream(copies: DataFrame) -> DataFrame:
     """An order hub row for each copy; ``run_to_end`` stores the first to land of each ``order_pk``."""
     keys = order_keys("o_orderkey", "o_custkey", "src_system")
@@ -72,62 +83,42 @@ def link_stream(copies: DataFrame) -> DataFrame:
                          *ARRIVAL)
 
 
-def _newest_before(extracted: np.ndarray, newest: int | None) -> np.ndarray:
-    """For each copy in arrival order, the greatest extraction time seen before it."""
-    before = np.maximum.accumulate(np.concatenate([[np.iinfo(np.int64).min if newest is None else newest],
-                                                   extracted]))
-    return before[:-1]
-
-
-def _status_changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    pdf = pd.concat(list(batches), ignore_index=True).sort_values(["__landed", "__extracted"], kind="mergesort")
-    newest, last_hash = state.get if state.exists else (None, None)
-    extracted = pdf["__extracted"].to_numpy(dtype=np.int64)
-    kept = pdf[extracted > _newest_before(extracted, newest)]
-    previous = kept["hashdiff"].shift(1)
-    if len(kept):
-        previous.iloc[0] = last_hash
-        last_hash = kept["hashdiff"].iloc[-1]
-    out = kept[kept["hashdiff"] != previous]
-    state.update((int(extracted.max() if newest is None else max(newest, extracted.max())), last_hash))
-    if len(out):
-        yield out.drop(columns=["__landed", "__extracted"])
-
-
-def status_history_stream(copies: DataFrame) -> DataFrame:
+def status_history_stream(copies: DataFrame) -> InArrivalOrder:
     """Order status versions in landing order, dropping copies behind a newer one."""
     keys = order_keys("o_orderkey", "o_custkey", "src_system")
     rows = copies.select(keys["order_pk"].alias("order_pk"), "extracted_at",
                          F.col("o_orderstatus").alias("order_status"),
                          utc_date("extracted_at").alias("load_date"), F.col("src_system").alias("record_source"),
                          hash_diff(["o_orderstatus"]).alias("hashdiff"), "landed_at")
-    return (_order_stamp(rows).groupBy("order_pk")
-            .applyInPandasWithState(
-                _status_changes,
-                "order_pk string, extracted_at timestamp, order_status string, load_date date, "
-                "record_source string, hashdiff string, landed_at timestamp",
-                "newest bigint, last_hash string", "append", GroupStateTimeout.NoTimeout)
-            .drop("landed_at"))
-
-
-def _late(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    pdf = pd.concat(list(batches), ignore_index=True).sort_values(["__landed", "__extracted"], kind="mergesort")
-    newest = state.get[0] if state.exists else None
-    extracted = pdf["__extracted"].to_numpy(dtype=np.int64)
-    out = pdf[extracted < _newest_before(extracted, newest)]
-    state.update((int(extracted.max() if newest is None else max(newest, extracted.max())),))
-    if len(out):
-        yield out.drop(columns=["__landed", "__extracted"])
-
-
-def late_copies_stream(copies: DataFrame) -> DataFrame:
+    newer = F.col("newest_before").isNull() | (F.col("extracted_at") > F.col("newest_before"))
+    return InArrivalOrder(rows, ("order_pk",), "hashdiff", newer & ~F.col("hashdiff").eqNullSafe(F.col("last_value")),
+                          tuple(c for c in rows.columns if c != "landed_at"))
+
+
+def late_copies_stream(copies: DataFrame) -> InArrivalOrder:
     """Copies that land behind a newer copy of the same order and source system."""
     rows = copies.select("o_orderkey", "o_orderstatus", "src_system", "extracted_at", "landed_at")
-    return (_order_stamp(rows).groupBy("o_orderkey", "src_system")
-            .applyInPandasWithState(
-                _late, "o_orderkey bigint, o_orderstatus string, src_system string, extracted_at timestamp, "
-                       "landed_at timestamp",
-                "newest bigint", "append", GroupStateTimeout.NoTimeout))
+    return InArrivalOrder(rows, ("o_orderkey", "src_system"), "o_orderstatus",
+                          F.col("extracted_at") < F.col("newest_before"), tuple(rows.columns))
+
+
+def _compared(batch: DataFrame, stream: InArrivalOrder, table_path: str, batch_id: int) -> DataFrame:
+    """The batch's results and newest copies, marked ``is_result`` and ``is_newest``."""
+    rows = batch.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
+    if batch_id:
+        kept = rows.select(*stream.keys, stream.value, *ARRIVAL, BATCH_COLUMN)
+        rows = rows.unionByName(batch.sparkSession.read.schema(kept.schema).parquet(f"{table_path}/{NEWEST}")
+                                .where(F.col(BATCH_COLUMN) < batch_id), allowMissingColumns=True)
+    key = Window.partitionBy(*stream.keys)
+    before = (key.orderBy(BATCH_COLUMN, *[F.col(c).asc_nulls_last() for c in ARRIVAL], stream.value)
+              .rowsBetween(Window.unboundedPreceding, -1))
+    newest = F.struct("extracted_at", stream.value)
+    rows = rows.withColumn("newest_before", F.max("extracted_at").over(before))
+    is_newer = F.col("newest_before").isNull() | (F.col("extracted_at") > F.col("newest_before"))
+    rows = (rows.withColumn("last_value", F.last(F.when(is_newer, newest), ignorenulls=True).over(before)[stream.value])
+            .withColumn("is_newest", is_newer & (F.col("extracted_at") == F.max("extracted_at").over(key)))
+            .withColumn("is_result", F.coalesce(stream.result, F.lit(False))))
+    return rows.where((F.col(BATCH_COLUMN) == batch_id) & (F.col("is_result") | F.col("is_newest")))
 
 
 def _first_to_land(batch: DataFrame, key: str, table_path: str, batch_id: int) -> DataFrame:
@@ -141,7 +132,11 @@ def _first_to_land(batch: DataFrame, key: str, table_path: str, batch_id: int) -
     return first.join(stored, key, "left_anti")
 
 
-def run_to_end(stream: DataFrame, table_path: str, checkpoint: str, first_of: str | None = None) -> None:
+def _write_batch(rows: DataFrame, path: str) -> None:
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BATCH_COLUMN).parquet(path)
+
+
+def run_to_end(stream: DataFrame | InArrivalOrder, table_path: str, checkpoint: str, first_of: str | None = None) -> None:
     """Runs a stream over everything landed so far and stops.
 
     Each micro-batch is written to its own ``batch_id`` partition of
@@ -150,19 +145,22 @@ def run_to_end(stream: DataFrame, table_path: str, checkpoint: str, first_of: st
     names a key of which only the first row to land is stored.
     """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        if isinstance(stream, InArrivalOrder):
+            found = _compared(batch, stream, table_path, batch_id).persist()
+            try:
+                _write_batch(found.where("is_newest").select(*stream.keys, stream.value, *ARRIVAL, BATCH_COLUMN),
+                             f"{table_path}/{NEWEST}")
+                _write_batch(found.where("is_result").select(*stream.columns, BATCH_COLUMN), table_path)
+            finally:
+                found.unpersist()
+            return
         if first_of:
             batch = _first_to_land(batch, first_of, table_path, batch_id)
-        (batch.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long")).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy(BATCH_COLUMN).parquet(table_path))
-
-    session = stream.sparkSession
-    earlier = session.conf.get(STATE_STORE)
-    session.conf.set(STATE_STORE, ROCKSDB)
-    try:
-        query = (stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
-                 .trigger(availableNow=True).start())
-    finally:
-        session.conf.set(STATE_STORE, earlier)
+        _write_batch(batch.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long")), table_path)
+
+    copies = stream.copies if isinstance(stream, InArrivalOrder) else stream
+    query = (copies.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+             .trigger(availableNow=True).start())
     query.awaitTermination()
 
 
