@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql.pandas.group_ops import PandasGroupedOpsMixin
 
 from vaultline.sources.schemas import ORDER_EXTRACT
-from vaultline.streaming import late_copies_stream, read_landing, read_result, run_to_end
+from vaultline.streaming import late_copies_stream, read_landing, read_result, run_to_end, status_history_stream
 
 # Made-up copies: (order, status, day extracted, day landed), a file for each.
 COPIES = [(1, "O", 1, 1), (1, "F", 5, 5), (1, "O", 3, 6), (1, "F", 5, 7), (1, "f ", 8, 8), (1, "O", 9, 9), (1, "P", 8, 10),
@@ -36,3 +36,8 @@ def landed(spark, scratch, monkeypatch):
 def test_late_copies_are_found_across_micro_batches(landed):
     got = landed(COPIES, late_copies_stream)
     assert sorted((r["o_orderkey"], r["extracted_at"].day, r["landed_at"].day) for r in got.collect()) == [(1, 3, 6), (1, 8, 10)]
+
+
+def test_status_history_compares_with_earlier_micro_batches(landed):
+    got = landed(COPIES, status_history_stream)
+    assert sorted((r["order_status"], r["extracted_at"].day) for r in got.collect()) == [("F", 5), ("O", 1), ("O", 2), ("O", 9)]
