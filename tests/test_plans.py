@@ -30,3 +30,8 @@ def test_projection_is_pruned(spark):
     df = jobs.first_order_date(spark, data_dir("sf0.001"))
     text = plan(df)
     assert "ReadSchema: struct<o_custkey:bigint,o_orderdate:date>" in text
+
+
+def test_order_lines_are_shuffled_once(spark):
+    lines = jobs.staged_lines(spark, data_dir("sf0.001"))
+    assert plan(jobs.marts.current_line_versions(lines)).count("Exchange hashpartitioning") == 1
