@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from tests.conftest import data_dir
 from vaultline.operators.merge import SchemaMismatchError, schema_ignore, schema_sync
 from vaultline.operators import quality
+from vaultline.operators.temporal import latest_per_key
 from vaultline.plans import jobs
+from vaultline.plans.current import current_versions
 from vaultline.plans.warehouse import NOT_NULL_CHECKS, UNIQUE_CHECKS, Warehouse
 from vaultline.sources.feeds import MissingColumnError, read_declared
 from vaultline.sources.schemas import CUST_EXTRACT
@@ -241,3 +243,15 @@ def test_daily_backfill_matches_brute_force(spark, scratch, monkeypatch):
         monkeypatch.setattr("vaultline.plans.current.RECENT_WRITES", recent)
         got = daily_satellite_backfill(spark, staged, TableStore(spark, scratch), name, ["order_pk"], load)
         assert sorted((r["order_pk"], r["hashdiff"], r["load_date"]) for r in got.collect()) == expected
+
+
+def test_current_versions_are_not_rewritten_for_small_loads(spark, scratch, monkeypatch):
+    monkeypatch.setattr("vaultline.plans.current.RECENT_WRITES", 1)
+    store, day = TableStore(spark, scratch), F.lit("2024-01-01").cast("date")
+    for n, keys in enumerate([spark.range(1000), *[spark.range(k, k + 1) for k in (3, 2000, 3, 4, 3)]]):
+        store.append("sat", keys.select(F.col("id").cast("string").alias("k"), F.date_add(day, n).alias("load_date"),
+                                        F.lit(str(n)).alias("hashdiff")))
+        current = current_versions(store, "sat", ["k"])
+    latest = {r.k: r.hashdiff for r in latest_per_key(current, ["k"]).collect()}
+    assert len(latest) == 1001 and (latest["3"], latest["4"], latest["2000"], latest["5"]) == ("5", "4", "2", "0")
+    assert store.stored_rows("sat_current") < 1100
