@@ -23,10 +23,16 @@ beside the results.  The next one meets them in one window over the key.
 Results go through ``foreachBatch`` into a table partitioned by batch id
 with dynamic partition overwrite.  A micro-batch replayed after a restart
 rewrites its own partition, so restarts neither lose nor repeat rows.
+
+Spark plans streams without adaptive execution, so each shuffle of a small
+micro-batch would run, and write files from, ``spark.sql.shuffle.partitions``
+tasks.  A micro-batch is an ordinary table, so it is written with it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -41,7 +47,8 @@ from vaultline.sources.schemas import ORDER_EXTRACT
 BATCH_COLUMN = "batch_id"
 # When a copy arrived, and among copies that landed together, when it was taken.
 ARRIVAL = ("landed_at", "extracted_at")
-# Folder beside the results that holds the newest copy of each key; readers of the results skip it.
+# Ending of the folder beside the results that holds the newest copy of each key.  It is not inside the results'
+# folder: Spark drops what it keeps in memory of a folder when it writes to that folder or one above it.
 NEWEST = "_newest"
 
 
@@ -107,7 +114,7 @@ def _compared(batch: DataFrame, stream: InArrivalOrder, table_path: str, batch_i
     rows = batch.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
     if batch_id:
         kept = rows.select(*stream.keys, stream.value, *ARRIVAL, BATCH_COLUMN)
-        rows = rows.unionByName(batch.sparkSession.read.schema(kept.schema).parquet(f"{table_path}/{NEWEST}")
+        rows = rows.unionByName(batch.sparkSession.read.schema(kept.schema).parquet(f"{table_path}{NEWEST}")
                                 .where(F.col(BATCH_COLUMN) < batch_id), allowMissingColumns=True)
     key = Window.partitionBy(*stream.keys)
     before = (key.orderBy(BATCH_COLUMN, *[F.col(c).asc_nulls_last() for c in ARRIVAL], stream.value)
@@ -136,6 +143,20 @@ def _write_batch(rows: DataFrame, path: str) -> None:
     rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BATCH_COLUMN).parquet(path)
 
 
+@contextmanager
+def _adaptive(spark: SparkSession) -> Iterator[None]:
+    """Adaptive execution for one micro-batch, also of what it persists, in the stream's own session."""
+    names = ("spark.sql.adaptive.enabled", "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning")
+    before = {name: spark.conf.get(name) for name in names}
+    try:
+        for name in names:
+            spark.conf.set(name, "true")
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def run_to_end(stream: DataFrame | InArrivalOrder, table_path: str, checkpoint: str, first_of: str | None = None) -> None:
     """Runs a stream over everything landed so far and stops.
 
@@ -145,18 +166,22 @@ def run_to_end(stream: DataFrame | InArrivalOrder, table_path: str, checkpoint:
     names a key of which only the first row to land is stored.
     """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        if isinstance(stream, InArrivalOrder):
-            found = _compared(batch, stream, table_path, batch_id).persist()
-            try:
-                _write_batch(found.where("is_newest").select(*stream.keys, stream.value, *ARRIVAL, BATCH_COLUMN),
-                             f"{table_path}/{NEWEST}")
-                _write_batch(found.where("is_result").select(*stream.columns, BATCH_COLUMN), table_path)
-            finally:
-                found.unpersist()
-            return
-        if first_of:
-            batch = _first_to_land(batch, first_of, table_path, batch_id)
-        _write_batch(batch.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long")), table_path)
+        with _adaptive(batch.sparkSession):
+            if isinstance(stream, InArrivalOrder):
+                write_compared(batch, batch_id)
+                return
+            rows = _first_to_land(batch, first_of, table_path, batch_id) if first_of else batch
+            _write_batch(rows.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long")), table_path)
+
+    def write_compared(batch: DataFrame, batch_id: int) -> None:
+        found = _compared(batch, stream, table_path, batch_id).persist()
+        try:
+            _write_batch(found.where("is_result").select(*stream.columns, BATCH_COLUMN), table_path)
+            # Last, because ``found`` reads this folder and is not kept beyond a write to it.
+            _write_batch(found.where("is_newest").select(*stream.keys, stream.value, *ARRIVAL, BATCH_COLUMN),
+                         f"{table_path}{NEWEST}")
+        finally:
+            found.unpersist()
 
     copies = stream.copies if isinstance(stream, InArrivalOrder) else stream
     query = (copies.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
