@@ -1,9 +1,12 @@
 """Plan shape: built-in expressions only, no Cartesian products, filters at the scan."""
 
+import datetime as dt
+
 import pytest
 
 from tests.conftest import data_dir
-from vaultline.plans import jobs
+from vaultline.operators import vault
+from vaultline.plans import jobs, raw_vault
 
 
 def plan(df):
@@ -35,3 +38,15 @@ def test_projection_is_pruned(spark):
 def test_order_lines_are_shuffled_once(spark):
     lines = jobs.staged_lines(spark, data_dir("sf0.001"))
     assert plan(jobs.marts.current_line_versions(lines)).count("Exchange hashpartitioning") == 1
+
+
+@pytest.mark.parametrize("table", list(raw_vault.LOADERS))
+def test_a_raw_table_shuffles_the_feed_once(spark, table):
+    kind, loader = raw_vault.LOADERS[table]
+    staged = jobs.staged_customers if kind == "customers" else jobs.staged_orders
+    assert plan(loader(staged(spark, data_dir("sf0.001")))).count("Exchange hashpartitioning") == 1
+
+
+def test_interval_ends_need_one_shuffle(spark):
+    link = spark.createDataFrame([("l", "S", dt.date(2024, 1, 1))], "pk string, record_source string, load_date date")
+    assert plan(vault.load_effectivity(link, "pk")).count("Exchange hashpartitioning") == 1
