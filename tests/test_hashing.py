@@ -6,6 +6,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from vaultline.functions import hash_diff, hash_entity, hash_key, parse_flag, utc_date, weekday_name
+from vaultline.functions.hashing import binary_hashes, text_hashes
 
 
 def one(spark, expr, schema="x string", row=(None,)):
@@ -70,3 +71,11 @@ def test_flag_parsing(spark):
 def test_weekday_names(spark):
     df = spark.createDataFrame([(dt.date(2024, 1, 1),), (dt.date(2024, 1, 7),)], "d date")
     assert [r[0] for r in df.select(weekday_name("d")).collect()] == ["MONDAY", "SUNDAY"]
+
+
+def test_binary_hashes_turn_back_into_their_text(spark):
+    rows = spark.range(3).select("id", hash_entity("id", F.lit("S")).alias("order_pk"), hash_diff(["id"]).alias("hashdiff"))
+    rows = rows.union(spark.sql("select -1L, null, null"))
+    binary = binary_hashes(rows)
+    assert dict(binary.dtypes) == {"id": "bigint", "order_pk": "binary", "hashdiff": "binary"}
+    assert sorted(text_hashes(binary).collect()) == sorted(rows.collect())

@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 
 from tests.conftest import data_dir
-from vaultline.operators import vault
+from vaultline.operators import marts, vault
 from vaultline.plans import jobs, raw_vault
 
 
@@ -50,3 +50,29 @@ def test_a_raw_table_shuffles_the_feed_once(spark, table):
 def test_interval_ends_need_one_shuffle(spark):
     link = spark.createDataFrame([("l", "S", dt.date(2024, 1, 1))], "pk string, record_source string, load_date date")
     assert plan(vault.load_effectivity(link, "pk")).count("Exchange hashpartitioning") == 1
+
+
+def test_loads_share_one_shuffle_of_each_feed(spark):
+    with jobs.kept_copies(spark, data_dir("sf0.001")) as copies:
+        for kept in copies.values():
+            kept.count()
+        sources = [jobs.feed_sources(spark, data_dir("sf0.001"), batch, copies) for batch in ("1", "2")]
+        for kind, loader in raw_vault.LOADERS.values():
+            for batch in sources:
+                text = plan(loader(getattr(batch, kind)))
+                # What stands below the kept copies was done once, before.
+                assert "Exchange" not in text.split("InMemoryRelation")[0]
+
+
+def test_the_customer_dimension_shuffles_each_table_once(spark):
+    pit = "customer_pk string, as_of_date date, sat_invar_load_date date, sat_var_load_date date, sat_biz_load_date date"
+    tables = [spark.createDataFrame([], schema) for schema in (
+        pit, "customer_pk string, customer_id long", "customer_pk string, load_date date, customer_name string",
+        "customer_pk string, load_date date, customer_address string",
+        "customer_pk string, load_date date, marketing_group string, vip_status boolean")]
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert plan(marts.dim_customer(*tables)).count("Exchange hashpartitioning") == 5
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
