@@ -33,17 +33,29 @@ SCRIPTS = {0x0: "Latin", 0x370: "Greek", 0x400: "Cyrillic", 0x530: "Armenian", 0
            0x3400: "Han", 0xAC00: "Hangul syllables"}
 
 #: Signs such as fractions and Roman numerals, which regular expressions count as part of words; none lies beyond plane 1.
-_NUMERALS = "".join(chr(c) for c in range(0x20000) if unicodedata.category(chr(c)) in ("Nl", "No"))
+_NUMERALS = {chr(c): " " for c in range(0x20000) if unicodedata.category(chr(c)) in ("Nl", "No")}
+_WITHOUT_NUMERALS = str.maketrans(_NUMERALS)
 
-_WORD = re.compile(rf"[^\W\d_{_NUMERALS}]+")
+_WORD = re.compile(r"[^\W\d_]+")
 _STARTS = np.array(list(SCRIPTS))
 
 
+def find_words(text: str) -> list[str]:
+    """The runs of letters of a text, in lower case.
+
+    Numerals are blanked out first, where there are any: a pattern that lists them all takes ten times as long.
+    """
+    text = text.lower()
+    if not text.isascii() and not _NUMERALS.keys().isdisjoint(text):
+        text = text.translate(_WITHOUT_NUMERALS)
+    return _WORD.findall(text)
+
+
 class Words:
     """The distinct words of some texts, with the hashed runs of one to three letters of each."""
 
     def __init__(self, texts: list[str | None]):
-        found = [_WORD.findall(x.lower()) if x else [] for x in texts]
+        found = [find_words(x) if x else [] for x in texts]
         self.sizes = np.fromiter(map(len, found), np.int64, len(found))
         self.which, distinct = pd.factorize(np.fromiter((w for own in found for w in own), object, self.sizes.sum()))
         padded = "".join(f" {w} " for w in distinct)
