@@ -4,6 +4,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.conftest import data_dir
@@ -85,3 +86,11 @@ def test_shingle_sets_of_short_texts():
     assert len(shingle_join.shingle_set(np.zeros(0, np.uint64))) == 0
     assert len(shingle_join.shingle_set(np.arange(3, dtype=np.uint64))) == 1
     assert len(shingle_join.shingle_set(np.zeros(9, np.uint64))) == 1
+
+
+def test_a_comparison_links_classes_not_all_pairs():
+    sets, n = [list(range(k, k + 100)) for k in range(6)] * 2, 12
+    table = pa.table({"class_id": range(n), "n": [100] * n, "shingles": sets, "asks": [k < 6 for k in range(n)]})
+    assert shingle_join._compare(table).num_rows == n - 1
+    same_class = table.set_column(0, "class_id", pa.array([5] * n))
+    assert shingle_join._compare(same_class).num_rows == 0

@@ -122,15 +122,19 @@ def _qualifying(sets: DataFrame) -> DataFrame:
     Of two groups only the smaller one asks.  A similar set lacks at most
     ``spare`` of the set's shingles, so it is enough to look for the rarest
     ``2 * spare + 1`` of them.  It lacks even fewer if it is not much smaller.
+    Sets with more than ``spare`` shingles that no other group holds can't be similar to
+    any set there, so they neither ask nor count as held, whatever passages they share.
     """
     tokens = sets.select("doc_id", "n", "group", "members", "least", F.explode("shingles").alias("shingle"))
-    matrix = tokens.select("shingle", "group", "members", "least").distinct()
-    spread = matrix.groupBy("shingle").agg(F.count("*").alias("groups"))
+    spread = tokens.select("shingle", "group").distinct().groupBy("shingle").agg(F.count("*").alias("groups"))
     rarest = Window.partitionBy("doc_id").orderBy("groups", "shingle")
     looked = F.least(2 * spare(F.col("n")) + 1, "n")
-    asked = (tokens.drop("least").join(spread, "shingle").withColumn("rank", F.row_number().over(rarest))
-             .where(F.col("rank") <= looked).where("groups > 1"))
-    held = matrix.select("shingle", F.col("group").alias("other"), F.col("members").alias("other_members"), "least")
+    # The set's rarest shingles come first, so the one after ``spare`` tells whether too many are its group's own.
+    own = F.max(F.when(F.col("rank") == spare(F.col("n")) + 1, F.col("groups"))).over(Window.partitionBy("doc_id"))
+    open_sets = written(tokens.join(spread, "shingle").withColumn("rank", F.row_number().over(rarest))
+                        .withColumn("own", own).where("own > 1 and groups > 1").drop("own"), "open-shingles")
+    asked = open_sets.drop("least").where(F.col("rank") <= looked)
+    held = open_sets.select("shingle", "group", "members", "least").distinct().select("shingle", F.col("group").alias("other"), F.col("members").alias("other_members"), "least")
     lacking = F.least(spare(F.col("n")), F.col("n") - F.ceil(PERCENT * (F.col("n") + F.col("least")) / (100 + PERCENT)))
     others = (asked.join(held, "shingle").where(F.struct("members", "group") < F.struct("other_members", "other"))
               .groupBy("doc_id", "n", "other", "least").agg(F.count("*").alias("shared"))
@@ -139,27 +143,34 @@ def _qualifying(sets: DataFrame) -> DataFrame:
 
 
 def _compare(table: pa.Table) -> pa.Table:
-    """Links between the sets that ask and the members of the group asked, in one piece of each."""
+    """Links between classes that the sets that ask and the members of the group asked belong to, in one piece of each.
+
+    Only links that join two classes not linked yet are returned, so there are fewer than sets.
+    """
     asks = table.column("asks").to_numpy()
-    ids, sizes = table.column("doc_id").to_numpy(), table.column("n").to_numpy()
+    classes, sizes = table.column("class_id").to_numpy().copy(), table.column("n").to_numpy()
     sets = [np.asarray(x) for x in table.column("shingles").combine_chunks().to_numpy(zero_copy_only=False)]
     members, links = np.flatnonzero(~asks), []
     if len(members):
         flat = np.concatenate([sets[i] for i in members])
         owner = np.repeat(np.arange(len(members)), sizes[members])
         for i in np.flatnonzero(asks):
+            if (classes[members] == classes[i]).all():
+                continue
             shared = np.bincount(owner[np.isin(flat, sets[i])], minlength=len(members))
             similar = 100 * shared >= PERCENT * (sizes[i] + sizes[members] - shared)
-            links += [(ids[i], x) for x in ids[members[similar]]]
+            for other in np.setdiff1d(classes[members[similar]], classes[i]):
+                links.append((classes[i], other))
+                classes[classes == other] = classes[i]
     return pa.table({name: pa.array([x[k] for x in links], pa.int64()) for k, name in enumerate("ab")})
 
 
 def _group_links(sets: DataFrame, opened: DataFrame) -> DataFrame:
-    """All similar pairs of a set and a member of a group that was opened for it, compared piece by piece."""
-    asking = sets.select("doc_id", "n", "shingles").join(opened, "doc_id").select(
-        "doc_id", "n", "shingles", F.col("other").alias("group"), F.lit(True).alias("asks"))
+    """Links between the classes of similar sets, from comparing each set with the groups opened for it, piece by piece."""
+    asking = sets.select("doc_id", "class_id", "n", "shingles").join(opened, "doc_id").select(
+        "doc_id", "class_id", "n", "shingles", F.col("other").alias("group"), F.lit(True).alias("asks"))
     asked = sets.join(opened.select(F.col("other").alias("group")).distinct(), "group", "left_semi").select(
-        "doc_id", "n", "shingles", "group", F.lit(False).alias("asks"))
+        "doc_id", "class_id", "n", "shingles", "group", F.lit(False).alias("asks"))
     rows = written(asking.union(asked), "opened-groups")
     pieces = lambda asks: F.ceil(F.greatest(F.count_if(F.col("asks") == asks) / PIECE_SETS,
                                             F.sum(F.when(F.col("asks") == asks, F.col("n"))) / PIECE_SHINGLES))
@@ -168,7 +179,7 @@ def _group_links(sets: DataFrame, opened: DataFrame) -> DataFrame:
         F.col("asks"), F.col("askeds")).otherwise(F.col("askers"))
     cells = (rows.join(sizes, "group").withColumn("own", F.pmod(F.xxhash64("doc_id"), own))
              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), others - 1))))
-    return (cells.select("doc_id", "n", "shingles", "asks", "group", F.when(F.col("asks"), F.col("own")).otherwise(
+    return (cells.select("class_id", "n", "shingles", "asks", "group", F.when(F.col("asks"), F.col("own")).otherwise(
         F.col("other")).alias("asker"), F.when(F.col("asks"), F.col("other")).otherwise(F.col("own")).alias("piece"))
         .groupBy("group", "asker", "piece").applyInArrow(_compare, "a long, b long"))
 
